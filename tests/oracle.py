@@ -19,7 +19,7 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -33,9 +33,9 @@ def _norm(v):
 
 
 def rows_of(frame: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_norm(v) if not (isinstance(v, float) and math.isnan(v)) else None for v in r)
-            for r in frame.itertuples(index=False, name=None)]
-    rows = [tuple(None if (x is pd.NaT) else x for x in r) for r in rows]
+    rows = [tuple(_norm(v) for v in r) for r in frame.itertuples(index=False, name=None)]
+    rows = [tuple(float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else x for x in r)
+            for r in rows]
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
