@@ -32,10 +32,13 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 import random
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +47,8 @@ from lendscope.functions.columns import seeded_uniform, sigmoid, soft_threshold
 from lendscope.session import checkpoint_root
 
 MISSING_BIN = -1
+# Upper bound on histogram cells (tasks x nodes x features x bins) gathered per tree level.
+MAX_HISTOGRAM_ROWS = 20_000_000
 # A category vocabulary above this size is not treated as categorical.
 MAX_CATEGORIES = 256
 
@@ -122,13 +127,13 @@ OBJECTIVES: dict[str, Callable[[Column, Column], tuple[Column, Column]]] = {
 
 # ---- binning ------------------------------------------------------------------------------------
 
-def _numeric_bin(x: Column, edges: list[float], lo: int, hi: int) -> Column:
-    """Number of edges <= x, by binary search over literal edges."""
+def _numeric_bin_sql(x: str, edges: list[float], lo: int, hi: int) -> str:
+    """SQL for the number of edges <= x, by binary search over literal edges."""
     if lo == hi:
-        return F.lit(lo)
+        return str(lo)
     mid = (lo + hi) // 2
-    return F.when(x < F.lit(float(edges[mid])), _numeric_bin(x, edges, lo, mid)) \
-        .otherwise(_numeric_bin(x, edges, mid + 1, hi))
+    return (f"CASE WHEN {x} < {float(edges[mid])!r}D THEN {_numeric_bin_sql(x, edges, lo, mid)} "
+            f"ELSE {_numeric_bin_sql(x, edges, mid + 1, hi)} END")
 
 
 @dataclass
@@ -151,8 +156,9 @@ class Binning:
                 expr = F.when(x == F.lit(v), F.lit(i)).otherwise(expr)
             return expr
         edges = self.edges[f]
-        return F.when(x.isNull() | F.isnan(x.cast("double")), F.lit(MISSING_BIN)).otherwise(
-            _numeric_bin(x.cast("double"), edges, 0, len(edges)))
+        xd = f"CAST(`{f}` AS DOUBLE)"
+        return F.expr(f"CASE WHEN {xd} IS NULL OR isnan({xd}) THEN {MISSING_BIN} "
+                      f"ELSE {_numeric_bin_sql(xd, edges, 0, len(edges))} END")
 
     def bins_column(self) -> Column:
         return F.array(*[self.column(f) for f in self.features]).alias("__bins")
@@ -233,37 +239,50 @@ class _Tables:
         self.feat, self.thr, self.mleft, self.leaf, self.catmask = feat, thr, mleft, leaf, catmask
         self.is_cat = [binning.is_categorical(f) for f in binning.features]
 
-    def route(self, bins: Column, slot: Column) -> Column:
-        """Heap id of the node a row ends in after at most ``depth`` steps."""
-        feat = F.lit(self.feat)
-        thr = F.lit(self.thr)
-        mleft = F.lit(self.mleft)
-        is_cat = F.lit(self.is_cat)
-        catmask = F.lit(self.catmask) if self.catmask is not None else None
-        m = self.m
-        ncat = self.ncat
-
-        def step(node: Column, _lvl: Column) -> Column:
-            idx = slot * F.lit(m) + node
-            f = F.element_at(feat, idx + 1)
-            b = F.element_at(bins, F.greatest(f, F.lit(0)) + 1)
-            numeric_left = b <= F.element_at(thr, idx + 1)
-            if catmask is not None:
-                cat_left = F.element_at(catmask, idx * F.lit(ncat) + F.greatest(b, F.lit(0)) + 1)
-                go_left = F.when(F.element_at(is_cat, f + 1), cat_left).otherwise(numeric_left)
-            else:
-                go_left = numeric_left
-            go_left = F.when(b == MISSING_BIN, F.element_at(mleft, idx + 1)).otherwise(go_left)
-            child = F.when(go_left, node * 2 + 1).otherwise(node * 2 + 2)
-            return F.when(f < 0, node).otherwise(child)
+    def route_sql(self, bins: str, slot: str) -> str:
+        """SQL for the heap id of the node a row ends in after at most ``depth`` steps.
 
+        The tree arrays are literals; Catalyst folds each ``array(...)`` once,
+        and the levels are walked with ``aggregate`` so no subexpression is
+        repeated per level.
+        """
         if self.depth == 0:
-            return F.lit(0)
-        return F.aggregate(F.sequence(F.lit(0), F.lit(self.depth - 1)), F.lit(0), step)
+            return "0"
+        m, ncat = self.m, self.ncat
+        idx = f"(({slot}) * {m} + nd)"
+        f = f"element_at({_sql_array(self.feat, 'int')}, {idx} + 1)"
+        b = f"element_at({bins}, greatest({f}, 0) + 1)"
+        numeric_left = f"({b} <= element_at({_sql_array(self.thr, 'int')}, {idx} + 1))"
+        if self.catmask is not None:
+            cat_left = f"element_at({_sql_array(self.catmask, 'bool')}, {idx} * {ncat} + greatest({b}, 0) + 1)"
+            go_left = (f"(CASE WHEN element_at({_sql_array(self.is_cat, 'bool')}, greatest({f}, 0) + 1) "
+                       f"THEN {cat_left} ELSE {numeric_left} END)")
+        else:
+            go_left = numeric_left
+        go_left = f"(CASE WHEN {b} = {MISSING_BIN} THEN element_at({_sql_array(self.mleft, 'bool')}, {idx} + 1) " \
+                  f"ELSE {go_left} END)"
+        step = f"CASE WHEN {f} < 0 THEN nd WHEN {go_left} THEN nd * 2 + 1 ELSE nd * 2 + 2 END"
+        return f"aggregate(sequence(0, {self.depth - 1}), 0, (nd, lv) -> {step})"
+
+    def leaf_sql(self, bins: str, slot: str) -> str:
+        node = self.route_sql(bins, slot)
+        return f"element_at({_sql_array(self.leaf, 'double')}, ({slot}) * {self.m} + ({node}) + 1)"
 
-    def leaf_value(self, bins: Column, slot: Column) -> Column:
-        node = self.route(bins, slot)
-        return F.element_at(F.lit(self.leaf), slot * F.lit(self.m) + node + 1)
+    def route(self, bins: str, slot: str) -> Column:
+        return F.expr(self.route_sql(bins, slot))
+
+    def leaf_value(self, bins: str, slot: str) -> Column:
+        return F.expr(self.leaf_sql(bins, slot))
+
+
+def _sql_array(values: list, kind: str) -> str:
+    if kind == "int":
+        body = ",".join(str(int(v)) for v in values)
+    elif kind == "bool":
+        body = ",".join("true" if v else "false" for v in values)
+    else:
+        body = ",".join(f"{float(v)!r}D" for v in values)
+    return f"array({body})"
 
 
 # ---- the model ----------------------------------------------------------------------------------
@@ -303,19 +322,16 @@ class BoostedModel:
 
         return standard_scale(df, self.scaler)
 
-    def margin_column(self, bins: Column, task: Column) -> Column:
+    def margin_column(self, bins: str = "__bins", task: str = "__task") -> Column:
         """Sum of leaf values over every tree of the row's task, plus the task's base margin."""
         n_trees = max([len(t) for t in self.trees] + [1])
         slots: list[Tree | None] = []
         for task_trees in self.trees:
             slots.extend(task_trees + [None] * (n_trees - len(task_trees)))
         tables = _Tables(slots, self.depth, self.binning)
-        base = F.element_at(F.lit([float(b) for b in self.base]), task + 1)
-
-        def add(acc: Column, t: Column) -> Column:
-            return acc + tables.leaf_value(bins, task * F.lit(n_trees) + t)
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(n_trees - 1)), base, add)
+        base = f"element_at({_sql_array(self.base, 'double')}, ({task}) + 1)"
+        leaf = tables.leaf_sql(bins, f"({task}) * {n_trees} + tr")
+        return F.expr(f"aggregate(sequence(0, {n_trees - 1}), {base}, (acc, tr) -> acc + {leaf})")
 
     def transform(self, df: DataFrame, task_col: str | None = None, output: str = "y_predict",
                   margin_col: str | None = None) -> DataFrame:
@@ -324,10 +340,9 @@ class BoostedModel:
         if missing:
             raise ValueError(f"missing feature columns: {missing}")
         scaled = self._scaled_input(df)
-        task = F.col(task_col) if task_col else F.lit(0)
-        bins = self.binning.bins_column()
-        tmp = scaled.withColumn("__bins", bins)
-        margin = self.margin_column(F.col("__bins"), task)
+        tmp = scaled.withColumn("__bins", self.binning.bins_column()).withColumn(
+            "__task_ix", F.col(task_col).cast("int") if task_col else F.lit(0))
+        margin = self.margin_column("__bins", "__task_ix")
         out = tmp.withColumn("__margin", margin)
         obj = self.params[0].objective
         pred = sigmoid(F.col("__margin")) if obj == "logistic" else F.col("__margin")
@@ -336,7 +351,7 @@ class BoostedModel:
             out = out.withColumnRenamed("__margin", margin_col)
         else:
             out = out.drop("__margin")
-        return out.drop("__bins")
+        return out.drop("__bins", "__task_ix")
 
     # -- inspection -------------------------------------------------------------------------------
 
@@ -440,6 +455,7 @@ class _Trainer:
         self.objective = objective_fn or OBJECTIVES[obj_name]
         self.n_features = len(binning.features)
         self.is_cat = [binning.is_categorical(f) for f in binning.features]
+        self.max_bins = max([binning.n_bins(f) for f in binning.features] + [1])
         self.dart = any(p.dart for p in params)
         self.frame = frame
 
@@ -470,12 +486,9 @@ class _Trainer:
         in_fit = (F.col("__role") == "train") & F.col("__in_bag")
         rows = frame.filter(in_fit).select("__task", "__bins", g.alias("__g"), h.alias("__h"))
         allowed = [self.allowed_features(t, r) for t in range(self.k)]
-        allowed_lit = F.element_at(F.array(*[F.lit(a) for a in allowed]), F.col("__task") + 1)
-        l1 = self.lit_by_task([float(p.l1) for p in self.params])
-        l2 = self.lit_by_task([float(p.l2) for p in self.params])
-        min_h = self.lit_by_task([float(p.min_hessian) for p in self.params])
-        min_c = self.lit_by_task([int(p.min_rows) for p in self.params])
-        is_cat = F.lit(self.is_cat)
+        allowed_sql = "array(" + ",".join(_sql_array(a, "int") for a in allowed) + ")"
+        view = f"__boost_rows_{uuid.uuid4().hex}"
+        rows.createOrReplaceTempView(view)
         for level in range(self.depth):
             splittable = [t for t in range(self.k) if level < self.params[t].depth and t not in done]
             if not splittable:
@@ -488,52 +501,55 @@ class _Trainer:
                     active_mask[t * self.m + node] = True
             if not any(active_mask):
                 break
-            routed = rows.withColumn("__node", tables.route(F.col("__bins"), F.col("__task")))
-            routed = routed.filter(F.element_at(F.lit(active_mask), F.col("__task") * F.lit(self.m)
-                                                + F.col("__node") + 1))
-            exploded = routed.select("__task", "__node", "__g", "__h", F.posexplode("__bins").alias("__f", "__b"))
-            exploded = exploded.filter(F.array_contains(allowed_lit, F.col("__f")))
-            hist = exploded.groupBy("__task", "__node", "__f", "__b").agg(
-                F.sum("__g").alias("sum_g"), F.sum("__h").alias("sum_h"), F.count(F.lit(1)).alias("sum_c"))
-            winners = self._best_splits(hist, l1, l2, min_h, min_c, is_cat).collect()
+            active_sql = f"element_at({_sql_array(active_mask, 'bool')}, __task * {self.m} + __node + 1)"
+            hist = self.spark.sql(
+                f"SELECT __task, __node, __f, __b, sum(__g) AS sum_g, sum(__h) AS sum_h, count(1) AS sum_c "
+                f"FROM (SELECT __task, __node, __g, __h, posexplode(__bins) AS (__f, __b) "
+                f"      FROM (SELECT __task, __g, __h, __bins, {tables.route_sql('__bins', '__task')} AS __node "
+                f"            FROM {view}) WHERE {active_sql}) "
+                f"WHERE array_contains(element_at({allowed_sql}, __task + 1), __f) "
+                f"GROUP BY __task, __node, __f, __b")
+            n_groups = sum(1 for x in active_mask if x) * self.n_features * (self.max_bins + 1)
+            if n_groups > MAX_HISTOGRAM_ROWS:
+                raise ValueError(f"histogram of {n_groups} cells exceeds {MAX_HISTOGRAM_ROWS}; "
+                                 "lower bins, depth or the number of tasks trained together")
+            winners = find_splits(hist.collect(), self.params, self.is_cat, self.n_features, self.max_bins)
             next_active: list[dict[int, tuple[float, float, int]]] = [dict() for _ in range(self.k)]
-            by_task: dict[int, list] = {}
-            for w in winners:
-                by_task.setdefault(int(w["__task"]), []).append(w)
+            for t in range(self.k):
+                if t not in splittable:
+                    next_active[t] = active[t]
             for t in splittable:
                 p = self.params[t]
-                cands = sorted(by_task.get(t, []), key=lambda w: (-(w["best"]["gain"] if w["best"] else -1e300),
-                                                                   w["__node"]))
-                for w in cands:
-                    node = int(w["__node"])
-                    G, H, C = float(w["G"]), float(w["H"]), int(w["C"])
+                cands = sorted(((node, w) for (tt, node), w in winners.items() if tt == t),
+                               key=lambda nw: (-(nw[1]["best"]["gain"] if nw[1]["best"] else -1e300), nw[0]))
+                for node, w in cands:
+                    G, H, C = w["G"], w["H"], w["C"]
                     best = w["best"]
-                    can_split = best is not None and best["gain"] is not None and best["gain"] > 1e-12
+                    can_split = best is not None
                     if can_split and p.max_leaves is not None and leaves_count[t] + 1 > p.max_leaves:
                         can_split = False
                     if not can_split:
                         trees[t].raw_leaf[node] = _leaf_weight(G, H, p.l1, p.l2)
                         continue
-                    f = int(best["f"])
+                    f = best["f"]
                     trees[t].feature[node] = f
-                    trees[t].threshold[node] = int(best["thr"])
-                    trees[t].missing_left[node] = bool(best["mleft"])
-                    trees[t].gain[node] = float(best["gain"])
-                    if self.is_cat[f]:
-                        trees[t].categories[node] = [int(b) for b in best["cats"]]
+                    trees[t].threshold[node] = best["thr"]
+                    trees[t].missing_left[node] = best["mleft"]
+                    trees[t].gain[node] = best["gain"]
+                    if best["cats"] is not None:
+                        trees[t].categories[node] = list(best["cats"])
                     leaves_count[t] += 1
-                    left = (float(best["gl"]), float(best["hl"]), int(best["cl"]))
-                    right = (G - left[0], H - left[1], C - left[2])
+                    left = (best["gl"], best["hl"], best["cl"])
                     next_active[t][2 * node + 1] = left
-                    next_active[t][2 * node + 2] = right
-                # nodes that received no rows this level: keep them as leaves from their known totals
+                    next_active[t][2 * node + 2] = (G - left[0], H - left[1], C - left[2])
+                # nodes that received no rows this level keep their known totals as a leaf
                 expected = [0] if level == 0 else list(active[t].keys())
-                seen = {int(w["__node"]) for w in by_task.get(t, [])}
                 for node in expected:
-                    if node not in seen:
+                    if (t, node) not in winners:
                         G, H, _ = active[t].get(node, (0.0, 0.0, 0))
                         trees[t].raw_leaf[node] = _leaf_weight(G, H, p.l1, p.l2)
             active = next_active
+        self.spark.catalog.dropTempView(view)
         # remaining active nodes at the depth limit become leaves
         for t in range(self.k):
             p = self.params[t]
@@ -541,55 +557,6 @@ class _Trainer:
                 trees[t].raw_leaf[node] = _leaf_weight(G, H, p.l1, p.l2)
         return trees
 
-    def _best_splits(self, hist: DataFrame, l1: Column, l2: Column, min_h: Column, min_c: Column,
-                     is_cat: Column) -> DataFrame:
-        part = Window.partitionBy("__task", "__node", "__f")
-        numeric = ~F.element_at(is_cat, F.col("__f") + 1)
-        g, h, c = F.col("sum_g"), F.col("sum_h"), F.col("sum_c")
-        x = hist.withColumn("__is_num", numeric)
-        x = x.withColumn("node_g", F.sum(g).over(part)).withColumn("node_h", F.sum(h).over(part)) \
-            .withColumn("node_c", F.sum(c).over(part))
-        miss = F.col("__b") == MISSING_BIN
-        x = x.withColumn("miss_g", F.sum(F.when(miss, g).otherwise(0.0)).over(part)) \
-            .withColumn("miss_h", F.sum(F.when(miss, h).otherwise(0.0)).over(part)) \
-            .withColumn("miss_c", F.sum(F.when(miss, c).otherwise(0)).over(part))
-        # numeric: cumulative over bins in order (the missing bin contributes nothing here)
-        w_num = part.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        # categorical: cumulative over categories sorted by gradient ratio (missing is a category)
-        ratio = g / (h + l2)
-        w_cat = part.orderBy(ratio, "__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        x = x.withColumn("num_gl", F.sum(F.when(~miss, g).otherwise(0.0)).over(w_num)) \
-            .withColumn("num_hl", F.sum(F.when(~miss, h).otherwise(0.0)).over(w_num)) \
-            .withColumn("num_cl", F.sum(F.when(~miss, c).otherwise(0)).over(w_num)) \
-            .withColumn("cat_gl", F.sum(g).over(w_cat)).withColumn("cat_hl", F.sum(h).over(w_cat)) \
-            .withColumn("cat_cl", F.sum(c).over(w_cat)) \
-            .withColumn("cat_left", F.collect_list(F.when(~F.col("__is_num"), F.col("__b"))).over(w_cat))
-        tg, th, tc = F.col("node_g"), F.col("node_h"), F.col("node_c")
-        parent = _score(tg, th, l1, l2)
-
-        def option(gl: Column, hl: Column, cl: Column, mleft: Column, cats: Column) -> Column:
-            gr, hr, cr = tg - gl, th - hl, tc - cl
-            gain = _score(gl, hl, l1, l2) + _score(gr, hr, l1, l2) - parent
-            ok = (hl >= min_h) & (hr >= min_h) & (cl >= min_c) & (cr >= min_c) & (gain > F.lit(1e-12))
-            return F.when(ok, F.struct(gain.alias("gain"), F.col("__f").alias("f"), F.col("__b").alias("thr"),
-                                       mleft.alias("mleft"), gl.alias("gl"), hl.alias("hl"), cl.alias("cl"),
-                                       cats.alias("cats")))
-
-        no_cats = F.lit(None).cast("array<int>")
-        num_left = option(F.col("num_gl") + F.col("miss_g"), F.col("num_hl") + F.col("miss_h"),
-                          F.col("num_cl") + F.col("miss_c"), F.lit(True), no_cats)
-        num_right = option(F.col("num_gl"), F.col("num_hl"), F.col("num_cl"), F.lit(False), no_cats)
-        cat_opt = option(F.col("cat_gl"), F.col("cat_hl"), F.col("cat_cl"),
-                         F.array_contains("cat_left", MISSING_BIN), F.col("cat_left"))
-        cands = x.select("__task", "__node", "node_g", "node_h", "node_c", F.explode(F.array(
-            F.when(F.col("__is_num") & ~miss, num_left), F.when(F.col("__is_num") & ~miss, num_right),
-            F.when(~F.col("__is_num"), cat_opt))).alias("o"))
-        order = F.when(F.col("o").isNotNull(), F.struct(F.col("o.gain"), -F.col("o.f"), -F.col("o.thr"),
-                                                         F.col("o.mleft").cast("int")))
-        return cands.groupBy("__task", "__node").agg(
-            F.first("node_g").alias("G"), F.first("node_h").alias("H"), F.first("node_c").alias("C"),
-            F.max_by(F.col("o"), order).alias("best"))
-
     def losses(self, frame: DataFrame, margin: Column) -> dict[tuple[int, str], float]:
         obj = self.params[0].objective
         y = F.col("__y")
@@ -607,7 +574,7 @@ def _bag_column(params: list[BoostParams], r: int, key: str) -> Column:
     fractions = [p.fraction_at(r) for p in params]
     if all(f >= 1.0 for f in fractions):
         return F.lit(True)
-    frac = F.element_at(F.lit(fractions), F.col("__task") + 1)
+    frac = F.expr(f"element_at({_sql_array(fractions, 'double')}, __task + 1)")
     return seeded_uniform(f"bag:{params[0].seed}:{r}", F.col("__task"), F.col(key)) < frac
 
 
@@ -642,14 +609,14 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
     k = len(plist)
     scale = [1.0 / wmeans[t] if wmeans.get(t) else 1.0 for t in range(k)]
     data = base_frame.select(key, "__task", "__role", "__y",
-                             (F.col("__w") * F.element_at(F.lit(scale), F.col("__task") + 1)).alias("__w"),
+                             (F.col("__w") * F.expr(f"element_at({_sql_array(scale, 'double')}, __task + 1)")).alias("__w"),
                              binning.bins_column())
     trainer = _Trainer(data, binning, plist, objective, key, checkpoint_every)
 
     if init_model is not None:
         base = list(init_model.base)
         trees = [list(t) for t in init_model.trees]
-        init_margin = init_model.margin_column(F.col("__bins"), F.col("__task"))
+        init_margin = init_model.margin_column("__bins", "__task")
     else:
         means = {int(r["__task"]): float(r["m"]) for r in data.filter(F.col("__role") == "train")
                  .groupBy("__task").agg((F.sum(F.col("__y") * F.col("__w")) / F.sum("__w")).alias("m")).collect()}
@@ -664,7 +631,7 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
             else:
                 base.append(0.0)
         trees = [[] for _ in range(k)]
-        init_margin = F.element_at(F.lit(base), F.col("__task") + 1)
+        init_margin = F.expr(f"element_at({_sql_array(base, 'double')}, __task + 1)")
     start_round = len(trees[0]) if trees else 0
     dart = trainer.dart
     weights: list[list[float]] = [[1.0] * len(t) for t in trees]
@@ -721,11 +688,11 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
         tables = _Tables(new_trees, trainer.depth, binning)
         if dart:
             raw_tables = _Tables(raw, trainer.depth, binning)
-            contrib = F.concat(F.col("__contrib"), F.array(raw_tables.leaf_value(F.col("__bins"), F.col("__task"))))
+            contrib = F.concat(F.col("__contrib"), F.array(raw_tables.leaf_value("__bins", "__task")))
             nxt = current.withColumn("__contrib", contrib)
             nxt = nxt.withColumn("__margin", _dart_margin(k, trees, weights, [[] for _ in range(k)], base, init_model))
         else:
-            nxt = current.withColumn("__margin", F.col("__margin") + tables.leaf_value(F.col("__bins"), F.col("__task")))
+            nxt = current.withColumn("__margin", F.col("__margin") + tables.leaf_value("__bins", "__task"))
         nxt = nxt.withColumn("__in_bag", _bag_column(plist, r + 1, key))
         if checkpoint_every and (r + 1 - start_round) % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
@@ -768,10 +735,107 @@ def _dart_margin(k: int, trees: list[list[Tree]], weights: list[list[float]], dr
             j = i + offset[t]
             row.append(0.0 if i in dropped[t] or j >= len(weights[t]) else float(weights[t][j]))
         w.append(row)
-    w_task = F.element_at(F.array(*[F.lit(r) if r else F.array().cast("array<double>") for r in w]),
-                          F.col("__task") + 1)
-    base_col = F.element_at(F.lit(base), F.col("__task") + 1)
+    rows_sql = ",".join(_sql_array(r, "double") if r else "CAST(array() AS array<double>)" for r in w)
+    w_task = F.expr(f"element_at(array({rows_sql}), __task + 1)")
+    base_col = F.expr(f"element_at({_sql_array(base, 'double')}, __task + 1)")
     if init_model is not None:
-        base_col = init_model.margin_column(F.col("__bins"), F.col("__task"))
+        base_col = init_model.margin_column("__bins", "__task")
     zipped = F.zip_with(F.col("__contrib"), w_task, lambda c, wt: c * F.coalesce(wt, F.lit(0.0)))
     return F.aggregate(zipped, base_col, lambda acc, x: acc + x)
+
+
+def find_splits(hist_rows: list, params: list[BoostParams], is_cat: list[bool], n_features: int,
+                max_bins: int) -> dict[tuple[int, int], dict]:
+    """Best split of every (task, node) from its aggregated gradient histogram.
+
+    ``hist`` has one row per (task, node, feature, bin) with summed gradient,
+    hessian and count; its size is bounded by tasks x nodes x features x bins,
+    whatever the number of training rows.  Numeric features try every bin
+    boundary with missing values sent left and right; categorical features
+    order their categories by gradient ratio and try every prefix.  Ties go to
+    the lower feature, then the lower bin, then missing-left.
+    """
+    out: dict[tuple[int, int], dict] = {}
+    if not hist_rows:
+        return out
+    arr = np.array([tuple(r) for r in hist_rows], dtype=float)
+    hist = pd.DataFrame(arr, columns=["__task", "__node", "__f", "__b", "sum_g", "sum_h", "sum_c"])
+    keys = hist[["__task", "__node"]].drop_duplicates().sort_values(["__task", "__node"]).to_numpy().astype(int)
+    index = {(int(t), int(n)): i for i, (t, n) in enumerate(keys)}
+    n = len(keys)
+    width = max_bins + 1  # slot 0 holds the missing bin
+    g = np.zeros((n, n_features, width))
+    h = np.zeros((n, n_features, width))
+    c = np.zeros((n, n_features, width))
+    present = np.zeros((n, n_features), dtype=bool)
+    rows = np.array([index[(int(t), int(nd))] for t, nd in zip(hist["__task"], hist["__node"])])
+    feats = hist["__f"].to_numpy().astype(int)
+    slots = hist["__b"].to_numpy().astype(int) + 1
+    np.add.at(g, (rows, feats, slots), hist["sum_g"].to_numpy(dtype=float))
+    np.add.at(h, (rows, feats, slots), hist["sum_h"].to_numpy(dtype=float))
+    np.add.at(c, (rows, feats, slots), hist["sum_c"].to_numpy(dtype=float))
+    present[rows, feats] = True
+    first = np.argmax(present, axis=1)
+    G = g[np.arange(n), first].sum(axis=1)
+    H = h[np.arange(n), first].sum(axis=1)
+    C = c[np.arange(n), first].sum(axis=1)
+    tasks = keys[:, 0].astype(int)
+    l1 = np.array([params[t].l1 for t in tasks])[:, None, None]
+    l2 = np.array([params[t].l2 for t in tasks])[:, None, None]
+    min_h = np.array([params[t].min_hessian for t in tasks])[:, None, None]
+    min_c = np.array([params[t].min_rows for t in tasks])[:, None, None]
+
+    def score(gs, hs, a1, a2):
+        st = np.sign(gs) * np.maximum(np.abs(gs) - a1, 0.0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(hs + a2 > 0, st * st / (hs + a2), 0.0)
+
+    parent = score(G[:, None, None], H[:, None, None], l1, l2)
+    gl = np.cumsum(g[:, :, 1:], axis=2)
+    hl = np.cumsum(h[:, :, 1:], axis=2)
+    cl = np.cumsum(c[:, :, 1:], axis=2)
+    numeric = ~np.array(is_cat, dtype=bool)
+    best_gain = np.full(n, -np.inf)
+    best: list[dict | None] = [None] * n
+    for mleft in (True, False):
+        GL = gl + (g[:, :, :1] if mleft else 0.0)
+        HL = hl + (h[:, :, :1] if mleft else 0.0)
+        CL = cl + (c[:, :, :1] if mleft else 0.0)
+        GR, HR, CR = G[:, None, None] - GL, H[:, None, None] - HL, C[:, None, None] - CL
+        gain = score(GL, HL, l1, l2) + score(GR, HR, l1, l2) - parent
+        ok = (HL >= min_h) & (HR >= min_h) & (CL >= min_c) & (CR >= min_c) & (gain > 1e-12)
+        ok &= present[:, :, None] & numeric[None, :, None]
+        gain = np.where(ok, gain, -np.inf)
+        flat = gain.reshape(n, -1)
+        pick = np.argmax(flat, axis=1)
+        for i in range(n):
+            v = flat[i, pick[i]]
+            if v > best_gain[i] and np.isfinite(v):
+                f, b = divmod(int(pick[i]), max_bins)
+                best_gain[i] = v
+                best[i] = {"gain": float(v), "f": f, "thr": b, "mleft": mleft, "gl": float(GL[i, f, b]),
+                           "hl": float(HL[i, f, b]), "cl": int(CL[i, f, b]), "cats": None}
+    for f in [j for j, cat in enumerate(is_cat) if cat]:
+        for i in range(n):
+            if not present[i, f]:
+                continue
+            t = tasks[i]
+            p = params[t]
+            cats = [s for s in range(width) if c[i, f, s] > 0]
+            cats.sort(key=lambda s: (g[i, f, s] / (h[i, f, s] + p.l2), s))
+            cg = ch = cc = 0.0
+            for k, s in enumerate(cats[:-1]):
+                cg, ch, cc = cg + g[i, f, s], ch + h[i, f, s], cc + c[i, f, s]
+                gr, hr, cr = G[i] - cg, H[i] - ch, C[i] - cc
+                if ch < p.min_hessian or hr < p.min_hessian or cc < p.min_rows or cr < p.min_rows:
+                    continue
+                v = float(score(cg, ch, p.l1, p.l2) + score(gr, hr, p.l1, p.l2)
+                          - score(G[i], H[i], p.l1, p.l2))
+                if v > 1e-12 and (v > best_gain[i] or (v == best_gain[i] and best[i] and f < best[i]["f"])):
+                    left = [b - 1 for b in cats[: k + 1]]
+                    best_gain[i] = v
+                    best[i] = {"gain": v, "f": f, "thr": 0, "mleft": MISSING_BIN in left, "gl": float(cg),
+                               "hl": float(ch), "cl": int(cc), "cats": left}
+    for i, (t, node) in enumerate(keys):
+        out[(int(t), int(node))] = {"G": float(G[i]), "H": float(H[i]), "C": int(C[i]), "best": best[i]}
+    return out
