@@ -154,3 +154,35 @@ def document_apply_changes(spark: SparkSession, folder: str, output: str | None
     E.write_table(snapshot, path, "overwrite")
     E.write_table(new, path, "overwrite")
     return E.read_table(spark, path, SCHEMAS["applicant_docs"]).select(*SCHEMAS["applicant_docs"].fieldNames())
+
+
+def streaming_batch_score(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Score the applications stream with the stored batch model; returns the appended output table."""
+    from lendscope.plans.modeling import model_reuse_scores
+    from lendscope.models.booster import BoostedModel
+    from lendscope.streaming.jobs import stream_scores
+
+    root = _out(spark, output, "streaming_batch_score")
+    model_reuse_scores(spark, folder, f"{root}/model").count()
+    model = BoostedModel.load(spark, f"{root}/model")
+    return stream_scores(spark, f"{folder.rstrip('/')}/applications.parquet", model, f"{root}/scores",
+                         f"{root}/checkpoint")
+
+
+def streaming_score_bands(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Score-band counts kept up to date over the applications stream."""
+    from lendscope.streaming.jobs import stream_score_bands
+
+    root = _out(spark, output, "streaming_score_bands")
+    return stream_score_bands(spark, f"{folder.rstrip('/')}/applications.parquet", f"{root}/bands",
+                              f"{root}/checkpoint")
+
+
+def streaming_change_apply(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Document changes applied from a stream into the snapshot table."""
+    from lendscope.streaming.jobs import stream_document_changes
+
+    root = _out(spark, output, "streaming_change_apply")
+    base = folder.rstrip("/")
+    return stream_document_changes(spark, f"{base}/applicant_docs.parquet", f"{base}/doc_changes.parquet",
+                                   f"{root}/snapshot", f"{root}/checkpoint")
