@@ -197,14 +197,14 @@ def roc_area(df: DataFrame, score: str = "score", target: str = "label", by: Seq
     counts = base.groupBy(*by, F.col(score).alias("__s")).agg(
         F.sum(_is_pos(target)).cast("long").alias("__p"), F.sum(1 - _is_pos(target)).cast("long").alias("__q"))
     run = prefix_sums(counts, ["__s"], by, sums=["__p", "__q"], pos_col="__i", rows_per_bucket=rows_per_bucket)
-    totals = counts.groupBy(*by).agg(F.sum("__p").alias("__P"), F.sum("__q").alias("__N"))
+    totals = counts.groupBy(*by).agg(F.sum("__p").alias("__tot_p"), F.sum("__q").alias("__tot_n"))
     run = null_safe_join(run, totals, by) if by else _attach(run, totals, by)
-    fpr = (F.col("__N") - F.col("__q_before")) / F.col("__N")
-    tpr = (F.col("__P") - F.col("__p_before")) / F.col("__P")
-    fpr_prev = (F.col("__N") - F.col("__q_before") - F.col("__q")) / F.col("__N")
-    tpr_prev = (F.col("__P") - F.col("__p_before") - F.col("__p")) / F.col("__P")
+    fpr = (F.col("__tot_n") - F.col("__q_before")) / F.col("__tot_n")
+    tpr = (F.col("__tot_p") - F.col("__p_before")) / F.col("__tot_p")
+    fpr_prev = (F.col("__tot_n") - F.col("__q_before") - F.col("__q")) / F.col("__tot_n")
+    tpr_prev = (F.col("__tot_p") - F.col("__p_before") - F.col("__p")) / F.col("__tot_p")
     area = (fpr - fpr_prev) * (tpr + tpr_prev) / 2.0
-    return run.filter((F.col("__P") > 0) & (F.col("__N") > 0)).groupBy(*by).agg(F.sum(area).alias("area"))
+    return run.filter((F.col("__tot_p") > 0) & (F.col("__tot_n") > 0)).groupBy(*by).agg(F.sum(area).alias("area"))
 
 
 def roc_steps(df: DataFrame, order_by: Sequence[str], score: str = "score", target: str = "label",

@@ -22,7 +22,7 @@ from lendscope.operators.ordering import prefix_sums
 CORRUPT = "_corrupt_record"
 
 
-def _with_file_order(df: DataFrame) -> DataFrame:
+def with_file_order(df: DataFrame) -> DataFrame:
     return df.withColumn("__file", F.col("_metadata.file_path")) \
         .withColumn("__block", F.col("_metadata.file_block_start")) \
         .withColumn("__rid", F.monotonically_increasing_id())
@@ -43,7 +43,7 @@ def read_positional_csv(spark: SparkSession, paths: Sequence[str], schema: T.Str
         df = spark.read.schema(read_schema).option("header", "false").option("sep", sep) \
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT) \
             .option("enforceSchema", "true").csv(path)
-        df = _with_file_order(df).withColumn("source_ordinal", F.lit(ordinal))
+        df = with_file_order(df).withColumn("source_ordinal", F.lit(ordinal))
         parts.append(df)
     allrows = parts[0]
     for p in parts[1:]:
@@ -95,9 +95,54 @@ def read_weighted_tsv(spark: SparkSession, data_path: str, weight_path: str, n_f
         .option("mode", "FAILFAST").csv(data_path)
     weights = spark.read.schema(T.StructType([T.StructField("weight", T.DoubleType())])) \
         .option("header", "false").option("mode", "FAILFAST").csv(weight_path)
-    data = with_line_numbers(_with_file_order(data))
-    weights = with_line_numbers(_with_file_order(weights))
+    data = with_line_numbers(with_file_order(data))
+    weights = with_line_numbers(with_file_order(weights))
     n_data, n_weights = data.count(), weights.count()
     if n_data != n_weights:
         raise ValueError(f"{n_data} data lines but {n_weights} weight lines")
     return data.join(weights, "line")
+
+
+# Column order of the competition's headerless files (the files carry no file-order column).
+POSITIONAL_COLUMNS = {
+    "user_info": ["uid", "sex", "occupation", "education", "marry", "place"],
+    "bank_detail": ["uid", "tm_encode", "trade_type", "trade_amount", "salary_tag"],
+    "browse_history": ["uid", "tm_encode_2", "browse_data", "browse_tag"],
+    "loan_time": ["uid", "loan_time"],
+    "bill_detail": ["uid", "time", "bank_id", "prior_account", "prior_repay", "credit_limit", "account_balance",
+                    "minimum_repay", "consume_count", "account", "adjust_account", "circulated_interest",
+                    "available_balance", "cash_limit", "repay_state"],
+    "overdue_train": ["uid", "label"],
+}
+
+
+def positional_schema(name: str) -> T.StructType:
+    from lendscope.sources.tables import SCHEMAS
+
+    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    return T.StructType([T.StructField(c, declared[c]) for c in POSITIONAL_COLUMNS[name]])
+
+
+def ingest_competition_files(spark: SparkSession, pairs: dict[str, tuple[str, str]], out: str) -> DataFrame:
+    """Read every train/test pair by declared schema and position, validate and union them.
+
+    Train rows come before test rows (``source_ordinal`` 0 and 1) and keep a
+    ``seq`` file-order number.  Malformed lines are quarantined with their
+    file name under ``out/_rejected/<source>``; typed tables are written under
+    ``out/<source>``.  ``bank_detail`` must hold exactly two trade types.
+    Returns rows read, rows rejected and distinct uids per source.
+    """
+    stats = []
+    for name, (train_path, test_path) in pairs.items():
+        rows, rejected = read_positional_csv(spark, [train_path, test_path], positional_schema(name))
+        rows = with_line_numbers(rows, "seq")
+        if name == "bank_detail":
+            types = [r[0] for r in rows.select("trade_type").distinct().limit(3).collect()]
+            if len([t for t in types if t is not None]) != 2:
+                raise ValueError(f"bank_detail must hold exactly two trade types, found {types}")
+        rejected.write.mode("overwrite").parquet(f"{out}/_rejected/{name}")
+        rows.drop("source_ordinal").write.mode("overwrite").parquet(f"{out}/{name}")
+        typed = spark.read.parquet(f"{out}/{name}")
+        agg = typed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("uid").alias("u")).collect()[0]
+        stats.append((name, int(agg["n"]), spark.read.parquet(f"{out}/_rejected/{name}").count(), int(agg["u"])))
+    return spark.createDataFrame(stats, "source string, rows_read bigint, rows_rejected bigint, distinct_uids bigint")
