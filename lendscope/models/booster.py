@@ -127,15 +127,6 @@ OBJECTIVES: dict[str, Callable[[Column, Column], tuple[Column, Column]]] = {
 
 # ---- binning ------------------------------------------------------------------------------------
 
-def _numeric_bin_sql(x: str, edges: list[float], lo: int, hi: int) -> str:
-    """SQL for the number of edges <= x, by binary search over literal edges."""
-    if lo == hi:
-        return str(lo)
-    mid = (lo + hi) // 2
-    return (f"CASE WHEN {x} < {float(edges[mid])!r}D THEN {_numeric_bin_sql(x, edges, lo, mid)} "
-            f"ELSE {_numeric_bin_sql(x, edges, mid + 1, hi)} END")
-
-
 @dataclass
 class Binning:
     """Fitted bin edges (numeric) and vocabularies (categorical) per feature."""
@@ -148,17 +139,21 @@ class Binning:
         return f in self.categories
 
     def column(self, f: str) -> Column:
-        x = F.col(f)
+        """Bin index of feature ``f``; -1 for missing (or an unseen category).
+
+        Numeric bins count the edges <= x with a higher-order ``filter`` over a
+        literal edge array, which keeps wide feature sets clear of generated
+        code size limits.
+        """
         if self.is_categorical(f):
-            vocab = self.categories[f]
-            expr = F.lit(MISSING_BIN)
-            for i, v in reversed(list(enumerate(vocab))):
-                expr = F.when(x == F.lit(v), F.lit(i)).otherwise(expr)
-            return expr
-        edges = self.edges[f]
+            vocab = F.array(*[F.lit(v) for v in self.categories[f]]) if self.categories[f] else None
+            if vocab is None:
+                return F.lit(MISSING_BIN)
+            return F.coalesce(F.array_position(vocab, F.col(f)), F.lit(0)).cast("int") - 1
         xd = f"CAST(`{f}` AS DOUBLE)"
+        edges = _sql_array(self.edges[f], "double") if self.edges[f] else "CAST(array() AS array<double>)"
         return F.expr(f"CASE WHEN {xd} IS NULL OR isnan({xd}) THEN {MISSING_BIN} "
-                      f"ELSE {_numeric_bin_sql(xd, edges, 0, len(edges))} END")
+                      f"ELSE size(filter({edges}, e -> e <= {xd})) END")
 
     def bins_column(self) -> Column:
         return F.array(*[self.column(f) for f in self.features]).alias("__bins")
@@ -169,7 +164,9 @@ class Binning:
     def split_value(self, f: str, threshold: int) -> float | None:
         if self.is_categorical(f):
             return None
-        return self.edges[f][threshold]
+        edges = self.edges[f]
+        # The top bin as threshold separates missing values from all present ones.
+        return edges[threshold] if threshold < len(edges) else math.inf
 
     def to_json(self) -> dict:
         return {"features": self.features, "edges": self.edges, "categories": self.categories}
@@ -369,11 +366,15 @@ class BoostedModel:
                                      float(t.gain.get(node, 0.0)),
                                      [self.binning.categories[f][b] for b in cats if b >= 0] if cats else None))
                     else:
-                        rows.append((task, t_idx, node, None, None, None, None, None, float(t.leaf[node]), None, None))
+                        # The initial margin is folded into the first tree, so leaf values sum to the margin.
+                        leaf = float(t.leaf[node]) + (float(self.base[task]) if t_idx == 0 else 0.0)
+                        rows.append((task, t_idx, node, None, None, None, None, None, leaf, None, None))
         return rows
 
     def tree_table(self, spark: SparkSession) -> DataFrame:
-        """One row per tree node: split feature and value (x < value goes left), leaves' values."""
+        """One row per tree node: split feature and value (x < value goes left, missing values
+        follow ``missing_left``) and leaf values; summing a row's leaves over all trees gives its
+        margin (the initial margin is part of the first tree's leaves)."""
         return spark.createDataFrame(
             self.tree_rows(),
             "task int, tree int, node int, feature string, split_value double, missing_left boolean, "

@@ -29,6 +29,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.ui.retainedExecutions", "200")
+        .config("spark.ui.retainedJobs", "200")
+        .config("spark.ui.retainedStages", "400")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
