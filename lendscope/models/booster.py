@@ -601,6 +601,8 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
     weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
     base_frame = frame.select(F.col(key), task.alias("__task"), role.alias("__role"),
                               F.col(label).cast("double").alias("__y"), weight.alias("__w"), *features)
+    # Binning, weight and base-rate statistics each scan the input: keep it rather than recompute its lineage.
+    base_frame = base_frame.persist(StorageLevel.MEMORY_AND_DISK)
     if binning is None:
         binning = init_model.binning if init_model else fit_binning(
             base_frame.filter(F.col("__role") == "train"), features, max(p.bins for p in plist), categorical)
@@ -718,6 +720,7 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
     if previous is not None:
         previous.unpersist()
     current.unpersist()
+    base_frame.unpersist()
     model = BoostedModel(binning, plist, trees, base, scaler, history)
     if early_stopping:
         model.history.append({"best_round": best_round})

@@ -221,7 +221,7 @@ def applicant_feature_table(user_info: DataFrame, loan_time: DataFrame, bank: Da
        whole row (the largest); the five codes are one-hot encoded.
     2. Bank trades: mean amounts and last times per trade type.
     3. Browsing: summed volume.  4. Bills: last time and bank, other means.
-    5. Full outer join of the per-user tables, then ``tm = loan_time - time``.
+    5. Left joins of the per-user tables onto every distinct user, then ``tm = loan_time - time``.
     6. Missing values take each column's mode over the joined users.
     7. Labels are attached (2 = to be scored); users known only from the
        label file receive the fitted modes, never the label value.
@@ -234,13 +234,16 @@ def applicant_feature_table(user_info: DataFrame, loan_time: DataFrame, bank: Da
     profiles = profiles.select("uid", *profile_cols, *one_hot_columns(vocab))
     dummy_cols = [c for c in profiles.columns if c not in ("uid", *profile_cols)]
 
-    bank_f = bank_trade_features(bank).drop()
+    bank_f = bank_trade_features(bank)
     browse_f = browse_volume(browse).drop("rows")
     bill_f = bill_features(bills)
     loans = loan_times(loan_time)
 
-    joined = profiles.join(loans, "uid", "full").join(bank_f, "uid", "full") \
-        .join(browse_f, "uid", "full").join(bill_f, "uid", "full")
+    # Every per-user table is hash-partitioned by uid after its aggregation; left joins onto the
+    # distinct user ids keep that partitioning, where a chain of full outer joins would re-shuffle.
+    users = all_users(user_info, loan_time, bank, browse, bills, overdue)
+    joined = users.join(profiles, "uid", "left").join(loans, "uid", "left").join(bank_f, "uid", "left") \
+        .join(browse_f, "uid", "left").join(bill_f, "uid", "left")
     joined = joined.withColumn("tm", F.col("loan_time") - F.col("time"))
     feature_cols = [*profile_cols, *dummy_cols, "loan_time", "income", "outcome", "income_tm", "outcome_tm",
                     "browse_data", "time", "bank_id", *BILL_MEAN_COLUMNS, "tm"]
@@ -248,7 +251,7 @@ def applicant_feature_table(user_info: DataFrame, loan_time: DataFrame, bank: Da
     modes = fitted_modes(joined, feature_cols)
 
     labels = user_labels(overdue)
-    with_labels = joined.join(labels, "uid", "full")
+    with_labels = joined.join(labels, "uid", "left")
     filled = impute(with_labels, modes).withColumn(
         "label", F.coalesce(F.col("label"), F.lit(sentinel)).cast("int"))
     filled = filled.persist()

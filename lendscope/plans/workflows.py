@@ -46,7 +46,7 @@ def select_test_report(spark: SparkSession, frame: DataFrame, output: str | None
 
     Returns the scored test rows of the chosen candidate and a summary.
     """
-    split = ordered_split(frame, ORDER)
+    split = ordered_split(frame, ORDER).persist()
     model, scored = fit_and_score(split, LENDING_FEATURES, grid)
     scored = scored.persist()
     best, ks, threshold, board = choose_by_ks(scored)
@@ -265,7 +265,7 @@ def competition_train_score(spark: SparkSession, folder: str, output: str | None
     to_score = table.filter(~F.col("label").isin(0, 1))
     split = random_split(labelled, "uid", 0.9, seed, ("train", "validation"))
     stats = X.standard_scale_stats(split.filter(F.col("split") == "train"), features)
-    scaled = X.standard_scale(split, stats)
+    scaled = X.standard_scale(split, stats).persist()
     grid = [replace(p, col_fraction=0.8) for p in WORKFLOW_GRID]
     model, scored = fit_and_score(scaled, features, grid)
     best, ks, threshold, _ = choose_by_ks(scored)
