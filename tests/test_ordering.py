@@ -69,3 +69,12 @@ def test_random_split_exact_and_partition_independent(spark):
     rb = {r["uid"]: r["split"] for r in b.collect()}
     assert ra == rb
     assert sum(1 for v in ra.values() if v == "train") == 900
+
+
+def test_hybrid_split_test_tail_fixed(spark):
+    from lendscope.operators.splits import hybrid_split
+
+    df = spark.createDataFrame([(i, i // 7) for i in range(200)], "uid long, day long")
+    out = {r["uid"]: r["split"] for r in hybrid_split(df, ["day", "uid"], "uid", rows_per_bucket=30).collect()}
+    assert {u for u, s in out.items() if s == "test"} == set(range(180, 200))
+    assert sum(1 for s in out.values() if s == "train") == int(0.88 * 180)
