@@ -331,27 +331,34 @@ def score_to_points(score: Column, lo: float | None, hi: float | None, span: int
             + F.lit(base)).cast("long")
 
 
-def feature_screen(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
+def feature_screen(df: DataFrame, columns: Sequence[str], min_share: float = 0.01, key: str = "uid") -> DataFrame:
     """Flag constant features, exact duplicates of an earlier feature, and rare 0/1 features.
 
-    One aggregation pass computes per-feature distinct counts and 0/1 shares;
-    duplicates are found pairwise inside the same pass with null-safe
-    equality counts (``count_if(not a <=> b)`` is 0 exactly when the two
-    columns agree on every row).
+    One aggregation pass computes per-feature distinct counts, 0/1 counts and
+    two order-independent fingerprints of the column over the rows (an xor and
+    a sum of ``xxhash64(key, value)``).  Only features whose fingerprints
+    collide are compared exactly, with null-safe equality counts in a second
+    pass, so the cost grows with the number of features, not its square.
     """
     aggs = []
     for c in columns:
+        h = F.xxhash64(F.col(key), F.col(c))
         aggs += [F.count_distinct(F.col(c)).alias(f"d_{c}"), F.count(F.col(c)).alias(f"n_{c}"),
                  F.sum(F.when(F.col(c) == 0, 1).otherwise(0)).alias(f"z_{c}"),
-                 F.sum(F.when(F.col(c) == 1, 1).otherwise(0)).alias(f"o_{c}")]
-    for i, a in enumerate(columns):
-        for b in columns[:i]:
-            aggs.append(F.sum(F.when(~F.col(a).eqNullSafe(F.col(b)), 1).otherwise(0)).alias(f"x_{a}_{b}"))
+                 F.sum(F.when(F.col(c) == 1, 1).otherwise(0)).alias(f"o_{c}"),
+                 F.bit_xor(h).alias(f"x_{c}"), F.sum(h.cast("decimal(38,0)")).alias(f"s_{c}")]
     row = df.agg(*aggs).collect()[0]
+    prints = {c: (row[f"x_{c}"], row[f"s_{c}"]) for c in columns}
+    candidates = [(a, b) for i, a in enumerate(columns) for b in columns[:i] if prints[a] == prints[b]]
+    differs: dict[tuple[str, str], int] = {}
+    if candidates:
+        checks = df.agg(*[F.sum(F.when(~F.col(a).eqNullSafe(F.col(b)), 1).otherwise(0)).alias(f"{a}__{b}")
+                          for a, b in candidates]).collect()[0]
+        differs = {(a, b): checks[f"{a}__{b}"] or 0 for a, b in candidates}
     out = []
     for i, c in enumerate(columns):
         n, zeros, ones = row[f"n_{c}"], row[f"z_{c}"] or 0, row[f"o_{c}"] or 0
-        dup = next((b for b in columns[:i] if (row[f"x_{c}_{b}"] or 0) == 0), None)
+        dup = next((b for b in columns[:i] if differs.get((c, b), 1) == 0), None)
         binary = n > 0 and zeros + ones == n and zeros > 0 and ones > 0
         rare = bool(binary and min(zeros, ones) < min_share * n)
         out.append((c, bool(row[f"d_{c}"] <= 1), dup, rare))

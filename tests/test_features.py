@@ -55,8 +55,29 @@ def test_last_in_file_order(spark):
 
 
 def test_feature_screen_flags(spark):
-    df = spark.createDataFrame([(1.0, 1.0, 0.0, 5.0)] * 50 + [(2.0, 2.0, 1.0, 5.0)] * 1, "a double, b double, c double, d double")
-    rows = {r["feature"]: r for r in X.feature_screen(df, ["a", "b", "c", "d"], 0.05).collect()}
+    rows = [(i, 1.0, 1.0, 0.0, 5.0, None) for i in range(50)] + [(50, 2.0, 2.0, 1.0, 5.0, 2.0)]
+    df = spark.createDataFrame(rows, "uid long, a double, b double, c double, d double, e double")
+    rows = {r["feature"]: r for r in X.feature_screen(df, ["a", "b", "c", "d", "e"], 0.05).collect()}
     assert rows["b"]["duplicate_of"] == "a"
     assert rows["c"]["is_rare"] is True
     assert rows["d"]["is_constant"] is True
+    # e equals a only where it is present; nulls make it a different column.
+    assert rows["e"]["duplicate_of"] is None and rows["a"]["duplicate_of"] is None
+
+
+def test_feature_screen_matches_pandas(spark, odd_dir):
+    from lendscope.plans import lending_data
+    from lendscope.sources.tables import LENDING_FEATURES, applications
+
+    got = {r["feature"]: r.asDict() for r in lending_data.feature_screen(spark, odd_dir).collect()}
+    pdf = applications(spark, odd_dir).select(*LENDING_FEATURES).toPandas()
+    for i, c in enumerate(LENDING_FEATURES):
+        col = pdf[c]
+        assert got[c]["is_constant"] == (col.dropna().nunique() <= 1)
+        dup = next((b for b in LENDING_FEATURES[:i]
+                    if ((pdf[b] == col) | (pdf[b].isna() & col.isna())).all()), None)
+        assert got[c]["duplicate_of"] == dup
+        present = col.dropna()
+        binary = len(present) > 0 and present.isin([0, 1]).all() and present.nunique() == 2
+        rare = bool(binary and min((present == 0).sum(), (present == 1).sum()) < 0.01 * len(present))
+        assert got[c]["is_rare"] == rare
