@@ -43,7 +43,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import seeded_uniform, sigmoid, soft_threshold
+from lendscope.functions.columns import seeded_uniform, sigmoid
 from lendscope.session import checkpoint_root
 
 MISSING_BIN = -1

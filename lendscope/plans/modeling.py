@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import sigmoid
 from lendscope.models import booster as B
-from lendscope.models.selection import choose_by_ks, expand_tasks, fit_and_score
+from lendscope.models.selection import expand_tasks, fit_and_score
 from lendscope.operators import features as X
 from lendscope.operators import metrics as M
-from lendscope.operators.ordering import ordered_holdout, ordered_split
+from lendscope.operators.ordering import ordered_split
 from lendscope.operators.splits import hashed_folds
 from lendscope.session import path_exists, work_path
 from lendscope.sources.tables import LENDING_FEATURES, applications
