@@ -3,9 +3,11 @@
 Training follows the histogram method of Chen and Guestrin (2016): features
 are binned once from approximate quantiles; each tree grows level by level;
 at each level one grouped aggregation sums gradient, hessian and row count
-per (task, node, feature, bin), cumulative sums over the bins inside Spark
-give every candidate split's gain, and only the best split per node reaches
-the driver.  Leaf weights are ``-soft_threshold(G, l1) / (H + l2)``.
+per (task, node, feature, bin).  That histogram is bounded by tasks x nodes x
+features x bins whatever the number of rows (and checked against a limit), so
+it is gathered and each node's best split is found from cumulative sums over
+its bins, as distributed histogram boosting does after its all-reduce.  Leaf
+weights are ``-soft_threshold(G, l1) / (H + l2)``.
 
 Several models train in the same pass through a ``task`` column: a grid of
 candidates, cross-validation folds or business segments are simply rows
