@@ -463,3 +463,26 @@ def psi_from_cuts(rows: DataFrame, cuts: DataFrame, value: str, period: str, by:
     terms = F.transform(F.sequence(F.lit(0), F.col("__nb") - 1), term)
     psi = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
     return per.select(*by, "n_expected", "n_actual", psi.alias("psi"))
+
+
+def threshold_classify(df: DataFrame, threshold: float, score: str = "score", output: str = "prediction") -> DataFrame:
+    """Class 1 when ``score >= threshold``, else 0 (null scores stay null)."""
+    return df.withColumn(output, (F.col(score) >= F.lit(float(threshold))).cast("int"))
+
+
+def regression_errors(df: DataFrame, prediction: str = "y_predict", target: str = "label",
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Mean absolute error (L1), mean squared error (L2) and RMSE of predictions."""
+    err = F.col(prediction) - F.col(target).cast("double")
+    return df.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg(F.abs(err)).alias("l1"),
+                               F.avg(err * err).alias("l2")).withColumn("rmse", F.sqrt("l2"))
+
+
+def top_features(importance: DataFrame, k: int = 20, by: str = "fscore", ascending: bool = False) -> DataFrame:
+    """The ``k`` most (or least) important features; ties broken by feature name.
+
+    The importance table has one row per feature, so the ordering is over a
+    bounded table; the limit is the point of the report.
+    """
+    order = F.col(by).asc() if ascending else F.col(by).desc()
+    return importance.orderBy(order, F.col("feature")).limit(k)

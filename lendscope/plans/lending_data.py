@@ -322,3 +322,15 @@ def drift_windows_rows(spark: SparkSession, folder: str, begin="2017-01-01", end
 def cutoff_dataset_rows(spark: SparkSession, folder: str, end="2017-07-01") -> DataFrame:
     """The trailing 60 days before ``end``, with decisions from the same range."""
     return cutoff_rows(applications(spark, folder), end)
+
+
+def enrich_decisions(scored: DataFrame, decisions: DataFrame, begin=None, end=None,
+                     columns=("pass_status", "hard_rule", "label")) -> DataFrame:
+    """Left-join scored rows to the decision records of ``[begin, end)`` by uid.
+
+    The decision side is filtered first (the range reaches the Parquet scan or
+    the database query) and reduced to one row per uid before the join.
+    """
+    dec = decisions.filter(in_range("apply_date", begin, end)).select("uid", *columns).dropDuplicates(["uid"])
+    keep = [c for c in scored.columns if c not in columns]
+    return scored.select(*keep).join(dec, "uid", "left")

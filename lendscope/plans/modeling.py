@@ -92,10 +92,7 @@ def gbt_regression(spark: SparkSession, folder: str, rounds: int = 60) -> DataFr
     frame = ordered_split(apps, ORDER, (0.9,), ("train", "test"))
     params = replace(CLASSIFIER_PARAMS, rounds=rounds, objective="squared")
     _, scored = fit_and_score(frame, LENDING_FEATURES, params)
-    tail = scored.filter(F.col("split") == "test")
-    err = F.col("y_predict") - F.col("label").cast("double")
-    return tail.agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg(F.abs(err)).alias("l1"),
-                    F.avg(err * err).alias("l2")).withColumn("rmse", F.sqrt("l2"))
+    return M.regression_errors(scored.filter(F.col("split") == "test"), "y_predict", "label")
 
 
 def weighted_categorical_model(frame: DataFrame, features: list[str], categorical: list[str],
