@@ -635,6 +635,8 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
                 base.append(mu)
             else:
                 base.append(0.0)
+        if objective is not None:
+            base = _newton_base(data, objective, base)
         trees = [[] for _ in range(k)]
         init_margin = F.expr(f"element_at({_sql_array(base, 'double')}, __task + 1)")
     start_round = len(trees[0]) if trees else 0
@@ -729,6 +731,25 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
     return model
 
 
+def _newton_base(data: DataFrame, objective: Callable, start: list[float], steps: int = 8) -> list[float]:
+    """The best constant margin per task for a user objective, by Newton steps on the training rows.
+
+    Each step is one grouped sum of gradient and hessian per task; for the
+    logistic objective it converges to the log-odds of the base rate.
+    """
+    base = list(start)
+    rows = data.filter(F.col("__role") == "train")
+    for _ in range(steps):
+        margin = F.expr(f"element_at({_sql_array(base, 'double')}, __task + 1)")
+        g, h = objective(margin, F.col("__y"))
+        sums = rows.groupBy("__task").agg(F.sum(g * F.col("__w")).alias("g"), F.sum(h * F.col("__w")).alias("h"))
+        for r in sums.collect():
+            t = int(r["__task"])
+            if r["h"]:
+                base[t] -= float(r["g"]) / float(r["h"])
+    return base
+
+
 def _dart_margin(k: int, trees: list[list[Tree]], weights: list[list[float]], dropped: list[list[int]],
                  base: list[float], init_model: BoostedModel | None) -> Column:
     """Margin from the per-row tree outputs, leaving out dropped trees (DART)."""

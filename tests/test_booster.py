@@ -111,3 +111,18 @@ def test_tasks_train_independent_models(spark, planted):
     single = B.train(planted, ["x1", "x2"], params[1], binning=both.binning)
     assert [t.feature for t in both.trees[1]] == [t.feature for t in single.trees[0]]
     assert math.isclose(both.base[1], single.base[0])
+
+
+def test_custom_objective_matches_builtin(spark, planted):
+    def logistic(margin, label):
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+        return p - label, p * (F.lit(1.0) - p)
+
+    p = B.BoostParams(rounds=3, depth=2, rate=0.3, bins=16)
+    built_in = B.train(planted, ["x1", "x2"], p)
+    custom = B.train(planted, ["x1", "x2"], B.BoostParams(rounds=3, depth=2, rate=0.3, bins=16, objective="custom"),
+                     objective=logistic)
+    assert custom.base[0] == pytest.approx(built_in.base[0], abs=1e-9)
+    a = {r["uid"]: r["y_predict"] for r in built_in.transform(planted).collect()}
+    b = {r["uid"]: 1 / (1 + math.exp(-r["y_predict"])) for r in custom.transform(planted).collect()}
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-6
