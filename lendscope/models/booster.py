@@ -46,7 +46,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import seeded_uniform, sigmoid
-from lendscope.session import checkpoint_root
+from lendscope.session import checkpoint_root, sql_settings
 
 MISSING_BIN = -1
 # Upper bound on histogram cells (tasks x nodes x features x bins) gathered per tree level.
@@ -516,7 +516,8 @@ class _Trainer:
             if n_groups > MAX_HISTOGRAM_ROWS:
                 raise ValueError(f"histogram of {n_groups} cells exceeds {MAX_HISTOGRAM_ROWS}; "
                                  "lower bins, depth or the number of tasks trained together")
-            winners = find_splits(hist.collect(), self.params, self.is_cat, self.n_features, self.max_bins)
+            # Arrow transfer: the bounded histogram arrives as columns, not pickled rows.
+            winners = find_splits(hist.toPandas(), self.params, self.is_cat, self.n_features, self.max_bins)
             next_active: list[dict[int, tuple[float, float, int]]] = [dict() for _ in range(self.k)]
             for t in range(self.k):
                 if t not in splittable:
@@ -654,73 +655,76 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
     total_rounds = max(p.rounds for p in plist)
     rng = random.Random(plist[0].seed)
 
-    for r in range(start_round, start_round + total_rounds):
-        margin = F.col("__margin")
-        dropped: list[list[int]] = [[] for _ in range(k)]
-        if dart:
+    # Each level is one small aggregation whose output is bounded by tasks x nodes x features x bins;
+    # adaptive re-planning of its stages costs more than it saves, so it is off while trees grow.
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for r in range(start_round, start_round + total_rounds):
+            margin = F.col("__margin")
+            dropped: list[list[int]] = [[] for _ in range(k)]
+            if dart:
+                for t in range(k):
+                    p = plist[t]
+                    n_prev = len(trees[t]) - (len(init_model.trees[t]) if init_model else 0)
+                    if n_prev > 0 and rng.random() >= p.skip_drop:
+                        cand = [i for i in range(n_prev) if rng.random() < p.drop_rate]
+                        dropped[t] = cand[: p.max_drop]
+                margin = _dart_margin(k, trees, weights, dropped, base, init_model)
+            done = {t for t in range(k) if r - start_round >= plist[t].rounds}
+            raw = trainer.grow_tree(r, current, margin, done)
+            if previous is not None:
+                previous.unpersist()
+                previous = None
             for t in range(k):
                 p = plist[t]
-                n_prev = len(trees[t]) - (len(init_model.trees[t]) if init_model else 0)
-                if n_prev > 0 and rng.random() >= p.skip_drop:
-                    cand = [i for i in range(n_prev) if rng.random() < p.drop_rate]
-                    dropped[t] = cand[: p.max_drop]
-            margin = _dart_margin(k, trees, weights, dropped, base, init_model)
-        done = {t for t in range(k) if r - start_round >= plist[t].rounds}
-        raw = trainer.grow_tree(r, current, margin, done)
-        if previous is not None:
-            previous.unpersist()
-            previous = None
-        for t in range(k):
-            p = plist[t]
-            if r - start_round >= p.rounds:
-                raw[t] = Tree(leaf={0: 0.0}, raw_leaf={0: 0.0})
-                trees[t].append(raw[t].scaled(0.0))
-                weights[t].append(0.0)
-                continue
-            lr = p.rate_at(r)
-            if p.dart:
-                nd = len(dropped[t])
-                new_w = lr / (nd + lr) if nd > 0 else lr
-                factor = nd / (nd + lr) if nd > 0 else 1.0
-                for i in dropped[t]:
-                    j = i + (len(init_model.trees[t]) if init_model else 0)
-                    weights[t][j] *= factor
-                    trees[t][j] = trees[t][j].scaled(weights[t][j])
-                weights[t].append(new_w)
-                trees[t].append(raw[t].scaled(new_w))
-            else:
-                weights[t].append(lr)
-                trees[t].append(raw[t].scaled(lr))
-        new_trees = [trees[t][-1] for t in range(k)]
-        tables = _Tables(new_trees, trainer.depth, binning)
-        if dart:
-            raw_tables = _Tables(raw, trainer.depth, binning)
-            contrib = F.concat(F.col("__contrib"), F.array(raw_tables.leaf_value("__bins", "__task")))
-            nxt = current.withColumn("__contrib", contrib)
-            nxt = nxt.withColumn("__margin", _dart_margin(k, trees, weights, [[] for _ in range(k)], base, init_model))
-        else:
-            nxt = current.withColumn("__margin", F.col("__margin") + tables.leaf_value("__bins", "__task"))
-        nxt = nxt.withColumn("__in_bag", _bag_column(plist, r + 1, key))
-        if checkpoint_every and (r + 1 - start_round) % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-            current.unpersist()
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            previous = current
-        current = nxt
-        if on_round is not None:
-            on_round(r + 1, current, F.col("__margin"))
-        if eval_every_round or early_stopping:
-            losses = trainer.losses(current, F.col("__margin"))
-            history.append({"round": r + 1, **{f"{role}_{t}": v for (t, role), v in losses.items()}})
-            if early_stopping:
-                v = min(val for (t, role), val in losses.items() if role != "train")
-                if v < best_loss - 1e-15:
-                    best_loss, best_round, since_best = v, r + 1, 0
+                if r - start_round >= p.rounds:
+                    raw[t] = Tree(leaf={0: 0.0}, raw_leaf={0: 0.0})
+                    trees[t].append(raw[t].scaled(0.0))
+                    weights[t].append(0.0)
+                    continue
+                lr = p.rate_at(r)
+                if p.dart:
+                    nd = len(dropped[t])
+                    new_w = lr / (nd + lr) if nd > 0 else lr
+                    factor = nd / (nd + lr) if nd > 0 else 1.0
+                    for i in dropped[t]:
+                        j = i + (len(init_model.trees[t]) if init_model else 0)
+                        weights[t][j] *= factor
+                        trees[t][j] = trees[t][j].scaled(weights[t][j])
+                    weights[t].append(new_w)
+                    trees[t].append(raw[t].scaled(new_w))
                 else:
-                    since_best += 1
-                    if since_best >= early_stopping:
-                        break
+                    weights[t].append(lr)
+                    trees[t].append(raw[t].scaled(lr))
+            new_trees = [trees[t][-1] for t in range(k)]
+            tables = _Tables(new_trees, trainer.depth, binning)
+            if dart:
+                raw_tables = _Tables(raw, trainer.depth, binning)
+                contrib = F.concat(F.col("__contrib"), F.array(raw_tables.leaf_value("__bins", "__task")))
+                nxt = current.withColumn("__contrib", contrib)
+                nxt = nxt.withColumn("__margin", _dart_margin(k, trees, weights, [[] for _ in range(k)], base, init_model))
+            else:
+                nxt = current.withColumn("__margin", F.col("__margin") + tables.leaf_value("__bins", "__task"))
+            nxt = nxt.withColumn("__in_bag", _bag_column(plist, r + 1, key))
+            if checkpoint_every and (r + 1 - start_round) % checkpoint_every == 0:
+                nxt = nxt.checkpoint(eager=True)
+                current.unpersist()
+            else:
+                nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+                previous = current
+            current = nxt
+            if on_round is not None:
+                on_round(r + 1, current, F.col("__margin"))
+            if eval_every_round or early_stopping:
+                losses = trainer.losses(current, F.col("__margin"))
+                history.append({"round": r + 1, **{f"{role}_{t}": v for (t, role), v in losses.items()}})
+                if early_stopping:
+                    v = min(val for (t, role), val in losses.items() if role != "train")
+                    if v < best_loss - 1e-15:
+                        best_loss, best_round, since_best = v, r + 1, 0
+                    else:
+                        since_best += 1
+                        if since_best >= early_stopping:
+                            break
     if previous is not None:
         previous.unpersist()
     current.unpersist()
@@ -771,7 +775,7 @@ def _dart_margin(k: int, trees: list[list[Tree]], weights: list[list[float]], dr
     return F.aggregate(zipped, base_col, lambda acc, x: acc + x)
 
 
-def find_splits(hist_rows: list, params: list[BoostParams], is_cat: list[bool], n_features: int,
+def find_splits(hist_rows: "pd.DataFrame | list", params: list[BoostParams], is_cat: list[bool], n_features: int,
                 max_bins: int) -> dict[tuple[int, int], dict]:
     """Best split of every (task, node) from its aggregated gradient histogram.
 
@@ -783,9 +787,12 @@ def find_splits(hist_rows: list, params: list[BoostParams], is_cat: list[bool],
     the lower feature, then the lower bin, then missing-left.
     """
     out: dict[tuple[int, int], dict] = {}
-    if not hist_rows:
+    if len(hist_rows) == 0:
         return out
-    arr = np.array([tuple(r) for r in hist_rows], dtype=float)
+    if isinstance(hist_rows, pd.DataFrame):
+        arr = hist_rows.to_numpy(dtype=float)
+    else:
+        arr = np.array([tuple(r) for r in hist_rows], dtype=float)
     hist = pd.DataFrame(arr, columns=["__task", "__node", "__f", "__b", "sum_g", "sum_h", "sum_c"])
     keys = hist[["__task", "__node"]].drop_duplicates().sort_values(["__task", "__node"]).to_numpy().astype(int)
     index = {(int(t), int(n)): i for i, (t, n) in enumerate(keys)}
