@@ -465,6 +465,48 @@ def psi_from_cuts(rows: DataFrame, cuts: DataFrame, value: str, period: str, by:
     return per.select(*by, "n_expected", "n_actual", psi.alias("psi"))
 
 
+def psi_by_period(rows: DataFrame, cuts: DataFrame, value: str, period: str, baseline: str,
+                  by: Sequence[str] = (), floor: float = 1e-6) -> DataFrame:
+    """Population stability index of every period against one baseline period, per group.
+
+    Bands and flooring are those of :func:`psi_from_cuts`: the band of a value
+    is the number of the group's baseline cut points ``<= value``.  Rows are
+    reduced to counts per (group, period, band) before anything is paired, so
+    the only join matches each later period's histogram (at most one entry per
+    band) with its group's baseline histogram.  Groups without baseline rows
+    are left out; one row per (group, later period) is returned.
+    """
+    by = list(by)
+    if not by:
+        one = F.lit(0).alias("__one")
+        out = psi_by_period(rows.select("*", one), cuts.select("*", one), value, period, baseline, ["__one"], floor)
+        return out.drop("__one")
+    banded = null_safe_join(rows, cuts.select(*by, "cuts"), by) \
+        .withColumn("__band", F.size(F.filter("cuts", lambda c: c <= F.col(value))))
+    counts = banded.groupBy(*by, period, "__band").agg(
+        F.count(F.lit(1)).cast("long").alias("__c"), F.first(F.size("cuts") + 1).alias("__nb"))
+    hist = counts.groupBy(*by, period).agg(
+        F.collect_list(F.struct("__band", "__c")).alias("__h"), F.sum("__c").cast("long").alias("__n"),
+        F.first("__nb").alias("__nb"))
+    base = hist.filter(F.col(period) == F.lit(baseline)).select(
+        *by, F.col("__h").alias("__eh"), F.col("__n").alias("n_expected"))
+    later = hist.filter(F.col(period) != F.lit(baseline))
+    pairs = null_safe_join(later, base, by)
+
+    def band_count(hist_col: str, k: Column) -> Column:
+        return F.aggregate(F.filter(hist_col, lambda h: h["__band"] == k), F.lit(0).cast("long"),
+                           lambda acc, h: acc + h["__c"])
+
+    def term(k: Column) -> Column:
+        e = F.greatest(band_count("__eh", k) / F.col("n_expected"), F.lit(floor))
+        a = F.greatest(band_count("__h", k) / F.col("__n"), F.lit(floor))
+        return (a - e) * F.log(a / e)
+
+    terms = F.transform(F.sequence(F.lit(0), F.col("__nb") - 1), term)
+    psi = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+    return pairs.select(*by, period, "n_expected", F.col("__n").alias("n_actual"), psi.alias("psi"))
+
+
 def threshold_classify(df: DataFrame, threshold: float, score: str = "score", output: str = "prediction") -> DataFrame:
     """Class 1 when ``score >= threshold``, else 0 (null scores stay null)."""
     return df.withColumn(output, (F.col(score) >= F.lit(float(threshold))).cast("int"))

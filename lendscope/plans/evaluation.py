@@ -133,6 +133,28 @@ UNION ALL SELECT CAST(NULL AS DOUBLE), 0.0, 0.0
 """
 
 
+def roc_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: trapezoid area under the ROC points of the logged score over approved applications.
+
+    The staircase through every distinct score, with ties as diagonal steps,
+    has the same area as the AUC that gives ties half credit, so this is a
+    second, independent route to auc_gini's auc.
+    """
+    return M.roc_area(approved_scored(spark, folder), "score", "label", ["segment"])
+
+
+ROC_AREA_SQL = """
+WITH a AS (SELECT DISTINCT * FROM applications),
+r AS (SELECT lower(trim(segment)) AS segment, score, CASE WHEN label = 1 THEN 1 ELSE 0 END AS pos
+      FROM a WHERE pass_status = 1 AND score IS NOT NULL),
+c AS (SELECT segment, score, sum(pos) AS p, count(*) - sum(pos) AS q FROM r GROUP BY segment, score),
+w AS (SELECT *, sum(p) OVER (PARTITION BY segment ORDER BY score DESC) AS pa,
+                sum(p) OVER (PARTITION BY segment) AS tot_p, sum(q) OVER (PARTITION BY segment) AS tot_n FROM c)
+SELECT segment, sum((CAST(q AS DOUBLE) / tot_n) * (CAST(2 * pa - p AS DOUBLE) / tot_p) / 2) AS area
+FROM w WHERE tot_p > 0 AND tot_n > 0 GROUP BY segment
+"""
+
+
 def roc_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Per-row ROC staircase of the logged score in ascending application order."""
     return M.roc_steps(approved_scored(spark, folder), ORDER, "score", "label")

@@ -257,6 +257,65 @@ def approx_psi_deciles(spark: SparkSession, folder: str, b1="2016-01-01", e1="20
     return M.psi_from_cuts(rows, cuts, "score", "__period", ["segment"])
 
 
+def monthly_stability(scored: DataFrame, value: str, b1, e1, end=None) -> DataFrame:
+    """PSI per segment (and 'all') of every month of ``[e1, end)`` against the baseline period ``[b1, e1)``.
+
+    ``scored`` carries ``apply_date``, ``segment`` and the ``value`` column.
+    Baseline deciles are exact order statistics at positions floor(k m / 10)
+    of the segment's baseline values; rows with a null value are not counted.
+    """
+    period = F.when(in_range("apply_date", b1, e1), F.lit("baseline")) \
+        .when(in_range("apply_date", e1, end), F.date_format("apply_date", "yyyy-MM"))
+    tagged = scored.filter(F.col(value).isNotNull()).withColumn("__period", period) \
+        .filter(F.col("__period").isNotNull())
+    rows = tagged.select(value, "__period", F.explode(F.array(segment_key("segment"), F.lit("all"))).alias("segment"))
+    cuts = M.quantile_cuts(rows.filter(F.col("__period") == "baseline"), value,
+                           [k / 10 for k in range(1, 10)], ["segment"])
+    out = M.psi_by_period(rows, cuts, value, "__period", "baseline", ["segment"])
+    return out.select("segment", F.to_date(F.concat(F.col("__period"), F.lit("-01"))).alias("month"),
+                      "n_expected", "n_actual", "psi")
+
+
+def monthly_score_stability(spark: SparkSession, folder: str, b1="2016-01-01", e1="2017-01-01",
+                            end=None) -> DataFrame:
+    """PSI of the logged score per segment (and 'all') of each month from ``e1`` against ``[b1, e1)``.
+
+    A month-by-month view of the drift that population_stability_index sums
+    over one later period: a shift that starts mid-period shows in its month.
+    """
+    return monthly_stability(applications(spark, folder), "score", b1, e1, end)
+
+
+MONTHLY_SCORE_STABILITY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM applications WHERE score IS NOT NULL),
+t AS (SELECT score, CASE WHEN apply_date >= DATE '2016-01-01' AND apply_date < DATE '2017-01-01' THEN 'baseline'
+                         WHEN apply_date >= DATE '2017-01-01' THEN strftime(apply_date, '%Y-%m') END AS p,
+             lower(trim(segment)) AS seg FROM a),
+r AS (SELECT score, p, seg AS segment FROM t WHERE p IS NOT NULL
+      UNION ALL SELECT score, p, 'all' FROM t WHERE p IS NOT NULL),
+b AS (SELECT segment, score, row_number() OVER (PARTITION BY segment ORDER BY score) - 1 AS i,
+             count(*) OVER (PARTITION BY segment) AS m FROM r WHERE p = 'baseline'),
+k AS (SELECT range AS k FROM range(1, 10)),
+cuts AS (SELECT b.segment, k.k, b.score AS cut FROM b JOIN k ON b.i = floor(k.k * b.m / 10)),
+banded AS (SELECT r.segment, r.p, (SELECT count(*) FROM cuts c WHERE c.segment IS NOT DISTINCT FROM r.segment
+                                   AND c.cut <= r.score) AS band FROM r),
+ne AS (SELECT segment, count(*) AS ne FROM banded WHERE p = 'baseline' GROUP BY segment),
+na AS (SELECT segment, p, count(*) AS na FROM banded WHERE p <> 'baseline' GROUP BY segment, p),
+bands AS (SELECT na.segment, na.p, ne.ne, na.na, s.range AS band
+          FROM na JOIN ne ON na.segment IS NOT DISTINCT FROM ne.segment CROSS JOIN range(10) AS s),
+ce AS (SELECT segment, band, count(*) AS c FROM banded WHERE p = 'baseline' GROUP BY segment, band),
+ca AS (SELECT segment, p, band, count(*) AS c FROM banded WHERE p <> 'baseline' GROUP BY segment, p, band),
+sh AS (SELECT bands.segment, bands.p, bands.ne, bands.na,
+              greatest(coalesce(ce.c, 0) / bands.ne, 1e-6) AS e, greatest(coalesce(ca.c, 0) / bands.na, 1e-6) AS x
+       FROM bands
+       LEFT JOIN ce ON ce.segment IS NOT DISTINCT FROM bands.segment AND ce.band = bands.band
+       LEFT JOIN ca ON ca.segment IS NOT DISTINCT FROM bands.segment AND ca.p = bands.p AND ca.band = bands.band)
+SELECT segment, CAST(p || '-01' AS DATE) AS month, CAST(max(ne) AS BIGINT) AS n_expected,
+       CAST(max(na) AS BIGINT) AS n_actual, sum((x - e) * ln(x / e)) AS psi
+FROM sh GROUP BY segment, p
+"""
+
+
 def monthly_vintage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per application month and segment: volumes, approval rate, and KS/AUC of the logged score."""
     apps = applications(spark, folder).withColumn("month", F.trunc("apply_date", "month")) \

@@ -22,7 +22,7 @@ from lendscope.operators import features as X
 from lendscope.operators import metrics as M
 from lendscope.operators.ordering import ordered_split
 from lendscope.operators.splits import random_split, reject_sample
-from lendscope.plans.lending_data import cutoff_rows, drift_rows, in_range
+from lendscope.plans.lending_data import cutoff_rows, drift_rows, in_range, monthly_stability
 from lendscope.plans.modeling import CLASSIFIER_PARAMS, fit_scaled_model
 from lendscope.session import write_marker, work_path
 from lendscope.sources import exports as E
@@ -251,6 +251,23 @@ def model_comparison(spark: SparkSession, folder: str, cut: str = "2017-03-01")
     return auc.join(ks, "model").select("model", "n", "ks", "threshold", "auc", "gini")
 
 
+def segment_population_stability(spark: SparkSession, folder: str, b1=None, e1="2017-01-01",
+                                 end=None) -> DataFrame:
+    """PSI of a newly fitted model's scores per segment (and 'all'), each later month against its training period.
+
+    The model is fitted on approved applications of ``[b1, e1)`` and scores
+    every application; the training period's scores (all applicants, as the
+    model would see them at the door) fix the segment's deciles, and each
+    month of ``[e1, end)`` is compared with them.
+    """
+    apps = applications(spark, folder)
+    model = fit_scaled_model(apps.filter((F.col("pass_status") == 1) & in_range("apply_date", b1, e1)),
+                             REFIT_PARAMS)
+    scored = model.transform(apps.filter(in_range("apply_date", b1, end))) \
+        .select("apply_date", "segment", "y_predict").persist()
+    return monthly_stability(scored, "y_predict", b1, e1, end)
+
+
 def competition_train_score(spark: SparkSession, folder: str, output: str | None = None, seed: int = 31) -> DataFrame:
     """The competition flow: features, labelled/unlabelled split, shuffled 90/10 split,
     standardisation, KS-driven choice, probabilities for every unlabelled user.
