@@ -186,20 +186,34 @@ def impute_sentinel(df: DataFrame, columns: Sequence[str], modes: dict[str, floa
         if f in columns else F.col(f) for f in df.columns])
 
 
+def _stack(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    return df.select(key, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("s")) \
+        .select(key, "s.*")
+
+
 def rank_max(df: DataFrame, key: str, columns: Sequence[str], prefix: str = "r_",
-             rows_per_bucket: int | None = None) -> DataFrame:
+             rows_per_bucket: int | None = None, reference: DataFrame | None = None) -> DataFrame:
     """Max-rank of several columns at once: ``r_c`` = count of non-null values of c that are <= x.
 
     The columns are stacked into long (column, value) form, value counts are
     taken per column (ties collapse), a running count over each column's
     values gives the ranks, and one join on (column, value) brings them back.
     The result has ``key`` and the ``r_`` columns; nulls rank null.
+
+    With ``reference``, values are counted in the reference rows only (a
+    ranking fitted on them) and applied to ``df``: the distinct values of
+    ``df`` join the counts with weight 0, so the same running count gives every
+    value the number of reference values ``<= x`` even where the reference
+    lacks that value -- an exact lookup without an as-of join.
     """
-    stacked = df.select(key, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("s")) \
-        .select(key, "s.*")
-    counts = stacked.filter(F.col("value").isNotNull()).groupBy("column", "value") \
+    stacked = _stack(df, key, columns)
+    ref = stacked if reference is None else _stack(reference, key, columns)
+    counts = ref.filter(F.col("value").isNotNull()).groupBy("column", "value") \
         .agg(F.count(F.lit(1)).alias("__cnt"))
+    if reference is not None:
+        seen = stacked.filter(F.col("value").isNotNull()).select("column", "value", F.lit(0).cast("long").alias("__cnt"))
+        counts = counts.unionByName(seen).groupBy("column", "value").agg(F.sum("__cnt").alias("__cnt"))
     ranks = prefix_sums(counts, ["value"], ["column"], sums=["__cnt"], pos_col="__vpos",
                         rows_per_bucket=rows_per_bucket)
     ranks = ranks.select("column", "value", (F.col("__cnt_before") + F.col("__cnt")).cast("long").alias("rank"))
@@ -214,9 +228,16 @@ RANKED_COLUMNS = ["loan_time", "browse_data", "time", "bank_id", *BILL_MEAN_COLU
 
 def applicant_feature_table(user_info: DataFrame, loan_time: DataFrame, bank: DataFrame, browse: DataFrame,
                             bills: DataFrame, overdue: DataFrame, sentinel: int = 2,
-                            rows_per_bucket: int | None = None) -> DataFrame:
+                            rows_per_bucket: int | None = None, fit_labelled_only: bool = False) -> DataFrame:
     """The wide one-row-per-user feature table of the competition flow.
 
+    By default the one-hot vocabulary, the modes and the ranks are fitted over
+    every user, as the competition flow does.  With ``fit_labelled_only`` they
+    are fitted on the labelled users (label 0 or 1) and applied to everyone, so
+    nothing about the users to be scored shapes the features: levels seen only
+    among them get all-zero indicators, and their ranks count the labelled
+    values at or below theirs.
+
     1. Profiles: repeated rows collapse; a user with conflicting rows keeps one
        whole row (the largest); the five codes are one-hot encoded.
     2. Bank trades: mean amounts and last times per trade type.
@@ -230,7 +251,13 @@ def applicant_feature_table(user_info: DataFrame, loan_time: DataFrame, bank: Da
     profile_cols = PROFILE_COLUMNS
     profiles = user_info.distinct().groupBy("uid").agg(
         F.max(F.struct(*profile_cols)).alias("p")).select("uid", *[F.col(f"p.{c}").alias(c) for c in profile_cols])
-    vocab = profile_levels(profiles)
+    labels = user_labels(overdue)
+    labelled = labels.filter(F.col("label").isin(0, 1)).select("uid")
+
+    def fitting_rows(df: DataFrame) -> DataFrame:
+        return df.join(labelled, "uid", "left_semi") if fit_labelled_only else df
+
+    vocab = profile_levels(fitting_rows(profiles))
     profiles = profiles.select("uid", *profile_cols, *one_hot_columns(vocab))
     dummy_cols = [c for c in profiles.columns if c not in ("uid", *profile_cols)]
 
@@ -248,14 +275,14 @@ def applicant_feature_table(user_info: DataFrame, loan_time: DataFrame, bank: Da
     feature_cols = [*profile_cols, *dummy_cols, "loan_time", "income", "outcome", "income_tm", "outcome_tm",
                     "browse_data", "time", "bank_id", *BILL_MEAN_COLUMNS, "tm"]
     joined = joined.select("uid", *feature_cols).persist()
-    modes = fitted_modes(joined, feature_cols)
+    modes = fitted_modes(fitting_rows(joined), feature_cols)
 
-    labels = user_labels(overdue)
     with_labels = joined.join(labels, "uid", "left")
     filled = impute(with_labels, modes).withColumn(
         "label", F.coalesce(F.col("label"), F.lit(sentinel)).cast("int"))
     filled = filled.persist()
-    ranks = rank_max(filled, "uid", RANKED_COLUMNS, rows_per_bucket=rows_per_bucket)
+    reference = filled.filter(F.col("label").isin(0, 1)) if fit_labelled_only else None
+    ranks = rank_max(filled, "uid", RANKED_COLUMNS, rows_per_bucket=rows_per_bucket, reference=reference)
     out = filled.join(ranks, "uid", "left")
     return out.select("uid", *feature_cols, *[f"r_{c}" for c in RANKED_COLUMNS], "label")
 

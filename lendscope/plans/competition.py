@@ -221,3 +221,13 @@ FROM bill_detail
 def applicant_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The wide one-row-per-user feature table of the competition flow."""
     return X.applicant_feature_table(*[_t(spark, folder, n) for n in _SIX])
+
+
+def feature_table_train_only_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The same feature table with vocabulary, modes and ranks fitted on labelled users only.
+
+    The users to be scored are transformed with what the labelled users
+    taught, as a production scorer would see them, so their own values do not
+    leak into the features they are scored on.
+    """
+    return X.applicant_feature_table(*[_t(spark, folder, n) for n in _SIX], fit_labelled_only=True)

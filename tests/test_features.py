@@ -80,3 +80,27 @@ def test_feature_screen_matches_pandas(spark, odd_dir):
         binary = len(present) > 0 and present.isin([0, 1]).all() and present.nunique() == 2
         rare = bool(binary and min((present == 0).sum(), (present == 1).sum()) < 0.01 * len(present))
         assert got[c]["is_rare"] == rare
+
+
+def test_train_only_fit_uses_labelled_users_only(spark, small_dir):
+    table = competition.feature_table_train_only_fit(spark, small_dir).toPandas()
+    users = competition.label_partition(spark, small_dir)
+    assert len(table) == users.count() == table["uid"].nunique()
+    labelled = table[table["label"].isin([0, 1])]
+    # Ranks count the labelled users' values at or below each value.
+    for c in X.RANKED_COLUMNS:
+        ref = labelled[c].dropna().astype(float).sort_values().to_numpy()
+        for value, rank in zip(table[c], table[f"r_{c}"]):
+            want = int((ref <= float(value)).sum())
+            assert rank == want, (c, value, rank, want)
+    # One-hot levels come from labelled users' profiles: each level is set for some labelled user,
+    # and a code seen only among users to be scored gets no column and all-zero indicators.
+    prof = read_table(spark, small_dir, "user_info").distinct()
+    labels = read_table(spark, small_dir, "overdue_train").select("uid")
+    seen = {int(r["sex"]) for r in prof.join(labels, "uid", "left_semi").select("sex").distinct().collect()
+            if r["sex"] is not None}
+    levels = sorted(int(c[len("sex_"):]) for c in table.columns if c.startswith("sex_"))
+    assert levels and set(levels) <= seen
+    assert all(labelled[f"sex_{v}"].max() == 1 for v in levels)
+    unseen = table[~table["sex"].isin(levels)]
+    assert all((unseen[f"sex_{v}"] == 0).all() for v in levels)

@@ -78,3 +78,23 @@ def test_hybrid_split_test_tail_fixed(spark):
     out = {r["uid"]: r["split"] for r in hybrid_split(df, ["day", "uid"], "uid", rows_per_bucket=30).collect()}
     assert {u for u, s in out.items() if s == "test"} == set(range(180, 200))
     assert sum(1 for s in out.values() if s == "train") == int(0.88 * 180)
+
+
+def test_rank_max_against_reference_rows(spark):
+    # Values absent from the reference, below and above all of it, ties and nulls.
+    ref = spark.createDataFrame([(1, 10.0, 1.0), (2, 20.0, None), (3, 20.0, 2.0), (4, None, 2.0)],
+                                "seq long, x double, y double")
+    df = spark.createDataFrame([(1, 10.0, 1.0), (2, 20.0, None), (3, 20.0, 2.0), (4, None, 2.0),
+                                (7, 5.0, 0.5), (8, 15.0, 1.5), (9, 99.0, 3.0), (10, 20.0, None)],
+                               "seq long, x double, y double")
+    got = {r["seq"]: (r["r_x"], r["r_y"]) for r in
+           rank_max(df, "seq", ["x", "y"], rows_per_bucket=2, reference=ref).collect()}
+    ref_rows = [(10.0, 1.0), (20.0, None), (20.0, 2.0), (None, 2.0)]
+
+    def brute(v, i):
+        if v is None:
+            return None
+        return sum(1 for r in ref_rows if r[i] is not None and r[i] <= v)
+
+    want = {r["seq"]: (brute(r["x"], 0), brute(r["y"], 1)) for r in df.collect()}
+    assert got == want
