@@ -20,9 +20,8 @@ ORDER = ["apply_date", "uid"]
 
 def approved_scored(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct approved applications with a logged score, with the normalised segment."""
-    apps = applications(spark, folder)
-    return apps.filter((F.col("pass_status") == 1) & F.col("score").isNotNull()) \
-        .withColumn("segment", segment_key("segment"))
+    apps = applications(spark, folder, (F.col("pass_status") == 1) & F.col("score").isNotNull())
+    return apps.withColumn("segment", segment_key("segment"))
 
 
 def ks_grid(spark: SparkSession, folder: str) -> DataFrame:

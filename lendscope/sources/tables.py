@@ -137,9 +137,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def applications(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct application records (repeated deliveries count once)."""
-    return read_table(spark, folder, "applications").distinct()
+def applications(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """Distinct application records (repeated deliveries count once).
+
+    Records that share a uid are copies of one record, so one row per uid is
+    kept.  Keying the deduplication on uid, not on the whole row, lets a job
+    that uses four columns read only those four (and uid) from the files.
+    ``where`` filters the records before deduplication -- the same rows, since
+    copies agree on every column -- so the filter also reaches the Parquet scan.
+    """
+    records = read_table(spark, folder, "applications")
+    if where is not None:
+        records = records.filter(where)
+    return records.dropDuplicates(["uid"])
 
 
 def segment_key(col: str | Column = "segment") -> Column:
