@@ -62,15 +62,19 @@ def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is always present.
-    Only when it is unset (a local test session) do we pick a private folder
-    and register it, so that ``DataFrame.checkpoint`` and our own written
-    tables keep working.
+    On a cluster this setting points at shared storage and must be present:
+    a folder on one machine is not visible to the executors and is lost with
+    it.  Only a local-mode session (a laptop or a test) without the setting
+    gets a private folder, registered so that ``DataFrame.checkpoint`` and our
+    own written tables keep working.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object "
+                               "storage); lendscope checkpoints and writes its working tables there")
         root = tempfile.mkdtemp(prefix="lendscope-ckpt-")
         try:
             spark.conf.set("spark.checkpoint.dir", root)
