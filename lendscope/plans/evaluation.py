@@ -193,7 +193,7 @@ UNION ALL SELECT CAST(0 AS BIGINT), CAST(NULL AS DOUBLE), 0.0, 0.0, 0.0, 0.0
 
 def classification_report(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Precision, recall, F1 and support of the logged score at a cut-off."""
-    apps = applications(spark, folder).filter(F.col("score").isNotNull())
+    apps = applications(spark, folder, F.col("score").isNotNull())
     return M.classification_report(apps, threshold, "score", "label")
 
 
@@ -261,7 +261,7 @@ FROM r GROUP BY segment
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positive shares of the logged score in bands of width 0.01."""
-    apps = applications(spark, folder).filter(F.col("score").isNotNull())
+    apps = applications(spark, folder, F.col("score").isNotNull())
     return M.score_distribution(apps, "score", "label")
 
 
@@ -280,7 +280,7 @@ FROM c, tp ORDER BY k
 
 def label_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, positives and positive rate of the ordered 80/10/10 split of approved applications."""
-    apps = applications(spark, folder).filter(F.col("pass_status") == 1)
+    apps = applications(spark, folder, F.col("pass_status") == 1)
     split = ordered_split(apps, ORDER)
     names = spark.createDataFrame([("train", 0), ("validation", 1), ("test", 2)], "split string, __o int")
     agg = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
@@ -309,7 +309,7 @@ FROM g ORDER BY o
 
 def order_statistic(spark: SparkSession, folder: str, q: float = 0.3) -> DataFrame:
     """Per segment: the logged score at zero-based sorted position floor(q * n)."""
-    apps = applications(spark, folder).filter(F.col("score").isNotNull()) \
+    apps = applications(spark, folder, F.col("score").isNotNull()) \
         .withColumn("segment", segment_key("segment"))
     return M.order_statistic(apps, "score", q, ["segment"])
 
@@ -331,7 +331,7 @@ def approx_order_statistic(spark: SparkSession, folder: str, q: float = 0.3,
     merges partial summaries, so no sort or shuffle of the rows is needed; the
     rank error is at most ``n / accuracy``.
     """
-    apps = applications(spark, folder).filter(F.col("score").isNotNull()) \
+    apps = applications(spark, folder, F.col("score").isNotNull()) \
         .withColumn("segment", segment_key("segment"))
     return apps.groupBy("segment").agg(
         F.count(F.lit(1)).cast("long").alias("n"),

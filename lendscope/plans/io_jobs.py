@@ -21,7 +21,7 @@ def _out(spark: SparkSession, output: str | None, name: str, unique: bool = True
 
 def prediction_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write ``userid,probability`` text (logged score as the probability) and read it back."""
-    apps = applications(spark, folder).filter(F.col("score").isNotNull())
+    apps = applications(spark, folder, F.col("score").isNotNull())
     path = _out(spark, output, "prediction_csv_export")
     E.export_predictions(apps.select("uid", F.col("score").alias("probability")).distinct(), path)
     return E.read_predictions(spark, path)
@@ -70,7 +70,7 @@ FROM (SELECT DISTINCT * FROM applications)
 
 def score_pairs_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Headerless (y_predict, y_true) text of approved applications, read back by declared schema."""
-    apps = applications(spark, folder).filter((F.col("pass_status") == 1) & F.col("score").isNotNull())
+    apps = applications(spark, folder, (F.col("pass_status") == 1) & F.col("score").isNotNull())
     path = _out(spark, output, "score_pairs_roundtrip")
     E.write_score_pairs(apps.select(F.col("score").alias("y_predict"), F.col("label").alias("y_true")), path)
     return E.read_score_pairs(spark, path)

@@ -66,7 +66,7 @@ SELECT uid, CASE WHEN i < floor(0.8 * n) THEN 'train' WHEN i < floor(0.9 * n) TH
 
 def ordered_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Head (first 90% of approved applications in time order) and tail."""
-    apps = applications(spark, folder).filter(F.col("pass_status") == 1)
+    apps = applications(spark, folder, F.col("pass_status") == 1)
     return _holdout(apps, ORDER).select("uid", "part")
 
 
@@ -84,7 +84,7 @@ def random_split(spark: SparkSession, folder: str, fraction: float = 0.9, seed:
 
 def hybrid_split(spark: SparkSession, folder: str, seed: int = 31) -> DataFrame:
     """Time-ordered 10% test tail; the head shuffled into train/validation 88/12."""
-    apps = applications(spark, folder).filter(F.col("pass_status") == 1)
+    apps = applications(spark, folder, F.col("pass_status") == 1)
     return S.hybrid_split(apps, ORDER, "uid", 0.9, 0.88, seed).select("uid", "split")
 
 
@@ -178,7 +178,7 @@ def reject_sampling(spark: SparkSession, folder: str, seed: int = 23) -> DataFra
 
 def reject_funnel(spark: SparkSession, folder: str, begin=None, end=None) -> DataFrame:
     """Counts of declines, hard-rule removals, unscored rows, the cut-off and the quotas."""
-    apps = applications(spark, folder).filter(in_range("apply_date", begin, end))
+    apps = applications(spark, folder, in_range("apply_date", begin, end))
     return S.reject_funnel(apps)
 
 

@@ -37,12 +37,12 @@ REGULARIZED_PARAMS = replace(CLASSIFIER_PARAMS, l1=0.1, l2=1.0, min_hessian=1e-3
 
 def approved_holdout(spark: SparkSession, folder: str, cut: float = 0.9) -> DataFrame:
     """Approved applications with ``split`` 'train' (first ``cut`` in time order) or 'test'."""
-    apps = applications(spark, folder).filter(F.col("pass_status") == 1)
+    apps = applications(spark, folder, F.col("pass_status") == 1)
     return ordered_split(apps, ORDER, (cut,), ("train", "test"))
 
 
 def approved_three_way(spark: SparkSession, folder: str) -> DataFrame:
-    apps = applications(spark, folder).filter(F.col("pass_status") == 1)
+    apps = applications(spark, folder, F.col("pass_status") == 1)
     return ordered_split(apps, ORDER)
 
 
@@ -201,7 +201,7 @@ def grid_search_cv(spark: SparkSession, folder: str, folds: int = 3, rounds: int
     Every (candidate, fold) pair is one task of a single booster run: a row
     is fitted by the tasks of the other folds and scored by its own fold's.
     """
-    apps = hashed_folds(applications(spark, folder).filter(F.col("pass_status") == 1), "uid", folds)
+    apps = hashed_folds(applications(spark, folder, F.col("pass_status") == 1), "uid", folds)
     grid = [(d, r) for d in (3, 5) for r in (0.05, 0.1)]
     params = [replace(CLASSIFIER_PARAMS, rounds=rounds, depth=d, rate=r) for d, r in grid for _ in range(folds)]
     tagged = expand_tasks(apps, len(params)).withColumn(

@@ -84,7 +84,7 @@ def due_overdue_model(spark: SparkSession, folder: str, begin=None, end=None, ou
     first 90% and exports both parts as the drift baseline.  Returns the test
     predictions of the selected candidate.
     """
-    apps = applications(spark, folder).filter(in_range("apply_date", begin, end) & (F.col("pass_status") == 1))
+    apps = applications(spark, folder, in_range("apply_date", begin, end) & (F.col("pass_status") == 1))
     test, summary = select_test_report(spark, apps, output, "due_overdue_model")
     refit_and_export(spark, apps, output, "due_overdue_model").count()
     return test.select("uid", F.lit("test").alias("split"), F.col("label").cast("int").alias("y_true"), "y_predict")
@@ -92,7 +92,7 @@ def due_overdue_model(spark: SparkSession, folder: str, begin=None, end=None, ou
 
 def pass_reject_model(spark: SparkSession, folder: str, begin=None, end=None, output: str | None = None) -> DataFrame:
     """The same flow on every applicant: declines count as label 0; all three populations reported."""
-    apps = applications(spark, folder).filter(in_range("apply_date", begin, end))
+    apps = applications(spark, folder, in_range("apply_date", begin, end))
     test, _ = select_test_report(spark, apps, output, "pass_reject_model",
                                  populations=M.POPULATIONS)
     refit_and_export(spark, apps, output, "pass_reject_model").count()
@@ -110,7 +110,7 @@ def reject_inference(spark: SparkSession, folder: str, begin=None, end=None, out
     reselected and refitted on the augmented set (missing features as 0) and
     reported on all three populations.
     """
-    apps = applications(spark, folder).filter(in_range("apply_date", begin, end))
+    apps = applications(spark, folder, in_range("apply_date", begin, end))
     approved = apps.filter(F.col("pass_status") == 1)
     split = ordered_split(approved, ORDER)
     model, scored = fit_and_score(split, LENDING_FEATURES, WORKFLOW_GRID)
@@ -171,7 +171,7 @@ def out_of_time_validation(spark: SparkSession, folder: str, b1=None, e1="2017-0
 
 def holdout_diagnostics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Grid KS, exact AUC and the test KS at the validation cut-off, for validation and test."""
-    apps = applications(spark, folder).filter(F.col("pass_status") == 1)
+    apps = applications(spark, folder, F.col("pass_status") == 1)
     split = ordered_split(apps, ORDER)
     _, scored = fit_and_score(split, LENDING_FEATURES, REFIT_PARAMS)
     scored = scored.filter(F.col("split") != "train").persist()
@@ -210,7 +210,7 @@ def segment_models(spark: SparkSession, folder: str, output: str | None = None)
     test KS and AUC are grouped by segment.  Every segment's model and its
     scored test rows are stored.
     """
-    apps = applications(spark, folder).filter(F.col("pass_status") == 1) \
+    apps = applications(spark, folder, F.col("pass_status") == 1) \
         .withColumn("segment", segment_key("segment"))
     segments = sorted([r[0] for r in apps.select("segment").distinct().collect()],
                       key=lambda s: (s is None, s or ""))
