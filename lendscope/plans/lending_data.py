@@ -209,13 +209,19 @@ def _periods(apps: DataFrame, b1, e1, b2, e2) -> DataFrame:
                          F.explode(F.array(segment_key("segment"), F.lit("all"))).alias("segment"))
 
 
+def _period_records(spark: SparkSession, folder: str, b1, e1, b2, e2) -> DataFrame:
+    """Scored records of either period; the ranges reach the scan (and prune date partitions)."""
+    return applications(spark, folder, F.col("score").isNotNull()
+                        & (in_range("apply_date", b1, e1) | in_range("apply_date", b2, e2)))
+
+
 def population_stability_index(spark: SparkSession, folder: str, b1="2016-01-01", e1="2017-01-01",
                                b2="2017-01-01", e2="2017-07-01") -> DataFrame:
     """PSI of the logged score per segment (and 'all') between a baseline and a later period.
 
     Baseline deciles are exact order statistics at positions floor(k m / 10).
     """
-    rows = _periods(applications(spark, folder), b1, e1, b2, e2)
+    rows = _periods(_period_records(spark, folder, b1, e1, b2, e2), b1, e1, b2, e2)
     cuts = M.quantile_cuts(rows.filter(F.col("__period") == "expected"), "score",
                            [k / 10 for k in range(1, 10)], ["segment"])
     return M.psi_from_cuts(rows, cuts, "score", "__period", ["segment"])
@@ -251,7 +257,7 @@ FROM sh GROUP BY segment
 def approx_psi_deciles(spark: SparkSession, folder: str, b1="2016-01-01", e1="2017-01-01",
                        b2="2017-01-01", e2="2017-07-01", accuracy: int = 10000) -> DataFrame:
     """PSI with baseline deciles from a mergeable approximate quantile summary (no sort)."""
-    rows = _periods(applications(spark, folder), b1, e1, b2, e2)
+    rows = _periods(_period_records(spark, folder, b1, e1, b2, e2), b1, e1, b2, e2)
     cuts = rows.filter(F.col("__period") == "expected").groupBy("segment").agg(
         F.percentile_approx("score", [k / 10 for k in range(1, 10)], accuracy).alias("cuts"))
     return M.psi_from_cuts(rows, cuts, "score", "__period", ["segment"])
@@ -283,7 +289,7 @@ def monthly_score_stability(spark: SparkSession, folder: str, b1="2016-01-01", e
     A month-by-month view of the drift that population_stability_index sums
     over one later period: a shift that starts mid-period shows in its month.
     """
-    return monthly_stability(applications(spark, folder), "score", b1, e1, end)
+    return monthly_stability(applications(spark, folder, in_range("apply_date", b1, end)), "score", b1, e1, end)
 
 
 MONTHLY_SCORE_STABILITY_SQL = """
@@ -352,9 +358,14 @@ WHERE apply_date >= DATE '2017-01-01' AND apply_date < DATE '2017-03-01'
 """
 
 
+def cutoff_begin(end, days: int = 60) -> dt.date:
+    """First day of the trailing ``days`` days before ``end``."""
+    return _date(end) - dt.timedelta(days=days)
+
+
 def cutoff_rows(apps: DataFrame, end, days: int = 60) -> DataFrame:
     """Rows of the trailing ``days`` days before ``end``, scored by the logged score."""
-    begin = _date(end) - dt.timedelta(days=days)
+    begin = cutoff_begin(end, days)
     rows = apps.filter(in_range("apply_date", begin, end))
     return rows.select("uid", "apply_date", "segment", "pass_status", "hard_rule",
                        F.col("label").alias("y_true"), F.col("score").alias("y_predict"))
@@ -375,12 +386,12 @@ def decision_records(source: DataFrame, begin=None, end=None) -> DataFrame:
 
 def drift_windows_rows(spark: SparkSession, folder: str, begin="2017-01-01", end="2017-03-01") -> DataFrame:
     """Applications of the monitoring period tagged by window, logged score as the model output."""
-    return drift_rows(applications(spark, folder), begin, end)
+    return drift_rows(applications(spark, folder, in_range("apply_date", begin, end)), begin, end)
 
 
 def cutoff_dataset_rows(spark: SparkSession, folder: str, end="2017-07-01") -> DataFrame:
     """The trailing 60 days before ``end``, with decisions from the same range."""
-    return cutoff_rows(applications(spark, folder), end)
+    return cutoff_rows(applications(spark, folder, in_range("apply_date", cutoff_begin(end), end)), end)
 
 
 def enrich_decisions(scored: DataFrame, decisions: DataFrame, begin=None, end=None,

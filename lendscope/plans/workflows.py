@@ -22,7 +22,7 @@ from lendscope.operators import features as X
 from lendscope.operators import metrics as M
 from lendscope.operators.ordering import ordered_split
 from lendscope.operators.splits import random_split, reject_sample
-from lendscope.plans.lending_data import cutoff_rows, drift_rows, in_range, monthly_stability
+from lendscope.plans.lending_data import cutoff_begin, cutoff_rows, drift_rows, in_range, monthly_stability
 from lendscope.plans.modeling import CLASSIFIER_PARAMS, fit_scaled_model
 from lendscope.session import write_marker, work_path
 from lendscope.sources import exports as E
@@ -260,10 +260,10 @@ def segment_population_stability(spark: SparkSession, folder: str, b1=None, e1="
     model would see them at the door) fix the segment's deciles, and each
     month of ``[e1, end)`` is compared with them.
     """
-    apps = applications(spark, folder)
+    apps = applications(spark, folder, in_range("apply_date", b1, end))
     model = fit_scaled_model(apps.filter((F.col("pass_status") == 1) & in_range("apply_date", b1, e1)),
                              REFIT_PARAMS)
-    scored = model.transform(apps.filter(in_range("apply_date", b1, end))) \
+    scored = model.transform(apps) \
         .select("apply_date", "segment", "y_predict").persist()
     return monthly_stability(scored, "y_predict", b1, e1, end)
 
@@ -300,7 +300,8 @@ def competition_train_score(spark: SparkSession, folder: str, output: str | None
 def drift_windows(spark: SparkSession, folder: str, begin="2017-01-01", end="2017-03-01",
                   output: str | None = None, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Scored extracts of the first 10 days and the rest of a period, written per window and run date."""
-    rows = drift_rows(applications(spark, folder), begin, end).withColumn("run_date", F.lit(run_date))
+    rows = drift_rows(applications(spark, folder, in_range("apply_date", begin, end)), begin, end) \
+        .withColumn("run_date", F.lit(run_date))
     path = _out(spark, output, "drift_windows")
     E.export_scored(rows, path, ["window", "run_date"])
     back = E.read_scored(spark, path).filter(F.col("run_date") == F.lit(run_date))
@@ -310,7 +311,8 @@ def drift_windows(spark: SparkSession, folder: str, begin="2017-01-01", end="201
 def cutoff_dataset(spark: SparkSession, folder: str, end="2017-07-01", output: str | None = None,
                    run_date: dt.date = RUN_DATE) -> DataFrame:
     """The trailing 60 days before ``end``, written partitioned by purpose and run date."""
-    rows = cutoff_rows(applications(spark, folder), end).withColumn("purpose", F.lit("split")) \
+    rows = cutoff_rows(applications(spark, folder, in_range("apply_date", cutoff_begin(end), end)), end) \
+        .withColumn("purpose", F.lit("split")) \
         .withColumn("run_date", F.lit(run_date))
     path = _out(spark, output, "cutoff_dataset")
     E.export_scored(rows, path, ["purpose", "run_date"])
