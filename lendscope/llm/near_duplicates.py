@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
-from lendscope.llm.words import map_texts, mix, run_hashes, word_hashes
+from lendscope.llm.words import map_texts, mix, run_hashes, texts_of, word_hashes
 
 SHINGLE_WORDS = 5
 #: Coordinates of a minwise vector.
@@ -33,8 +33,6 @@ TREES, BRANCHES = 6, 2
 SMALL_NODE = 24
 #: Levels after which what is left of large nodes is compared exhaustively too.
 LEVELS = 8
-#: Documents whose ids are broadcast to pick out texts; more are joined with a shuffle.
-BROADCAST_IDS = 2_000_000
 
 _FACTORS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -80,12 +78,6 @@ def _compare(batch: pa.RecordBatch) -> dict:
     return {"a": batch.column(0), "b": batch.column(1), "same": np.array(same), "total": np.array(sizes) - same}
 
 
-def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``texts`` with an id in ``ids``; a small set of ids is broadcast, so that only those rows move."""
-    few = ids.count() <= BROADCAST_IDS
-    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
-
-
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets reach ``percent`` similarity."""
     left, right = (sketches.select(F.col("id").alias(k), F.col("least").alias(f"least_{k}"), F.col("n").alias(f"n_{k}"))
@@ -95,7 +87,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
               .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
               .where(equal >= LEAST_SHARE * COORDINATES).select("a", "b").checkpoint())
     ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = _texts_of(texts, ids)
+    needed = texts_of(texts, ids)
     compared = (likely.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b"))

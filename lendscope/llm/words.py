@@ -12,10 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes of text hashed at once; bounds the working memory whatever the length of a text.
 SEGMENT_BYTES = 1 << 20
 
+#: Documents whose ids are broadcast to pick out texts; more are joined with a shuffle.
+BROADCAST_IDS = 2_000_000
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -133,3 +137,9 @@ def map_texts(df: DataFrame, text: str, schema: str,
                      else pa.array(columns[f.name], type=f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, schema)
+
+
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``id`` is in ``ids``; few ids are broadcast, so that only those rows move."""
+    few = ids.count() <= BROADCAST_IDS
+    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
