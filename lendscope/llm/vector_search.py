@@ -21,7 +21,7 @@ SAMPLE_ROWS = 20_000
 MOST_LISTS = 2048
 #: Lists that a query looks into at least, and the share of all lists. Embeddings without marked clusters
 #: need as many for nine in ten neighbours to be found; clustered ones do with a tenth.
-LEAST_PROBED, PROBED_SHARE = 32, 0.6
+LEAST_PROBED, PROBED_SHARE = 40, 0.65
 #: Vectors and queries that are compared in one task at most.
 CHUNK_ROWS = 4000
 #: Columns of a block, and how sure a test must be: larger values abandon later.
