@@ -8,14 +8,12 @@ continue alike may still repeat one in between; those few are compared with each
 
 from __future__ import annotations
 
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.words import map_texts, mix, run_hashes, text_bytes, texts_of, whole_runs, word_hashes, word_spans
+from lendscope.llm.words import beside_texts, map_texts, mix, run_hashes, text_bytes, texts_of, whole_runs, word_hashes, word_spans
 
 LENGTH, ANCHOR_WORDS = 20, 6
 #: Words of a text that are sent together to be laid beside a seed.
@@ -55,50 +53,68 @@ def _blocks(batch: pa.RecordBatch) -> dict:
             "words": pa.array(texts, pa.binary()).cast(pa.string())}
 
 
-def _extend(words: np.ndarray, pieces: list[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which runs of ``length`` words repeat the first occurrence of their anchor, and which have a seed
-    for an anchor but don't."""
-    places, _ = _anchor_of(words, length)
-    low, high = np.full(len(words) + 1, -1), np.full(len(words) + 1, -1)
-    pieces = sorted(pieces, key=lambda p: (p["other"], p["shift"], p["block"]))
-    for (_, shift, _), run in groupby(enumerate(pieces), key=lambda x: (x[1]["other"], x[1]["shift"], x[1]["block"] - x[0])):
-        run = [piece for _, piece in run]
-        start = run[0]["block"] * BLOCK_WORDS + shift
-        beside = word_hashes(pa.array([p["words"] for p in run]))[0]
-        begin, end = max(start, 0), min(start + len(beside), len(words))
-        unlike = np.concatenate([[begin - 1], np.flatnonzero(words[begin:end] != beside[begin - start:end - start]) + begin, [end]])
-        seeds = np.unique(np.concatenate([p["seeds"] for p in run]))
-        seeds = seeds[(seeds >= begin) & (seeds < end)]
-        after = np.searchsorted(unlike, seeds, side="left")
-        # A seed at the edge of a stretch of blocks is settled by the stretch that holds all around it.
-        wider = unlike[after] - unlike[after - 1] > high[seeds] - low[seeds]
-        low[seeds], high[seeds] = np.where(wider, unlike[after - 1] + 1, low[seeds]), np.where(wider, unlike[after], high[seeds])
-    at = np.arange(len(places))
-    seeded = high[places] >= 0
-    alike = seeded & (low[places] <= at) & (at + length <= high[places])
-    return alike, seeded & ~alike
-
-
-def _spans(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the stretches that runs starting at ``runs`` cover together."""
-    if not len(runs):
-        return runs, runs
-    gap = np.flatnonzero(np.diff(runs) > length)
-    return runs[np.append(0, gap + 1)], runs[np.append(gap, len(runs) - 1)] + length
+def _extend(words: np.ndarray, first: np.ndarray, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word that begins a seed, the ends of the longest stretch around it that equals the text laid
+    beside it; -1 for other words. All rows of a batch are done at once."""
+    row = np.repeat(np.arange(len(pieces)), np.diff(pieces.offsets.to_numpy()))
+    flat = pieces.flatten()
+    other, shift, block = (flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3))
+    order = np.lexsort((block, shift, other, row))
+    row, other, shift, block = (x[order] for x in (row, other, shift, block))
+    beside, begin = word_hashes(flat.field(4).take(pa.array(order)))
+    start = block * BLOCK_WORDS + shift
+    piece = np.repeat(np.arange(len(row)), np.diff(begin))
+    place = np.arange(len(beside))
+    at = start[piece] + place - begin[piece]
+    size = np.diff(first)[row[piece]]
+    here = first[row[piece]] + np.clip(at, 0, np.maximum(size - 1, 0))
+    equal = (at >= 0) & (at < size) & (words[here] == beside)
+
+    # A piece goes on where the one before it ends, unless it belongs to another text or place.
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (np.diff(row) != 0) | (np.diff(other) != 0) | (np.diff(shift) != 0) | (np.diff(block) != 1)
+    low = np.where(equal, 0, place + 1)
+    low[begin[:-1][new]] = np.maximum(low[begin[:-1][new]], begin[:-1][new])
+    low = np.maximum.accumulate(low)
+    high = np.where(equal, len(place), place)
+    last = np.append(begin[:-1][new][1:], len(place)) - 1
+    high[last] = np.minimum(high[last], last + 1)
+    high = np.minimum.accumulate(high[::-1])[::-1]
+
+    seeds = flat.field(3).take(pa.array(order))
+    owner = np.repeat(np.arange(len(row)), np.diff(seeds.offsets.to_numpy()))
+    seed = seeds.flatten().to_numpy().astype(np.int64)
+    spot = begin[owner] + seed - start[owner]
+    inside = (spot >= begin[owner]) & (spot < begin[owner + 1])
+    seed, spot, owner = first[row[owner[inside]]] + seed[inside], spot[inside], owner[inside]
+    from_word, to_word = np.full(len(words) + 1, -1), np.full(len(words) + 1, -1)
+    from_word[seed], to_word[seed] = seed - spot + low[spot], seed - spot + high[spot]
+    return from_word, to_word
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
 def _match(batch: pa.RecordBatch, length: int) -> dict:
     words, first = word_hashes(batch.column(1))
-    out: dict[str, list] = {k: [] for k in ("starts", "ends", "open_at", "open_a", "open_b")}
-    for row, pieces in enumerate(batch.column(2)):
-        own = words[first[row]:first[row + 1]]
-        alike, unsettled = _extend(own, pieces.as_py(), length)
-        starts, ends = _spans(np.flatnonzero(alike), length)
-        still = np.flatnonzero(unsettled)
-        hashes = [run_hashes(w, length)[still].view(np.int64) for w in (own, mix(own + np.uint64(1)))] if len(still) else [still, still]
-        for name, value in zip(out, (starts, ends, still, *hashes), strict=True):
-            out[name].append(value)
-    return {"id": batch.column(0), **out}
+    low, high = _extend(words, first, batch.column(2))
+    places, _ = _anchor_of(words, length)
+    runs = np.arange(len(places))
+    seeded = (high[places] >= 0) & whole_runs(first, len(words), length)[:len(places)]
+    alike = seeded & (low[places] <= runs) & (runs + length <= high[places])
+    still, runs = np.flatnonzero(seeded & ~alike), np.flatnonzero(alike)
+
+    # Runs that overlap or touch make one stretch.
+    row = np.searchsorted(first, runs, side="right") - 1
+    gap = np.flatnonzero((np.diff(runs) > length) | (np.diff(row) != 0))
+    starts, ends = runs[np.append(0, gap + 1)] if len(runs) else runs, runs[np.append(gap, len(runs) - 1)] if len(runs) else runs
+    bounds, still_bounds = np.searchsorted(starts, first), np.searchsorted(still, first)
+    begin = first[np.searchsorted(first, starts, side="right") - 1]
+    hashes = [run_hashes(w, length)[still].view(np.int64) for w in (words, mix(words + np.uint64(1)))]
+    return {"id": batch.column(0), "starts": _lists(starts - begin, bounds), "ends": _lists(ends + length - begin, bounds),
+            "open_at": _lists(still - first[np.searchsorted(first, still, side="right") - 1], still_bounds),
+            "open_a": _lists(hashes[0], still_bounds), "open_b": _lists(hashes[1], still_bounds)}
 
 
 def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
@@ -119,8 +135,8 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id
         F.floor((start + length) / BLOCK_WORDS).cast("int"))).alias("block"))
         .groupBy("id", "other", "shift", "block").agg(F.collect_set("at").alias("seeds")).checkpoint())
 
-    blocks = map_texts(texts_of(texts, wanted.select(F.col("other").alias("id")).distinct()).dropDuplicates(["id"]),
-                       "text", "other bigint, block int, words string", _blocks)
+    blocks = map_texts(texts_of(texts, wanted.select(F.col("other").alias("id")).distinct()), "text",
+                       "other bigint, block int, words string", _blocks)
     pieces = wanted.join(blocks, ["other", "block"]).groupBy("id").agg(
         F.collect_list(F.struct("other", "shift", "block", "seeds", "words")).alias("pieces"))
     seeded = texts_of(texts, wanted.select("id").distinct()).dropDuplicates(["id"]).join(pieces, "id").select("id", "text", "pieces")
@@ -131,11 +147,13 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id
         "id", F.col("run.open_at").alias("at"), F.col("run.open_a").alias("a"), F.col("run.open_b").alias("b"))
     again = unsettled.groupBy("a", "b").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first < last").drop("last")
     later = unsettled.join(again, ["a", "b"]).where(here != F.col("first")).groupBy("id").agg(F.collect_set("at").alias("later"))
-    removed = matched.select("id", "starts", "ends").join(later, "id", "left")
+    removed = matched.select("id", "starts", "ends").join(later, "id", "left").where(
+        "size(starts) > 0 or later is not null").checkpoint()
+    numbers = removed.agg(F.sum(1 + 2 * F.size("starts") + F.coalesce(F.size("later"), F.lit(0)))).first()[0] or 0
 
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
-        removed, F.col("key") == F.col("id"), "left").select("key", "text", "starts", "ends", "later")
+        beside_texts(removed, numbers), F.col("key") == F.col("id"), "left").select("key", "text", "starts", "ends", "later")
 
     def cut(batch: pa.RecordBatch) -> dict:
         data, offsets = text_bytes(batch.column(1))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 #: Bytes of text hashed at once; bounds the working memory whatever the length of a text.
 SEGMENT_BYTES = 1 << 20
 
-#: Documents whose ids are broadcast to pick out texts; more are joined with a shuffle.
-BROADCAST_IDS = 2_000_000
+#: Numbers of a table that is broadcast to be joined to texts; a larger table is joined with a shuffle.
+BROADCAST_NUMBERS = 2_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -133,13 +133,17 @@ def map_texts(df: DataFrame, text: str, schema: str,
             columns = work(batch)
             if columns is not None:
                 yield pa.RecordBatch.from_arrays(
-                    [columns[f.name] if isinstance(columns[f.name], pa.Array) and columns[f.name].type == f.type
+                    [columns[f.name].cast(f.type) if isinstance(columns[f.name], pa.Array)
                      else pa.array(columns[f.name], type=f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, schema)
 
 
+def beside_texts(df: DataFrame, numbers: int) -> DataFrame:
+    """``df``, holding so many ``numbers``, marked for a broadcast if they are few: then the texts stay in place."""
+    return F.broadcast(df) if numbers <= BROADCAST_NUMBERS else df
+
+
 def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``texts`` whose ``id`` is in ``ids``; few ids are broadcast, so that only those rows move."""
-    few = ids.count() <= BROADCAST_IDS
-    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    """Rows of ``texts`` whose ``id`` is in ``ids``."""
+    return texts.join(beside_texts(ids, ids.count()), "id", "left_semi")
