@@ -593,7 +593,8 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
     ``frame`` holds one row per (task, example) when ``task_col`` is given
     (tasks numbered 0..K-1), with ``role_col`` 'train' for fitting rows; other
     roles are scored every round (for validation losses, early stopping or the
-    ``on_round`` callback) but never fitted.  Returns the fitted model; the
+    ``on_round`` callback) but never fitted.  Returns the fitted model, after
+    early stopping the one of the best round; the
     per-round losses are in ``model.history`` when requested.
     """
     plist = params if isinstance(params, list) else [params]
@@ -732,6 +733,7 @@ def train(frame: DataFrame, features: Sequence[str], params: BoostParams | list[
     model = BoostedModel(binning, plist, trees, base, scaler, history)
     if early_stopping:
         model.history.append({"best_round": best_round})
+        model = model.truncated(best_round)
     return model
 
 

@@ -411,10 +411,15 @@ def error_rate(score: Column, label: Column) -> Column:
     return F.avg(F.when((score > 0.5) != (label == 1), 1.0).otherwise(0.0))
 
 
+def _position(fraction: float) -> Column:
+    """``floor(fraction * n)``; rounding first keeps products such as 0.7 * 90 from falling below their whole number."""
+    return F.floor(F.round(F.col("n") * F.lit(float(fraction)), 6)).cast("long")
+
+
 def order_statistic(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
                     rows_per_bucket: int | None = None) -> DataFrame:
     """Per group, the value at zero-based ascending position ``floor(q * n)`` (no interpolation)."""
-    pos = F.array(F.floor(F.col("n") * F.lit(float(q))).cast("long"))
+    pos = F.array(_position(q))
     out = values_at_positions(df, value, pos, by, rows_per_bucket=rows_per_bucket)
     return out.select(*by, "n", "value")
 
@@ -422,7 +427,7 @@ def order_statistic(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
 def quantile_cuts(df: DataFrame, value: str, fractions: Sequence[float], by: Sequence[str] = (),
                   rows_per_bucket: int | None = None) -> DataFrame:
     """Per group, the values at positions ``floor(f * n)`` for each fraction, as an ordered array."""
-    pos = F.array(*[F.floor(F.col("n") * F.lit(float(f))).cast("long") for f in fractions])
+    pos = F.array(*map(_position, fractions))
     vals = values_at_positions(df, value, pos, by, rows_per_bucket=rows_per_bucket)
     grouped = vals.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("k", "value"))).alias("__kv"),
                                     F.first("n").alias("n"))

@@ -323,6 +323,11 @@ SELECT segment, CAST(n AS BIGINT) AS n, score AS value FROM r WHERE i = floor(0.
 """
 
 
+# percentile_approx returns the value of rank ceil(q n); the value at zero-based position floor(q n) has the rank
+# floor(q n) + 1, which differs when q n is a whole number. This step makes the two agree.
+QUANTILE_STEP = 1e-9
+
+
 def approx_order_statistic(spark: SparkSession, folder: str, q: float = 0.3,
                            accuracy: int = 10000) -> DataFrame:
     """Per segment: an approximate quantile of the logged score from a mergeable summary.
@@ -335,7 +340,7 @@ def approx_order_statistic(spark: SparkSession, folder: str, q: float = 0.3,
         .withColumn("segment", segment_key("segment"))
     return apps.groupBy("segment").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
-        F.percentile_approx("score", float(q), accuracy).alias("value"))
+        F.percentile_approx("score", min(q + QUANTILE_STEP, 1.0), accuracy).alias("value"))
 
 
 def approx_auc_binned(spark: SparkSession, folder: str, bins: int = 1000) -> DataFrame:

@@ -256,10 +256,13 @@ FROM sh GROUP BY segment
 
 def approx_psi_deciles(spark: SparkSession, folder: str, b1="2016-01-01", e1="2017-01-01",
                        b2="2017-01-01", e2="2017-07-01", accuracy: int = 10000) -> DataFrame:
-    """PSI with baseline deciles from a mergeable approximate quantile summary (no sort)."""
+    """PSI with baseline deciles from a mergeable approximate quantile summary (no sort).
+
+    The small step above each decile picks the value at position floor(k n / 10) where that product is whole.
+    """
     rows = _periods(_period_records(spark, folder, b1, e1, b2, e2), b1, e1, b2, e2)
     cuts = rows.filter(F.col("__period") == "expected").groupBy("segment").agg(
-        F.percentile_approx("score", [k / 10 for k in range(1, 10)], accuracy).alias("cuts"))
+        F.percentile_approx("score", [k / 10 + 1e-9 for k in range(1, 10)], accuracy).alias("cuts"))
     return M.psi_from_cuts(rows, cuts, "score", "__period", ["segment"])
 
 

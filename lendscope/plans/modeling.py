@@ -23,6 +23,7 @@ from lendscope.operators import metrics as M
 from lendscope.operators.ordering import ordered_split
 from lendscope.operators.splits import hashed_folds
 from lendscope.session import path_exists, work_path
+from lendscope.sources.exports import parameter_key
 from lendscope.sources.tables import LENDING_FEATURES, applications
 
 ORDER = ["apply_date", "uid"]
@@ -241,6 +242,7 @@ def model_reuse_scores(spark: SparkSession, folder: str, model_path: str, cutoff
         train_rows = apps.filter((F.col("pass_status") == 1) & (F.col("apply_date") < F.lit(cutoff)))
         model = fit_scaled_model(train_rows, BATCH_PARAMS)
         model.save(spark, model_path)
+        model = B.BoostedModel.load(spark, model_path)
     later = apps.filter(F.col("apply_date") >= F.lit(cutoff))
     return model.transform(later).select("uid", "y_predict")
 
@@ -251,12 +253,12 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     return model_reuse_scores(spark, folder, path)
 
 
-def model_reuse(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit-and-store on the first run, load on the second; both runs score identically."""
-    path = work_path(spark, "models", "model_reuse", unique=True)
-    first = model_reuse_scores(spark, folder, path)
-    first.collect()
-    return model_reuse_scores(spark, folder, path)
+def model_reuse(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit and store a model on the first run; later runs, also after a restart, load it and score identically.
+
+    Without a ``model_path`` each input folder has its own place under the shared checkpoint folder.
+    """
+    return model_reuse_scores(spark, folder, model_path or work_path(spark, "models", "model_reuse", parameter_key(folder=folder)))
 
 
 def classifier_model(spark: SparkSession, folder: str) -> B.BoostedModel:

@@ -276,7 +276,8 @@ def competition_train_score(spark: SparkSession, folder: str, output: str | None
     ``userid,probability`` text and the winner's validation KS and threshold.
     """
     names = ["user_info", "loan_time", "bank_detail", "browse_history", "bill_detail", "overdue_train"]
-    table = X.applicant_feature_table(*[read_table(spark, folder, n) for n in names]).persist()
+    # Rows sent twice count once here, also those without an id of their own.
+    table = X.applicant_feature_table(*[read_table(spark, folder, n).distinct() for n in names]).persist()
     features = [c for c in table.columns if c not in ("uid", "label")]
     labelled = table.filter(F.col("label").isin(0, 1))
     to_score = table.filter(~F.col("label").isin(0, 1))
@@ -302,7 +303,7 @@ def drift_windows(spark: SparkSession, folder: str, begin="2017-01-01", end="201
     """Scored extracts of the first 10 days and the rest of a period, written per window and run date."""
     rows = drift_rows(applications(spark, folder, in_range("apply_date", begin, end)), begin, end) \
         .withColumn("run_date", F.lit(run_date))
-    path = _out(spark, output, "drift_windows")
+    path = _out(spark, output, "drift_windows", E.parameter_key(begin=begin, end=end))
     E.export_scored(rows, path, ["window", "run_date"])
     back = E.read_scored(spark, path).filter(F.col("run_date") == F.lit(run_date))
     return back.select("uid", "apply_date", "window", "y_predict", "y_true", "pass_status", "hard_rule")
@@ -314,7 +315,7 @@ def cutoff_dataset(spark: SparkSession, folder: str, end="2017-07-01", output: s
     rows = cutoff_rows(applications(spark, folder, in_range("apply_date", cutoff_begin(end), end)), end) \
         .withColumn("purpose", F.lit("split")) \
         .withColumn("run_date", F.lit(run_date))
-    path = _out(spark, output, "cutoff_dataset")
+    path = _out(spark, output, "cutoff_dataset", E.parameter_key(end=end))
     E.export_scored(rows, path, ["purpose", "run_date"])
     back = E.read_scored(spark, path).filter((F.col("run_date") == F.lit(run_date)) & (F.col("purpose") == "split"))
     return back.select("uid", "apply_date", "segment", "pass_status", "hard_rule", "y_true", "y_predict")

@@ -73,6 +73,10 @@ def read_score_pairs(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- partitioned scored extracts ----------------------------------------------------------------
 
+# Stands for an empty text in partition folders, which would read back as null.
+BLANK = "__blank__"
+
+
 def export_scored(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write scored detail rows partitioned by ``partition_cols``.
 
@@ -80,6 +84,8 @@ def export_scored(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     ``df``; other run dates, segments or purposes stay untouched, and a rerun
     after a stop rewrites its own partitions.
     """
+    text = [c for c, kind in df.dtypes if kind == "string" and c in partition_cols]
+    df = df.withColumns({c: F.when(F.col(c) == "", BLANK).otherwise(F.col(c)) for c in text})
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_cols).parquet(path)
 
@@ -88,7 +94,8 @@ def read_scored(spark: SparkSession, path: str, schema: T.StructType | None = No
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return df.withColumns({c: F.when(F.col(c) == BLANK, "").otherwise(F.col(c)) for c, kind in df.dtypes if kind == "string"})
 
 
 # ---- cached cohorts -----------------------------------------------------------------------------
@@ -127,7 +134,9 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
             version = int(name.split("=", 1)[1])
             for sub in fs.listStatus(status.getPath()):
                 sub_name = sub.getPath().getName()
-                if sub.isDirectory() and sub_name.startswith("kind="):
+                # A write that stopped half-way has no marker and is no version.
+                if sub.isDirectory() and sub_name.startswith("kind=") and fs.exists(
+                        jvm.org.apache.hadoop.fs.Path(sub.getPath(), "_SUCCESS")):
                     out.append((version, sub_name.split("=", 1)[1]))
     return sorted(out)
 
@@ -145,8 +154,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     spark = df.sparkSession
     versions = _versions(spark, path)
     version = (max(v for v, _ in versions) + 1) if versions else 0
-    df.withColumn("version", F.lit(version)).withColumn("kind", F.lit(mode)) \
-        .write.mode("append").partitionBy("version", "kind").parquet(path)
+    while path_exists(spark, f"{path}/version={version}"):
+        version += 1
+    # Written to its own folder, so that a version without rows exists too.
+    df.write.parquet(f"{path}/version={version}/kind={mode}")
     return version
 
 
@@ -161,9 +172,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(T.StructType(schema.fields + [T.StructField("version", T.IntegerType()),
                                                              T.StructField("kind", T.StringType())]))
-    df = reader.parquet(path)
-    top = max(v for v, _ in versions)
-    return df.filter((F.col("version") >= base) & (F.col("version") <= top)).drop("version", "kind")
+    parts = [f"{path}/version={v}/kind={k}" for v, k in versions if v >= base]
+    return reader.option("basePath", path).parquet(*parts).drop("version", "kind")
 
 
 # ---- JDBC ---------------------------------------------------------------------------------------

@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from data_folders import data_root
 from lendscope.plans import io_jobs
 from lendscope.sources import documents as D
 from lendscope.sources.tables import read_table

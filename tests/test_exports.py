@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from lendscope.plans import workflows
 from lendscope.sources import exports as E
 
 
@@ -63,3 +64,25 @@ def test_cached_table_reuses(spark, tmp_path):
     assert (reused1, reused2, reused3) == (False, True, False)
     assert len(calls) == 2
     assert sorted(r["k"] for r in second.collect()) == [0, 2, 4, 6, 8]
+
+
+def test_overwrite_without_rows_leaves_an_empty_table(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "uid long, name string")
+    path = str(tmp_path / "table")
+    E.write_table(rows, path)
+    E.write_table(rows.filter("uid > 5"), path)
+    assert E.read_table(spark, path).count() == 0
+    E.write_table(rows.limit(1), path, "append")
+    assert E.read_table(spark, path).count() == 1 and E.read_table(spark, path, as_of=0).count() == 2
+
+
+def test_blank_and_null_partition_values_stay_apart(spark, tmp_path):
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, "car")], "uid long, segment string")
+    E.export_scored(rows, str(tmp_path / "x"), ["segment"])
+    assert {r["uid"]: r["segment"] for r in E.read_scored(spark, str(tmp_path / "x")).collect()} == {1: "", 2: None, 3: "car"}
+
+
+def test_a_second_period_has_no_rows_of_the_first(spark, small_dir, tmp_path):
+    workflows.drift_windows(spark, small_dir, output=str(tmp_path)).collect()
+    later = workflows.drift_windows(spark, small_dir, "2017-02-01", "2017-02-04", output=str(tmp_path)).collect()
+    assert all(str(r["apply_date"]) in ("2017-02-01", "2017-02-02", "2017-02-03") for r in later)

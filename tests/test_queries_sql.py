@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data_folders import data_root
 from lendscope.plans import competition, evaluation, io_jobs, lending_data
 from oracle import assert_same
 

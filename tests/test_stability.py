@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from lendscope.operators import metrics as M
 from lendscope.plans import evaluation, lending_data
 
@@ -86,3 +86,17 @@ def test_roc_area_equals_tie_aware_auc_per_segment(spark):
     assert set(area) == set(auc) and area
     for seg, value in area.items():
         assert value == pytest.approx(auc[seg], rel=1e-9)
+
+
+def test_cuts_are_at_whole_number_positions(spark):
+    for n in (90, 170, 330):
+        cuts = M.quantile_cuts(spark.range(n).withColumn("v", F.col("id").cast("double")), "v", [k / 10 for k in range(1, 10)])
+        assert cuts.first()["cuts"] == [float(k * n // 10) for k in range(1, 10)]
+
+
+def test_approximate_quantiles_take_the_same_positions(spark, mid_dir):
+    exact = {r["segment"]: r["value"] for r in evaluation.order_statistic(spark, mid_dir).collect()}
+    assert {r["segment"]: r["value"] for r in evaluation.approx_order_statistic(spark, mid_dir).collect()} == exact
+    exact = {r["segment"]: r["psi"] for r in lending_data.population_stability_index(spark, mid_dir).collect()}
+    near = {r["segment"]: r["psi"] for r in lending_data.approx_psi_deciles(spark, mid_dir).collect()}
+    assert set(near) == set(exact) and all(abs(near[k] - exact[k]) <= 0.01 for k in exact)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from lendscope.sources.tables import applications
 from oracle import duckdb_frame, rows_of
 
