@@ -27,6 +27,9 @@ REMEMBERED = 400_000
 #: Pieces longer than this many characters are counted each time and not remembered.
 REMEMBERED_LENGTH = 40
 
+#: Texts beyond this many characters are split piece by piece, to bound the memory.
+LONG_TEXT = 1 << 20
+
 
 def byte_symbols() -> dict[int, str]:
     """The printable character that stands for each byte in the vocabulary file.
@@ -90,8 +93,7 @@ class PairMerger:
 
     def _plain(self, text: str) -> int:
         total, known = 0, self.known
-        for match in PIECES.finditer(text):
-            piece = match[0]
+        for piece in PIECES.findall(text) if len(text) <= LONG_TEXT else (m[0] for m in PIECES.finditer(text)):
             count = known.get(piece)
             if count is None:
                 count = self.piece(piece)
