@@ -6,17 +6,20 @@ with a probability that hardly falls with depth, while unlike documents part. Sm
 compared exhaustively, large ones against one member and then branched further. Vectors only propose
 pairs: every link is confirmed on the full shingle sets.
 
-Documents already known to be connected are never compared again, so a group of thousands of
-near copies costs about one comparison for each member instead of one for each pair.
+Two bounds keep large groups cheap without losing a link. Linked sets have most of their shingles in
+common, so a document whose shingles mostly occur nowhere else has no partner, and a pair is only formed
+if the shared shingles of both could suffice. Documents already known to be connected are never compared
+again; the first comparison of a node is with its most typical member, which links most of a group at once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
@@ -25,10 +28,10 @@ from lendscope.llm.words import map_texts, mix, run_hashes, texts_of, word_hashe
 SHINGLE_WORDS = 5
 #: Coordinates of a minwise vector.
 COORDINATES = 64
-#: Share of equal coordinates below which a pair isn't checked: over four standard deviations
-#: under the similarity threshold, so a true link is lost once in some 100,000 such pairs.
-LEAST_SHARE = 0.5
-TREES, BRANCHES = 6, 2
+#: Independent trees; each root parts the documents by a coordinate of its own.
+TREES = 24
+#: Greatest chance to miss a pair right at the threshold because too few of its coordinates are equal.
+LOSS = 5e-5
 #: Members of a node that is compared exhaustively.
 SMALL_NODE = 24
 #: Levels after which what is left of large nodes is compared exhaustively too.
@@ -78,14 +81,53 @@ def _compare(batch: pa.RecordBatch) -> dict:
     return {"a": batch.column(0), "b": batch.column(1), "same": np.array(same), "total": np.array(sizes) - same}
 
 
+def _shingle_rows(batch: pa.RecordBatch) -> dict:
+    sets = shingle_sets(batch.column(1))
+    return {"id": np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets]),
+            "shingle": np.concatenate(sets).view(np.int64)}
+
+
+def least_equal(draws: int, percent: int) -> int:
+    """Equal coordinates, of ``draws``, that all but ``LOSS`` of the pairs at ``percent`` similarity reach."""
+    share, missed = percent / 100, 0.0
+    for equal in range(draws):
+        missed += comb(draws, equal) * share**equal * (1 - share)**(draws - equal)
+        if missed > LOSS:
+            return equal
+    return draws
+
+
+def _can_link(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes with at most ``common`` shingles in common can reach ``percent``."""
+    return common * (100 + percent) >= (n_a + n_b) * percent
+
+
+def _with_partners(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The documents that can be linked with any other, and how many of their shingles are ``shared``.
+
+    First by minwise values, then by all shingles of what is left: a partner is left as well.
+    """
+    roots = _roots(distinct)
+    met = roots.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("node")
+    ids = (roots.join(met, "node").groupBy("id").count()
+           .where(F.col("count") >= least_equal(TREES, percent)).select("id").checkpoint())
+    alone = (map_texts(texts_of(texts, ids), "text", "id bigint, shingle bigint", _shingle_rows)
+             .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("high")).where("id = high")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    # Different texts under one id are counted together, which can only raise the bound.
+    total = F.sum("n").over(Window.partitionBy("id"))
+    return (distinct.join(ids, "id").join(alone, "id", "left")
+            .withColumn("shared", F.least("n", total - F.coalesce("alone", F.lit(0))))
+            .where(F.col("shared") * 100 >= F.col("n") * percent)
+            .select("id", "n", "shared", "least").checkpoint())
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets reach ``percent`` similarity."""
-    left, right = (sketches.select(F.col("id").alias(k), F.col("least").alias(f"least_{k}"), F.col("n").alias(f"n_{k}"))
-                   for k in "ab")
+    left, right = (sketches.select(F.col("id").alias(k), F.col("least").alias(f"least_{k}")) for k in "ab")
     equal = F.aggregate(F.zip_with("least_a", "least_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     likely = (pairs.join(left, "a").join(right, "b")
-              .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-              .where(equal >= LEAST_SHARE * COORDINATES).select("a", "b").checkpoint())
+              .where(equal >= least_equal(COORDINATES, percent)).select("a", "b").distinct().checkpoint())
     ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = texts_of(texts, ids)
     compared = (likely.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -95,15 +137,25 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
     return checked.where(F.col("same") * 100 >= F.col("total") * percent).select("a", "b").checkpoint()
 
 
-def _branched(members: DataFrame, sketches: DataFrame | None, salts: range) -> DataFrame:
-    """Children of the nodes: members with an equal value at a chosen coordinate go on together."""
-    if sketches is not None:
-        members = members.join(sketches.select("id", "least"), "id")
+def _roots(documents: DataFrame) -> DataFrame:
+    """One row for each document and tree: documents with an equal value at the tree's coordinate meet."""
+    nodes = [F.xxhash64(F.lit(tree), F.get("least", F.lit(tree))) for tree in range(TREES)]
+    return documents.select("id", F.explode(F.array(*nodes)).alias("node"))
+
+
+def _branched(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Children of the nodes: members with an equal value at a chosen coordinate go on together.
+
+    One node in three has two children, the others one: a pair at the threshold, which parts at one
+    coordinate in four, then meets about as often on every level, and less similar ones ever more rarely.
+    """
     children = []
-    for salt in salts:
+    for salt in range(2):
         coordinate = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(COORDINATES)).cast("int")
         children.append(F.xxhash64("node", F.lit(salt), F.get("least", coordinate)))
-    return members.select("id", F.explode(F.array(*children)).alias("node"))
+    children[1] = F.when(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(3)) == 0, children[1])
+    return (members.join(documents.select("id", "least"), "id")
+            .select("id", F.explode(F.array(*children)).alias("node")).where("node is not null"))
 
 
 def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75) -> DataFrame:
@@ -123,36 +175,44 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
     distinct = usable.groupBy("n", "set_a", "set_b").agg(
         F.min("id").alias("id"), F.first("least").alias("least")).checkpoint()
 
+    documents = _with_partners(distinct, texts, percent)
+    facts = documents.groupBy("id").agg(F.min("n").alias("n"), F.max("shared").alias("shared"))
     links, tested, groups = [], None, None
-    nodes = _branched(distinct.select("id", "least", F.explode(F.array(*map(F.lit, range(TREES)))).alias("node")),
-                      None, range(BRANCHES))
+    nodes = _roots(documents)
     for level in range(LEVELS + 1):
+        nodes = nodes.join(facts, "id")
         if groups is not None:
             nodes = nodes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
         else:
             nodes = nodes.withColumn("group", F.col("id"))
+        # The most typical member first, others at random later.
+        order = F.xxhash64("id", F.lit(level)) if level else F.struct(-F.col("shared") / F.col("n"), "id")
+        about = nodes.groupBy("node").agg(
+            F.count("*").alias("size"), F.min_by(F.struct("id", "n", "shared", "group"), order).alias("pivot"),
+            F.min("n").alias("least_n"), F.min("group").alias("low"), F.max("group").alias("high"))
         # A node whose members are all connected already has nothing more to tell.
-        chosen = F.min_by("id", F.xxhash64("id", F.lit(level))) if level else F.min("id")
-        about = nodes.groupBy("node").agg(F.count("*").alias("size"), chosen.alias("pivot"), F.min("group").alias("low"),
-                                          F.max("group").alias("high")).where("low < high").drop("low", "high")
-        mixed = nodes.join(about, "node").checkpoint()
+        mixed = (nodes.join(about.where("low < high").drop("low", "high"), "node")
+                 .where(_can_link(F.col("shared"), F.col("n"), F.col("least_n"), percent)).drop("least_n").checkpoint())
         if mixed.isEmpty():
             break
-        pairs = mixed.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        pairs = mixed.where(F.col("group") != F.col("pivot.group")).where(
+            _can_link(F.least("shared", "pivot.shared"), F.col("n"), F.col("pivot.n"), percent)).select(
+            F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
         if level:
-            small = mixed.where(F.col("size") <= SMALL_NODE) if level < LEVELS else mixed
-            other = small.select("node", F.col("id").alias("b"), F.col("group").alias("group_b"))
-            pairs = pairs.unionByName(small.select("node", F.col("id").alias("a"), "group").join(other, "node").where(
-                "a < b and group <> group_b").select("a", "b"))
+            small = (mixed.where(F.col("size") <= SMALL_NODE) if level < LEVELS else mixed).drop("size", "pivot")
+            other = small.select("node", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "shared", "group")))
+            pairs = pairs.unionByName(small.join(other, "node").where("id < id_b and group <> group_b").where(
+                _can_link(F.least("shared", "shared_b"), F.col("n"), F.col("n_b"), percent)).select(
+                F.col("id").alias("a"), F.col("id_b").alias("b")))
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         tested = pairs if tested is None else tested.unionByName(pairs)
-        links.append(_confirmed(pairs, distinct, texts, percent))
+        links.append(_confirmed(pairs, documents, texts, percent))
         groups = connected_components(reduce(DataFrame.unionByName, links)).checkpoint()
         if level:
-            nodes = _branched(mixed.where(F.col("size") > SMALL_NODE).select("id", "node"), distinct, range(BRANCHES))
+            nodes = _branched(mixed.where(F.col("size") > SMALL_NODE).select("id", "node"), documents)
         else:
             nodes = mixed.select("id", "node")
 
