@@ -35,7 +35,7 @@ LOSS = 5e-5
 #: Members of a node that is compared exhaustively.
 SMALL_NODE = 24
 #: Levels after which what is left of large nodes is compared exhaustively too.
-LEVELS = 8
+LEVELS = 4
 
 _FACTORS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)

@@ -71,3 +71,9 @@ def test_null_keys_repeated_rows_and_no_rows(spark):
     assert sorted(((r[0] or 0), r[2], r[3]) for r in got if r[0]) == [(4, 4, True), (4, 4, True), (7, 7, True), (9, 4, False)]
     assert [(r[2], r[3]) for r in got if r[0] is None] == [(None, True)] * 2
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_shares_of_equal_coordinates_that_true_links_reach():
+    assert near_duplicates.least_equal(24, 75) == 9
+    assert near_duplicates.least_equal(64, 100) == 64
+    assert near_duplicates.least_equal(64, 50) < near_duplicates.least_equal(64, 75) < 48
