@@ -42,7 +42,3 @@ def seeded_uniform(seed: int | str, *keys: str | Column) -> Column:
     parts = [F.lit(str(seed))] + [col(k).cast("string") for k in keys]
     digest = F.md5(F.concat_ws(":", *parts))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-
-
-def first_day_of_month(c: str | Column) -> Column:
-    return F.trunc(col(c), "month")

@@ -433,11 +433,6 @@ class BoostedModel:
 
 # ---- training -----------------------------------------------------------------------------------
 
-def _score(g: Column, h: Column, l1: Column, l2: Column) -> Column:
-    st = F.signum(g) * F.greatest(F.abs(g) - l1, F.lit(0.0))
-    return st * st / (h + l2)
-
-
 def _leaf_weight(g: float, h: float, l1: float, l2: float) -> float:
     st = math.copysign(max(abs(g) - l1, 0.0), g) if g != 0 else 0.0
     return -st / (h + l2) if (h + l2) > 0 else 0.0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import seeded_uniform
-from lendscope.operators.ordering import ordered_split, prefix_sums, with_group_sizes
+from lendscope.operators.ordering import ordered_split, prefix_sums
 
 
 def random_split(df: DataFrame, key: str = "uid", fraction: float = 0.9, seed: int = 31,
@@ -97,7 +97,3 @@ def reject_funnel(apps: DataFrame, score: str = "score", q: float = 0.3, cap: fl
     return apps.sparkSession.createDataFrame(
         [row], "declined bigint, hard_rule bigint, unscored bigint, n bigint, cutoff double, low_score bigint, "
                "random_cap bigint")
-
-
-def attach_group_size(df: DataFrame, by: Sequence[str], n_col: str = "n") -> DataFrame:
-    return with_group_sizes(df, by, n_col)

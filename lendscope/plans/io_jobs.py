@@ -115,15 +115,14 @@ SELECT DISTINCT uid, apply_date FROM applications WHERE pass_status = 0 AND hard
 """
 
 
-def decision_record_import(spark: SparkSession, folder: str, begin=None, end=None, partitions: int = 8) -> DataFrame:
-    """Decision records of ``[begin, end)`` as stored, read in parallel ranges of uid.
+def decision_record_import(spark: SparkSession, folder: str, begin=None, end=None) -> DataFrame:
+    """Decision records of ``[begin, end)`` as stored.
 
     The applications table stands for the operational database; against a real
-    database the same rows come from :func:`lendscope.sources.exports.jdbc_read`
-    with the date filter pushed into each range query.
+    database the same rows come from :func:`lendscope.sources.exports.jdbc_read`, in parallel
+    ranges of uid with the date filter pushed into each range query.
     """
-    source = read_table(spark, folder, "applications")
-    return decision_records(source, begin, end).repartitionByRange(partitions, "uid")
+    return decision_records(read_table(spark, folder, "applications"), begin, end)
 
 
 DECISION_RECORD_IMPORT_SQL = """

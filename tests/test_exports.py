@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lendscope.plans import workflows
+from lendscope.session import read_marker, write_marker
 from lendscope.sources import exports as E
 
 
@@ -86,3 +87,11 @@ def test_a_second_period_has_no_rows_of_the_first(spark, small_dir, tmp_path):
     workflows.drift_windows(spark, small_dir, output=str(tmp_path)).collect()
     later = workflows.drift_windows(spark, small_dir, "2017-02-01", "2017-02-04", output=str(tmp_path)).collect()
     assert all(str(r["apply_date"]) in ("2017-02-01", "2017-02-02", "2017-02-03") for r in later)
+
+
+def test_a_marker_is_replaced_as_a_whole(spark, tmp_path):
+    path = str(tmp_path / "marker")
+    for text in ("a first, longer text", "second"):
+        write_marker(spark, path, text)
+        assert read_marker(spark, path) == text
+    assert [p.name for p in tmp_path.iterdir() if not p.name.endswith(".crc")] == ["marker"]
