@@ -2,6 +2,7 @@
 
 An item with at most ``k`` edits, cut into ``k + 1`` pieces, has at least one piece unchanged. So all
 pieces are looked up in the texts at once, and only around their hits is the edit distance measured.
+Case and the kind and length of white space count for nothing, on either side.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ EDIT_SHARE = 0.05
 PASS_CHARACTERS = 2_000_000
 
 
+def folded(text: str | None) -> str:
+    """``text`` without differences of case and with single spaces for white space; null counts as empty."""
+    return " ".join((text or "").casefold().split())
+
+
 def edit_budget(item: str, share: float) -> int:
     return int(len(item) * share)
 
@@ -100,15 +106,19 @@ def find_items(df: DataFrame, items: DataFrame, text: str = "text", key: str = "
                item_text: str = "text", edit_share: float = EDIT_SHARE) -> DataFrame:
     """``key``, ``item_key`` and ``edits`` for every item found in a row's text.
 
-    An item is found if some part of the text differs from it by at most ``edit_share`` of its characters.
+    An item is found if some part of the text differs from it by at most ``edit_share`` of its characters,
+    both without regard to case and to runs of white space.
     Items go to the executors in groups of ``PASS_CHARACTERS`` characters, with one pass over ``df`` for
     each group. Null and empty texts and items match nothing; repeated rows are reported as often as they
     come, repeated items once.
     """
-    wanted = items.where(F.length(item_text) > 0).select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).distinct()
+    item_kind = items.schema[item_key].dataType.simpleString()
+    wanted = map_texts(items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")), "text", f"item {item_kind}, text string",
+                       lambda batch: {"item": batch.column(0), "text": [folded(x.as_py()) for x in batch.column(1)]})
+    wanted = wanted.where("text != ''").distinct()
     characters = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = 1 + characters // PASS_CHARACTERS
-    schema = f"key {df.schema[key].dataType.simpleString()}, item {items.schema[item_key].dataType.simpleString()}, edits int"
+    schema = f"key {df.schema[key].dataType.simpleString()}, item {item_kind}, edits int"
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def one_pass(group: int) -> DataFrame:
@@ -118,7 +128,7 @@ def find_items(df: DataFrame, items: DataFrame, text: str = "text", key: str = "
         def work(batch: pa.RecordBatch) -> dict:
             search, rows, numbers, edits = _search(sent.value, edit_share), [], [], []
             for row, value in enumerate(batch.column(1)):
-                for n, distance in (search.find(value.as_py()) if search.items and value.as_py() else {}).items():
+                for n, distance in (search.find(folded(value.as_py())) if search.items else {}).items():
                     rows.append(row)
                     numbers.append(search.items[n][0])
                     edits.append(distance)

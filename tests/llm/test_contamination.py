@@ -42,3 +42,12 @@ def test_rows_and_passes(spark, monkeypatch):
         got = find_items(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id int, text string"))
         assert sorted(map(tuple, got.collect()), key=str) == [(10, 1, 0), (10, 1, 0), (None, 2, 1)]
     assert find_items(spark.createDataFrame([], "doc_id bigint, text string"), spark.createDataFrame([], "item_id int, text string")).count() == 0
+
+
+def test_case_and_white_space_do_not_hide_items(spark):
+    # Made-up items and texts.
+    items = [(1, "The first made-up question of all"), (1, "the FIRST  made-up question of all"), (2, "Was heißt\tdas  hier, und wozu?"), (3, " \n")]
+    rows = [(1, "x THE FIRST MADE-UP QUESTION OF ALL y"), (2, "the first\n   made-up\u00a0question \t of all"), (3, "WAS HEISST DAS HIER, UND WOZU?"),
+            (4, "THE FIRST MADE-UP ANSWER OF ALL")]
+    got = find_items(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 0), (2, 1, 0), (3, 2, 0)]
