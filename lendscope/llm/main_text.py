@@ -3,6 +3,9 @@
 Every element gets a density: its characters for each tag, lowered by the share that lies in links.
 The element whose children's densities have the largest sum holds the article. The smallest density on
 the path from it to the body is the threshold by which neighbours still belong to the article.
+
+Elements that are hidden or named as page furniture are left out, unless they hold most of the page's
+text and no article stands beside them: such an element wraps the article, and its density decides.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +26,13 @@ from lendscope.llm.words import map_texts
 UNREAD = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio", "video", "textarea",
           "select", "head", "title"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
-#: Words of a class, id or role that mark an element as page furniture.
+#: Names (whole classes, ids and roles) that mark an element as page furniture.
 FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsored", "sponsor", "promo", "banner", "sidebar",
-             "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "disqus", "respond",
+             "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer",
              "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "social", "share",
              "sharing", "related", "recommended", "search", "complementary", "contentinfo", "login", "pagination", "pager"}
+#: Names of what readers add, which is left out even where it is longer than the article.
+REPLIES = {"comment", "comments", "disqus", "disqus_thread", "respond"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
@@ -41,17 +47,24 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*))>"
     r"|<[/!?a-z][^>]*>"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
+
 
+def _never_read(tag: str, within: list[str]) -> bool:
+    return tag in UNREAD or tag in BOILERPLATE or tag == "header" and "article" not in within and "main" not in within
 
-def _furniture(tag: str, rest: str, within: set[str]) -> bool:
-    if tag in UNREAD or tag in BOILERPLATE or tag == "header" and not within & {"article", "main"}:
-        return True
-    if "=" not in rest or tag in ("html", "body", "article", "main"):
-        return False
-    marks = " ".join("".join(m) for m in _MARKS.findall(rest)).lower()
-    return bool(set(re.split(r"[^a-z]+", marks)) & FURNITURE) or bool(_HIDDEN.search(rest))
+
+def _marks(tag: str, rest: str) -> tuple[bool, bool]:
+    """Whether an element's attributes name it as replies, and as furniture or hidden."""
+    if not rest or rest.isspace() or tag in ("html", "body", "article", "main"):
+        return False, False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(rest):
+        values.setdefault(name.lower(), "".join(value))
+    names = set(" ".join(values.get(k, "") for k in ("class", "id", "role")).lower().split())
+    hidden = values.get("hidden", "false").lower() != "false" or bool(_UNSEEN.search(values.get("style", "")))
+    return bool(names & REPLIES), hidden or bool(names & FURNITURE)
 
 
 class _Page:
@@ -60,6 +73,8 @@ class _Page:
     def __init__(self, source: str):
         self.tags, self.parents, self.starts, self.ends, self.text = ["body"], [-1], [0], [0], []
         self.chars, self.link_chars, self.counts, self.link_counts = [0], [0], [1], [0]
+        #: For each element the number after its last descendant, and the elements marked as furniture.
+        self.afters, self.marked = [0], []
         open_nodes, names, dropped = [0], ["body"], 0
 
         def close(depth: int) -> None:
@@ -70,7 +85,7 @@ class _Page:
                 if node is None:
                     dropped -= 1
                 else:
-                    self.ends[node] = len(self.text)
+                    self.ends[node], self.afters[node] = len(self.text), len(self.tags)
 
         for token in _TOKEN.finditer(source):
             if (text := token["text"]) is not None:
@@ -98,16 +113,36 @@ class _Page:
                     self.counts[open_nodes[-1]] += 1
                 continue
             names.append(tag)
-            if dropped or _furniture(tag, token["rest"], set(names[:-1])):
+            replies, furniture = (False, False) if dropped else _marks(tag, token["rest"])
+            if dropped or replies or _never_read(tag, names[:-1]):
                 dropped += 1
                 open_nodes.append(None)
                 continue
             for values, value in ((self.tags, tag), (self.parents, open_nodes[-1]), (self.starts, len(self.text)),
-                                  (self.ends, 0), (self.chars, 0), (self.link_chars, 0), (self.counts, 1),
+                                  (self.ends, 0), (self.afters, 0), (self.chars, 0), (self.link_chars, 0), (self.counts, 1),
                                   (self.link_counts, int(tag == "a"))):
                 values.append(value)
+            if furniture:
+                self.marked.append(len(self.tags) - 1)
             open_nodes.append(len(self.tags) - 1)
         close(0)
+        self._leave_out_furniture()
+
+    def _leave_out_furniture(self) -> None:
+        """Empty the marked elements that hold at most half of the page's text or have an article beside them."""
+        before = [0, *accumulate(self.chars)]
+        articles = [k for k, tag in enumerate(self.tags) if tag in ("article", "main") and before[self.afters[k]] > before[k]]
+        first_end, last_start = min((self.afters[k] for k in articles), default=len(self.tags)), max(articles, default=0)
+        done = 0
+        for node in self.marked:
+            after = self.afters[node]
+            wraps = 2 * (before[after] - before[node]) > before[-1] and first_end > node and last_start < after
+            if node < done or wraps:
+                continue
+            done = after
+            self.text[self.starts[node]:self.ends[node]] = [""] * (self.ends[node] - self.starts[node])
+            for values in (self.chars, self.link_chars, self.counts, self.link_counts):
+                values[node:after] = [0] * (after - node)
 
     def _add_text(self, text: str, node: int, linked: bool) -> None:
         self.text.append(text)
@@ -125,7 +160,7 @@ class _Page:
         found = []
         for c, lc, t, lt in zip(self.chars, self.link_chars, self.counts, self.link_counts, strict=True):
             base = math.log(c * lc / max(1, c - lc) + whole * c + math.e)
-            found.append(c / t * math.log(max(1.0, c / max(1, lc) * t / max(1, lt)) + 1) / max(1.0, math.log(base + math.e - 1)))
+            found.append(c / max(1, t) * math.log(max(1.0, c / max(1, lc) * t / max(1, lt)) + 1) / max(1.0, math.log(base + math.e - 1)))
         return found
 
     def article(self) -> str:

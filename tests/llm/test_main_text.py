@@ -19,6 +19,13 @@ MENU = "<nav><ul>" + "".join(f"<li><a href='/{i}'>Menu {i}</a></li>" for i in ra
      f"<div><p>{PROSE}</p><p>End.</p></div></div></body>", f"{PROSE} {PROSE} {PROSE} End."),
     (f"<article><p>{PROSE}</p><div id='comments'><p>{PROSE}</p></div></article>", PROSE),
     (f"<article><p>{PROSE}</p><script>var t='</p>';</script><!-- no --><p>a < b &lt; c</p></article>", f"{PROSE} a < b < c"),
+    (f"<div class='post overflow-hidden'><p>{PROSE}</p></div>", PROSE), (f"<div style='overflow:hidden'><p>{PROSE}</p></div>", PROSE),
+    (f"{MENU}<div class='content has-sidebar' data-x='display:none'><p>{PROSE}</p><div class='wide sidebar'>Other news.</div></div>", PROSE),
+    (f"<div class='modal'><p>{PROSE}</p><p>{PROSE}</p></div><div hidden>Not seen.</div>", f"{PROSE} {PROSE}"),
+    (f"<p>{PROSE}</p><div hidden><p>Not seen.</p></div><div style='color:red; display: none'>Nor this.</div>", PROSE),
+    (f"<div class='ad'>{PROSE}</div><article><h1>Short</h1><p>One.</p></article>", "Short One."),
+    (f"<main><div class='search'><article><p>{PROSE}</p></article></div></main>", PROSE),
+    (f"<article><p>{PROSE}</p></article><div class='comments'><p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p></div>", PROSE),
     ("<p>open <b>tags <i>stay", "open tags stay"), ("<div title='a>b'>in</div><!-- never closed", "in"),
 ])
 def test_pages(page, text):
