@@ -6,28 +6,73 @@ that, a line of some length has one template for each quarter of its rest, with
 lines that differ in one such field share a template. Templates are hashes, so that counting them takes
 grouped sums only.
 
-A template recurs if it stands in enough documents that are otherwise unlike. Copies of one document
-agree in their smallest shingle, which tells them from unlike documents with a line in common: what is
-merely copied as a whole stays, for the near-duplicate stage to settle.
+A template recurs if it stands in enough documents that are otherwise unlike. Each line carries minwise
+values of the rest of its text, without the line itself. Of the texts with a template, one stands for all
+that resemble it, until enough unlike ones are found. So a group of copies counts once, however large it is:
+what is merely copied as a whole stays, for the near-duplicate stage to settle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.words import _BASE, _powers, map_texts, mix, run_hashes, text_bytes, whole_runs, word_hashes, word_spans
+from lendscope.llm.words import _BASE, _powers, beside_texts, map_texts, mix, run_hashes, text_bytes, word_hashes, word_spans
 
-#: Unlike documents that make a template recurring, and their least share among its distinct texts.
-LEAST_DOCUMENTS, LEAST_SHARE = 10, 0.5
+#: Unlike documents that make a template recurring.
+LEAST_DOCUMENTS = 10
+#: Minwise values of a text, and how many of them two copies have in common at least.
+VALUES, ALIKE = 32, 8
+#: Words of the runs that texts are compared by; a shorter line is one run.
+RUN_WORDS = 5
 #: Words of the shortest line that is considered, and of the shortest with an open quarter.
 LEAST_WORDS, LEAST_OPEN = 3, 8
 LEADING_WORDS, FIELDS = 2, 4
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
+_NONE = np.uint64(2**64 - 1)
+_TURNS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _rest_values(words: np.ndarray, low: np.ndarray, high: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """For each line (words ``low`` to ``high`` of text ``row``, none empty) minwise values of the text's other lines."""
+    if not len(low):
+        return np.zeros((0, VALUES), np.uint16)
+    runs = np.append(run_hashes(words, RUN_WORDS), np.zeros(min(len(words), RUN_WORDS - 1), np.uint64))
+    whole = np.arange(len(words)) + RUN_WORDS <= np.repeat(high, high - low)
+    for size in range(1, RUN_WORDS):
+        short = low[high - low == size]
+        runs[short], whole[short] = run_hashes(words, size)[short], True
+    of_line = np.append(0, np.cumsum(whole))[low]
+    runs = runs[whole]
+    texts = np.flatnonzero(np.diff(row, prepend=-1))
+    text = np.repeat(np.arange(len(texts)), np.diff(np.append(texts, len(row))))
+    values = np.empty((len(low), VALUES), np.uint16)
+    for k, turn in enumerate(_TURNS):
+        least = np.minimum.reduceat(runs * turn, of_line)
+        first = np.minimum.reduceat(least, texts)[text]
+        # A line that comes twice in a text is left out twice.
+        second = np.minimum.reduceat(np.where(least == first, _NONE, least), texts)[text]
+        values[:, k] = np.where(least == first, second, first) >> np.uint64(16) & np.uint64(0xFFFF)
+    return values
+
+
+def _unlike(values: np.ndarray, most: int) -> list[int]:
+    """Rows of ``values``, at most ``most``, that stand for all rows that resemble them."""
+    found, left = [], np.arange(len(values))
+    while len(left) and len(found) < most:
+        found.append(int(left[0]))
+        left = left[(values[left] == values[left[0]]).sum(axis=1) < ALIKE]
+    return found
+
+
+def _as_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, VALUES)
 
 
 def _templates(batch: pa.RecordBatch) -> dict:
@@ -45,8 +90,11 @@ def _templates(batch: pa.RecordBatch) -> dict:
     number = np.arange(len(breaks)) - np.searchsorted(breaks, offsets[row])
     low = np.searchsorted(starts, breaks)
     high = np.append(low[1:], len(starts))
+    filled = high > low
+    row, number, low, high = (x[filled] for x in (row, number, low, high))
+    rest_values = _rest_values(words, low, high, row)
     long_enough = high - low >= LEAST_WORDS
-    row, number, low, high = (x[long_enough] for x in (row, number, low, high))
+    row, number, low, high, rest_values = (x[long_enough] for x in (row, number, low, high, rest_values))
 
     total = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(fields * _powers(_BASE, len(words)), out=total[1:])
@@ -61,12 +109,29 @@ def _templates(batch: pa.RecordBatch) -> dict:
         opened = mix(whole - part(a, b) + size + np.uint64(k + 1))
         templates.append(np.where(high - low >= LEAST_OPEN, opened, templates[0]))
 
-    shingles = run_hashes(words, 5)
-    shingles[~whole_runs(first, len(words), 5)] = np.uint64(2**64 - 1)
-    smallest = np.array([shingles[a:b].min() if a < min(b, len(shingles)) else 0
-                         for a, b in zip(first[:-1], first[1:], strict=True)], dtype=np.uint64)
     return {"key": batch.column(0).take(pa.array(row)), "text_hash": batch.column(1).take(pa.array(row)), "line": number,
-            "smallest": smallest.view(np.int64)[row], "templates": list(np.stack(templates, axis=1).view(np.int64))}
+            "rest": [x.tobytes() for x in rest_values], "templates": list(np.stack(templates, axis=1).view(np.int64))}
+
+
+def _recurring(lines: DataFrame, documents: int) -> DataFrame:
+    """Every ``template`` of ``lines`` that stands in at least ``documents`` unlike texts."""
+    each = lines.select("rest", F.explode(F.array_distinct("templates")).alias("template"))
+    frequent = each.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("template").checkpoint()
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            templates, values = batch.column(0).to_numpy(), _as_values(batch.column(1))
+            order = np.argsort(templates, kind="stable")
+            bounds = np.flatnonzero(np.diff(templates[order])) + 1
+            kept = [rows[k] for rows in np.split(order, bounds) for k in _unlike(values[rows], documents)]
+            yield batch.take(pa.array(kept, pa.int64()))
+
+    def enough(table: pa.Table) -> pa.Table:
+        found = len(_unlike(_as_values(table["rest"]), documents)) >= documents
+        return table.select(["template"]).slice(0, int(found))
+
+    return (each.join(beside_texts(frequent, frequent.count()), "template", "left_semi").select("template", "rest")
+            .mapInArrow(some, "template bigint, rest binary").groupBy("template").applyInArrow(enough, "template bigint"))
 
 
 def drop_recurring_lines(df: DataFrame, text: str = "text", key: str = "doc_id", documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -78,14 +143,11 @@ def drop_recurring_lines(df: DataFrame, text: str = "text", key: str = "doc_id",
     """
     keyed = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kind = df.schema[key].dataType.simpleString()
-    lines = map_texts(keyed, "text", f"key {kind}, text_hash bigint, line int, smallest bigint, templates array<bigint>",
+    lines = map_texts(keyed, "text", f"key {kind}, text_hash bigint, line int, rest binary, templates array<bigint>",
                       _templates).checkpoint()
-    each = lines.select("key", "text_hash", "line", "smallest", F.explode(F.array_distinct("templates")).alias("template"))
-    recurring = (each.select("template", "smallest", "text_hash").distinct()
-                 .groupBy("template", "smallest").agg(F.count("*").alias("texts"))
-                 .groupBy("template").agg(F.count("*").alias("unlike"), F.sum("texts").alias("texts"))
-                 .where((F.col("unlike") >= documents) & (F.col("unlike") >= LEAST_SHARE * F.col("texts"))).select("template"))
-    dropped = each.join(recurring, "template", "left_semi").groupBy(
+    each = lines.select("key", "text_hash", "line", F.explode(F.array_distinct("templates")).alias("template"))
+    recurring = _recurring(lines, documents).checkpoint()
+    dropped = each.join(beside_texts(recurring, recurring.count()), "template", "left_semi").groupBy(
         F.col("key").alias("_line_key"), F.col("text_hash").alias("_line_text")).agg(F.collect_set("line").alias("_lines"))
     marked = df.join(dropped, F.col(key).eqNullSafe(F.col("_line_key")) & (F.xxhash64(text) == F.col("_line_text")), "left")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_lines", i)), "\n")

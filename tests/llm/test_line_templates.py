@@ -30,5 +30,24 @@ def test_recurring_lines_go_and_others_stay(spark):
     assert {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in got} == want | {200: (None, 0), 201: ("", 0), None: ("x", 1)}
 
 
+def test_long_lines_in_short_texts_and_copy_groups(spark):
+    draw = random.Random(5)
+
+    def line(words):
+        return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(words))
+    notice, shared = line(60), line(12)
+    rows = [(i, f"{line(10)}\n{notice}") for i in range(200)]
+    base = [line(12) for _ in range(20)]
+    for i in range(1000, 1400):  # edited copies of one document, which has a line in common with unlike ones
+        words = "\n".join([*base, shared]).split(" ")
+        for k in draw.sample(range(200), 6):
+            words[k] = words[k][::-1] if "\n" not in words[k] else words[k]
+        rows.append((i, " ".join(words)))
+    rows += [(i, f"{line(30)}\n{shared}\n{line(30)}") for i in range(2000, 2030)]
+    got = {r["doc_id"]: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i, text in rows:
+        assert got[i]["text"] == "\n".join(x for x in text.split("\n") if x not in (notice, shared))
+
+
 def test_no_rows(spark):
     assert drop_recurring_lines(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
