@@ -1,210 +1,188 @@
-"""Log-probabilities of texts under a backoff n-gram model held as a weighted automaton.
+"""Log-probabilities of texts under a backoff n-gram model held as a distributed weighted automaton.
 
-Word counts cover the whole training text; any word seen in it keeps its own probability. The states of
-the automaton are frequent short histories. An arc reads a word that often follows the history; a failure
-arc falls back to a shorter history at the price of the mass that the arcs left over. One pass over a text
-from left to right carries the state along and adds up the weights.
+The states are histories, the arcs the words that follow them often enough; a failure arc falls back to a
+shorter history at the price of the mass that the arcs left over. Words and n-grams are 64-bit hashes.
 
-The automaton has a fixed largest size, so that executors can hold it whatever the size of the corpus.
-Words outside its vocabulary are weighted by a join with the counts.
+A text's path through the automaton adds up to one weight for each of its n-grams: what its arc adds to
+the shorter history's, and the price of falling back from the state it leads to. So all n-grams seen
+often enough stay in one table, which grows with the training text, and texts are joined to it. Executors
+hold the weights of the most frequent ones and a bitmap of all, both of fixed size: these only save rows
+from being joined and change no score.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.words import _LOWER, map_texts, text_bytes, word_hashes, word_spans
+from lendscope.llm.words import map_texts, mix, run_hashes, whole_runs, word_hashes
 
-#: Most frequent words whose weights the automaton holds, and those of them that its histories are made of.
-WORDS, HISTORY_WORDS = 1 << 16, 1 << 13
 ORDER, LEAST_COUNT, DISCOUNT = 3, 3, 0.75
-#: Arcs of each history length at most, the most frequent first.
-ARCS = 150_000
-#: Bytes of the longest word that the automaton holds.
-WORD_BYTES = 100
+#: Weights that executors hold at most, and bits of the bitmap (a power of two, 32,768 at least).
+HELD, BITS = 1 << 20, 1 << 27
 
-_END, _START, _OTHER = HISTORY_WORDS, HISTORY_WORDS + 1, 1 << 20
-_SHIFT = 21
+_START, _END = mix(np.array([1, 2], np.uint64))
+_START_ID = int(run_hashes(np.array([_START]), 1).view(np.int64)[0])
+_PAGE = 1 << 15
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
-    """``values`` at the places of ``wanted`` in the sorted ``keys``."""
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+def _runs(texts: pa.Array, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order`` the hashes of all runs of tokens, and which of them lie in one text.
 
+    A text's tokens are a start, its words and an end.
+    """
+    hashes, first = word_hashes(texts, lower=True)
+    tokens = np.insert(hashes, first[1:], _END)
+    tokens = np.insert(tokens, (first + np.arange(len(first)))[:-1], _START)
+    first = first + 2 * np.arange(len(first))
+    return [(run_hashes(tokens, k).view(np.int64), whole_runs(first, len(tokens), k)) for k in range(1, order + 1)]
 
-@dataclass
-class Automaton:
-    """States with word arcs (weight and next state) and one failure arc each, over single-word weights.
 
-    State 0 has no history; state ``w + 1`` is the history of word number ``w`` alone. Numbers up to
-    ``_START`` can be part of histories; greater ones only have a weight of their own, and ``_OTHER`` none.
+def _bitmap(ids: DataFrame) -> np.ndarray:
+    """Bits set for every ``id``; others may share them."""
+    bit = F.col("id").bitwiseAND(F.lit(BITS - 1))
+    pages = ids.groupBy(F.shiftright(bit, 15).alias("page")).agg(
+        F.bitmap_construct_agg(bit.bitwiseAND(F.lit(_PAGE - 1))).alias("bits")).toArrow()
+    found = np.zeros((BITS // _PAGE, _PAGE // 8), np.uint8)
+    for page, bits in zip(pages["page"].to_pylist(), pages["bits"], strict=True):
+        found[page] = np.frombuffer(bits.as_py(), np.uint8)
+    return found.reshape(-1)
+
+
+def _maybe(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    bit = ids & (BITS - 1)
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _counted(texts: DataFrame, length: int, shorter: DataFrame | None) -> DataFrame:
+    """``id``, ``history``, ``lower`` (without the last and the first token) and ``n`` of runs of ``length`` tokens.
+
+    Runs whose parts are not in ``shorter`` are rarer than those and needn't be counted.
     """
+    sent = None if shorter is None else texts.sparkSession.sparkContext.broadcast(_bitmap(shorter))
 
-    hashes: np.ndarray
-    numbers: np.ndarray
-    weights: np.ndarray
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    failure: list[tuple[float, int]] = field(default_factory=lambda: [(0.0, 0)] * (_START + 2))
-    longer: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts, each text with an end, and where each text begins."""
-        hashes, first = word_hashes(texts, lower=True)
-        return np.insert(_find(self.hashes, self.numbers, hashes, _OTHER), first[1:], _END), first + np.arange(len(first))
-
-    def traverse(self, numbers: list[int]) -> float:
-        """What histories add to the summed single-word weights of a text."""
-        arcs, failure = self.arcs, self.failure
-        total, state = 0.0, _START + 1
-        for number in numbers:
-            while state:
-                arc = arcs.get(state << _SHIFT | number)
-                if arc is not None:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                cost, state = failure[state]
-                total += cost
-            else:
-                state = number + 1 if number < _END else 0
-        return total
-
-    def histories(self, numbers: np.ndarray) -> np.ndarray:
-        """The state of the longest kind of history so far that ends at each word; 0 where there is none."""
-        states = np.where((numbers <= _START) & (numbers != _END), numbers + 1, 0)
-        for keys, values in self.longer:
-            states = np.append(0, np.where(states[:-1] > 0, _find(keys, values, states[:-1] << _SHIFT | numbers[1:], 0), 0))
-        return states
-
-    def extend(self, grams: list[tuple[int, int]], seen: dict[int, int], last: bool) -> dict[int, int]:
-        """Add arcs for ``grams`` (state and word packed, count); ``seen`` has the counts of their states.
-
-        Returns the counts of the new states that the grams make, unless they are the ``last`` ones.
-        """
-        added, arcs, taken, lower = {}, {}, {}, {}
-        for key, count in grams:
-            state, word = key >> _SHIFT, key & (1 << _SHIFT) - 1
-            share = (count - DISCOUNT) / seen[state]
-            cost, shorter = self.failure[state]
-            below, back = 0.0, shorter
-            while back and (back << _SHIFT | word) not in self.arcs:
-                below += self.failure[back][0]
-                back = self.failure[back][1]
-            arc = self.arcs[back << _SHIFT | word] if back else (0.0, word + 1 if word < _END else 0)
-            below += arc[0]
-            taken[state] = taken.get(state, 0.0) + share
-            lower[state] = lower.get(state, 0.0) + 10 ** (below + self.weights[word])
-            following = arc[1]
-            if not last and word != _END:
-                self.failure.append((0.0, following))
-                following = len(self.failure) - 1
-                added[following] = count
-            arcs[key] = (math.log10(share) - float(self.weights[word]), following)
-        for state, share in taken.items():
-            left = max(1 - share, 1e-6) / max(1 - lower[state], 1e-6)
-            self.failure[state] = (math.log10(left), self.failure[state][1])
-        self.arcs |= arcs
-        keys = np.array(sorted(k for k in arcs if arcs[k][1] in added), np.int64)
-        self.longer.append((keys, np.array([arcs[k][1] for k in keys.tolist()], np.int64)))
-        return added
-
-
-def _word_counts(batch: pa.RecordBatch) -> dict:
-    data, offsets = text_bytes(batch.column(0))
-    starts, ends, _ = word_spans(data, offsets)
-    hashes, _ = word_hashes(batch.column(0), lower=True)
-    _, where, counts = np.unique(hashes, return_index=True, return_counts=True)
-    raw = _LOWER[data].tobytes()
-    words = [raw[a:b] for a, b in zip(starts[where], ends[where], strict=True)]
-    return {"word": pa.array([*words, b""], pa.binary()).cast(pa.string()), "n": np.append(counts, batch.num_rows)}
-
-
-def learn_automaton(texts: DataFrame, text: str = "text", order: int = ORDER, arcs: int = ARCS) -> tuple[Automaton, DataFrame]:
-    """The automaton, and the counts of all words (``word``, ``n``; the end of a text is the empty word)."""
-    texts = texts.select(F.col(text).alias("text"))
-    counts = map_texts(texts, "text", "word string, n bigint", _word_counts).groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where((F.octet_length("word") <= WORD_BYTES) & (F.col("word") != "")).orderBy(F.desc("n"), "word").limit(WORDS).collect()
-    ends = counts.where("word = ''").first()
-
-    numbers = np.arange(len(frequent))
-    numbers[HISTORY_WORDS:] += 2
-    seen = np.zeros(_START + 1 + len(frequent))
-    seen[numbers] = [r["n"] for r in frequent]
-    seen[[_END, _START]] = ends["n"] if ends else 0
-    hashes, _ = word_hashes(pa.array([r["word"] for r in frequent], pa.string()))
-    turn = np.argsort(hashes)
-    model = Automaton(hashes[turn], numbers[turn], np.log10((seen + 1) / (total + distinct + 1)))
-
-    of_state = {w + 1: int(n) for w, n in enumerate(seen[:_START + 1]) if n}
-    for length in range(2, order + 1):
-        sent = texts.sparkSession.sparkContext.broadcast(model)
+    def work(batch: pa.RecordBatch) -> dict:
+        runs = _runs(batch.column(0), length)
+        ids, whole = runs[-1]
+        if sent is None:
+            ids, n = np.unique(ids, return_counts=True)
+            return {"id": ids, "history": np.zeros_like(ids), "lower": np.zeros_like(ids), "n": n}
+        parts = runs[-2][0]
+        known = _maybe(sent.value, parts)
+        at = np.flatnonzero(whole & known[:len(ids)] & known[1:len(ids) + 1])
+        ids, where, n = np.unique(ids[at], return_index=True, return_counts=True)
+        return {"id": ids, "history": parts[at[where]], "lower": parts[at[where] + 1], "n": n}
 
-        def count(batch: pa.RecordBatch, sent=sent) -> dict:
-            words, first = sent.value.read(batch.column(0))
-            words = np.insert(words, first[:-1], _START)
-            before, word = sent.value.histories(words)[:-1], words[1:]
-            kept = (before > 0) & (word <= _END)
-            keys, n = np.unique(before[kept] << _SHIFT | word[kept], return_counts=True)
-            return {"key": keys, "n": n}
+    return (map_texts(texts, "text", "id bigint, history bigint, lower bigint, n bigint", work).groupBy("id")
+            .agg(F.first("history").alias("history"), F.first("lower").alias("lower"), F.sum("n").alias("n")))
 
-        # A longer history is made of frequent shorter ones, so rarer ones needn't be counted.
-        grams = (map_texts(texts, "text", "key bigint, n bigint", count).groupBy("key").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= LEAST_COUNT).orderBy(F.desc("n"), "key").limit(arcs).collect())
-        of_state = model.extend([tuple(r) for r in grams], of_state, length == order)
-    return model, counts
 
+@dataclass
+class Model:
+    """``weights`` has ``id``, ``n``, ``known`` (1 for a word), ``base`` and ``added`` of words and n-grams;
+    ``tokens`` and ``distinct`` count the training text's words and ends."""
+
+    weights: DataFrame
+    tokens: int
+    distinct: int
 
-def log_probabilities(df: DataFrame, model: Automaton, counts: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+
+def learn_model(texts: DataFrame, text: str = "text", order: int = ORDER) -> Model:
+    """The weights of all words, and of all n-grams up to ``order`` that come ``LEAST_COUNT`` times."""
+    texts = texts.select(F.col(text).alias("text"))
+    words = _counted(texts, 1, None).checkpoint()
+    is_word = F.col("id") != _START_ID
+    tokens, distinct = words.where(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    level = words.select("id", "n", ((F.col("n") + 1) / (tokens + distinct + 1)).alias("p"), is_word.cast("int").alias("known"),
+                         F.when(is_word, F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"), F.lit(0.0).alias("gain"))
+    levels = []
+    for length in range(2, order + 1):
+        frequent = level.where(F.col("n") >= LEAST_COUNT)
+        grams = _counted(texts, length, frequent.select("id")).where(F.col("n") >= LEAST_COUNT)
+        arcs = (grams.join(level.select(F.col("id").alias("history"), F.col("n").alias("seen")), "history")
+                .join(level.select(F.col("id").alias("lower"), F.col("p").alias("q")), "lower")
+                .select("id", "history", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("p"), "q").checkpoint())
+        left = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-6))
+        failure = arcs.groupBy("history").agg(F.log10(left("p") / left("q")).alias("cost")).checkpoint()
+        levels.append(level.join(failure.withColumnRenamed("history", "id"), "id", "left").select(
+            "id", "n", "known", "base", (F.col("gain") + F.coalesce("cost", F.lit(0.0))).alias("added")))
+        level = arcs.join(failure, "history").select(
+            "id", "n", "p", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.log10(F.col("p") / F.col("q")) - F.col("cost")).alias("gain"))
+    weights = level.select("id", "n", "known", "base", F.col("gain").alias("added"))
+    for other in levels:
+        weights = weights.unionByName(other)
+    return Model(weights.checkpoint(), tokens, distinct)
+
+
+def _most_frequent(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``weights`` in two parts, the first with the most frequent ones, ``HELD`` at most."""
+    size = F.floor(F.log2("n") * 8)
+    room, least = HELD, None
+    for row in sorted(weights.groupBy(size.alias("size")).agg(F.count("*").alias("rows")).collect(), reverse=True):
+        room -= row["rows"]
+        if room < 0:
+            break
+        least = row["size"]
+    held = size >= least if least is not None else F.lit(False)
+    return weights.where(held), weights.where(~held)
+
+
+def log_probabilities(df: DataFrame, model: Model, text: str = "text", key: str = "doc_id", order: int = ORDER) -> DataFrame:
     """``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
     ``base_score`` is the log10 probability by single words with one added to each count, ``score`` that by
     the automaton. The end of a text is a token, so null and empty texts have one. Rows repeat as they come.
     """
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = df.sparkSession.sparkContext.broadcast(model)
+    held, rest = _most_frequent(model.weights)
+    table = held.select("id", "known", "base", "added").toArrow()
+    turn = np.argsort(table["id"].to_numpy())
+    sent = df.sparkSession.sparkContext.broadcast(([table[c].to_numpy()[turn] for c in table.column_names], _bitmap(rest)))
     kind = df.schema[key].dataType.simpleString()
+    sums = ("known", "base", "added")
 
     def score(batch: pa.RecordBatch) -> dict:
-        data, offsets = text_bytes(batch.column(1))
-        starts, ends, words_from = word_spans(data, offsets)
-        raw = _LOWER[data].tobytes()
-        numbers, first = sent.value.read(batch.column(1))
-        own, added, others = [], [], []
-        for row, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
-            part = numbers[a:b]
-            own.append(sent.value.weights[part[part != _OTHER]].sum())
-            added.append(sent.value.traverse(part.tolist()))
-            rare = np.flatnonzero(part == _OTHER) + words_from[row]
-            others.append([raw[s:e].decode() for s, e in zip(starts[rare], ends[rare], strict=True)])
-        return {"key": batch.column(0), "n_tokens": np.diff(first), "own": own, "added": added, "others": others}
+        (ids, *values), bitmap = sent.value
+        rows = batch.num_rows
+        found, others, other_rows = np.zeros((3, rows)), [], []
+        for length, (runs, whole) in enumerate(_runs(batch.column(1), order), 1):
+            if length == 1:
+                starts = np.flatnonzero(runs == _START_ID)
+                sizes = np.diff(np.append(starts, len(runs)))
+                row_of = np.repeat(np.arange(rows), sizes)
+            runs, row = runs[whole], row_of[:len(runs)][whole]
+            at = np.minimum(np.searchsorted(ids, runs), max(0, len(ids) - 1))
+            hit = ids[at] == runs if len(ids) else np.zeros(len(runs), bool)
+            for total, value in zip(found, values, strict=True):
+                total += np.bincount(row[hit], value[at[hit]], rows)
+            more = ~hit
+            more[more] = _maybe(bitmap, runs[more])
+            others.append(runs[more])
+            other_rows.append(row[more])
+        row = np.concatenate(other_rows)
+        others = np.concatenate(others)[np.argsort(row, kind="stable")]
+        bounds = np.append(0, np.cumsum(np.bincount(row, minlength=rows)))
+        return {"key": batch.column(0), "n_tokens": sizes - 1, "known": found[0], "base": found[1], "added": found[2],
+                "others": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(others))}
 
     scored = map_texts(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "text",
-                       f"key {kind}, n_tokens bigint, own double, added double, others array<string>",
+                       f"key {kind}, n_tokens bigint, known double, base double, added double, others array<bigint>",
                        score).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = (scored.select("row", F.explode("others").alias("word")).join(counts, "word")
-            .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
-    unseen = F.size("others")
-    ended = F.lit(int(total > 0))
-    base = F.col("own") + F.coalesce("more", F.lit(0.0)) - unseen * F.lit(math.log10(total + distinct + 1))
-    return scored.join(rare, "row", "left").select(
-        F.col("key").alias(key), "n_tokens",
-        ((F.col("n_tokens") - unseen - 1 + ended) + F.coalesce("found", F.lit(0))).cast("bigint").alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), (base + F.col("added")).alias("score"))
+    joined = (scored.select("row", F.explode("others").alias("id")).join(rest, "id")
+              .groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in sums)))
+    known, base, added = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in sums)
+    base = base - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))
+    return scored.join(joined, "row", "left").select(
+        F.col("key").alias(key), "n_tokens", known.cast("bigint").alias("n_known"), F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        base.alias("base_score"), (base + added).alias("score"))
 
 
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents by a model of those that aren't held out (every seventh by the checksum of its id)."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    scores = log_probabilities(documents, *learn_automaton(documents.where(~held_out)))
+    scores = log_probabilities(documents, learn_model(documents.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
