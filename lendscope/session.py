@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -92,6 +92,16 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read again.
+
+    Cuts the lineage like a checkpoint, but keeps the rows compressed and lets later steps read single columns.
+    """
+    path = work_path(df.sparkSession, "tables", unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
