@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
-from lendscope.llm.words import map_texts, mix, run_hashes, texts_of, word_hashes
+from lendscope.llm.words import map_texts, mix, shingle_sets, texts_of
 
 SHINGLE_WORDS = 5
 #: Coordinates of a minwise vector.
@@ -41,19 +41,6 @@ _FACTORS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)
 _OFFSETS = (mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
-    """The distinct shingles of each text, sorted; shorter texts have their whole sequence as one."""
-    words, first = word_hashes(texts, lower=True)
-    shingles = run_hashes(words, length)
-    sets = []
-    for start, end in zip(first[:-1], first[1:], strict=True):
-        if end - start >= length:
-            sets.append(np.unique(shingles[start:end - length + 1]))
-        else:
-            sets.append(run_hashes(words[start:end], int(end - start)) if end > start else shingles[:0])
-    return sets
-
-
 def minwise(shingles: np.ndarray) -> np.ndarray:
     """Smallest value of the set under each coordinate's hash."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -65,7 +52,7 @@ def minwise(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batch: pa.RecordBatch) -> dict:
-    sets = shingle_sets(batch.column(1))
+    sets = shingle_sets(batch.column(1), SHINGLE_WORDS)
     return {
         "id": batch.column(0), "n": np.array([len(s) for s in sets]),
         "set_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
@@ -75,14 +62,14 @@ def _sketch(batch: pa.RecordBatch) -> dict:
 
 
 def _compare(batch: pa.RecordBatch) -> dict:
-    left, right = shingle_sets(batch.column(2)), shingle_sets(batch.column(3))
+    left, right = (shingle_sets(batch.column(k), SHINGLE_WORDS) for k in (2, 3))
     same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
     sizes = [len(x) + len(y) for x, y in zip(left, right, strict=True)]
     return {"a": batch.column(0), "b": batch.column(1), "same": np.array(same), "total": np.array(sizes) - same}
 
 
 def _shingle_rows(batch: pa.RecordBatch) -> dict:
-    sets = shingle_sets(batch.column(1))
+    sets = shingle_sets(batch.column(1), SHINGLE_WORDS)
     return {"id": np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets]),
             "shingle": np.concatenate(sets).view(np.int64)}
 

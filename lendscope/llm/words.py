@@ -57,10 +57,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and each row's first word number (one more at the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and each row's first word number (one more at the end).
+
+    ``gaps`` marks the byte values that part words.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
@@ -75,6 +78,11 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     """
     data, offsets = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets)
+    return span_hashes(data, starts, ends, lower), first
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the words that ``word_spans`` found."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
@@ -88,7 +96,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
         begin = starts[at:until] - low
         hashes[at:until] = mix((total[ends[at:until] - low] - total[begin]) * down[begin])
         at = until
-    return hashes, first
+    return hashes
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -107,6 +115,19 @@ def whole_runs(first: np.ndarray, n_words: int, length: int) -> np.ndarray:
     return np.arange(n) + length <= row_end
 
 
+def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
+    """The distinct shingles of each text, sorted; shorter texts have their whole sequence as one."""
+    words, first = word_hashes(texts, lower=True)
+    shingles = run_hashes(words, length)
+    sets = []
+    for start, end in zip(first[:-1], first[1:], strict=True):
+        if end - start >= length:
+            sets.append(np.unique(shingles[start:end - length + 1]))
+        else:
+            sets.append(run_hashes(words[start:end], int(end - start)) if end > start else shingles[:0])
+    return sets
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text at most (a longer text stands alone)."""
     for batch in batches:

@@ -2,24 +2,10 @@
 
 from __future__ import annotations
 
-import random
-
 from lendscope.llm import near_duplicates
 from lendscope.llm.components import connected_components
 from lendscope.llm.near_duplicates import near_duplicate_groups
-
-
-def roots(ids, links):
-    root = {i: i for i in ids}
-
-    def find(i):
-        while root[i] != i:
-            i = root[i]
-        return i
-    for a, b in links:
-        a, b = sorted((find(a), find(b)))
-        root[b] = a
-    return {i: find(i) for i in ids}
+from similar_texts import brute_force, made_up_documents, roots
 
 
 def test_components_of_paths_stars_and_cycles(spark):
@@ -29,35 +15,10 @@ def test_components_of_paths_stars_and_cycles(spark):
     assert got == {i: want[i] for i in got} and set(want) - set(got) <= {7}
 
 
-def shingles(text):
-    words = (text or "").encode().lower().split()
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-
-
-def made_up_documents():
-    """Invented texts: families of copies with more and fewer edits, unlike texts, odd rows."""
-    draw = random.Random(3)
-    vocabulary = [f"w{i}" for i in range(300)]
-    texts = [draw.choices(vocabulary, k=draw.randrange(5, 120)) for _ in range(60)]
-    for size, edits in ((60, 3), (20, 5), (8, 1), (30, 8)):
-        base = draw.choices(vocabulary, k=110)
-        for _ in range(size):
-            copy = list(base)
-            for _ in range(draw.randrange(edits + 1)):
-                copy[draw.randrange(len(copy))] = draw.choice(vocabulary)
-            texts.append(copy)
-    texts = [" ".join(t) for t in texts] + [None, "", " \n", "one two", "One\ttwo", "two one", "a b c d e", "A b c d  e"]
-    draw.shuffle(texts)
-    return list(enumerate(texts, start=10))
-
-
 def test_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SMALL_NODE", 6)
     documents = made_up_documents()
-    sets = {i: shingles(t) for i, t in documents}
-    links = [(i, j) for i in sets for j in sets if i < j and sets[i] and
-             100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
-    want = roots(sets, links)
+    sets, want = brute_force(documents, 5, 75)
     frame = spark.createDataFrame([(i, t, "x") for i, t in documents], "doc_id bigint, text string, node string")
     got = near_duplicate_groups(frame).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == want
