@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.llm.components import connected_components
 from lendscope.llm.words import map_texts, shingle_sets, texts_of
 from lendscope.session import stored
 
@@ -23,6 +24,44 @@ def equal_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(firsts, ["text_a", "text_b"]).select("id", "first"), texts_of(texts, firsts.select(F.col("first").alias("id")).distinct())
 
 
+def still_apart(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``rows`` (``token``, ``id``, ``n``, ``rest``) of lists whose members ``links`` don't connect all.
+
+    Adds each member's ``component``, whether it lies ``outside`` the largest connected part of its list, and
+    the sizes of that part (``largest``) and of the whole list (``total``).
+    """
+    placed = rows.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    lists = (placed.groupBy("token", "component").agg(F.count("*").alias("size")).groupBy("token")
+             .agg(F.count("*").alias("parts"), F.sum("size").alias("total"), F.max(F.struct("size", "component")).alias("most")).where("parts > 1"))
+    return stored(placed.join(lists, "token").select(
+        "token", "id", "n", "rest", "component", (F.col("component") != F.col("most.component")).alias("outside"),
+        F.col("most.size").alias("largest"), "total"))
+
+
+def meetings(apart: DataFrame, percent: int, sample: int | None = None) -> DataFrame:
+    """Pairs (``a``, ``b``) of a list that may be linked but aren't connected, as ``still_apart`` tells.
+
+    One of them always lies outside the largest part. It meets all other members, or only about ``sample``
+    members of that part; as these differ from list to list, it most likely finds a link if it has any.
+    """
+    parts = F.lit(0) if sample is None else F.pmod(F.xxhash64("token", "id"), F.ceil(F.col("largest") / sample))
+    rows = apart.withColumn("part", parts)
+    other = rows if sample is None else rows.where("not outside")
+    other = other.select("token", "part", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "rest", "component")))
+    return (rows.where("outside").join(other, ["token", "part"]).where("component <> component_b")
+            .where(can_link(F.least("rest", "rest_b"), F.col("n"), F.col("n_b"), percent))
+            .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct())
+
+
+def typical_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each member of a list with the one that has the least share of its own, if they may be linked."""
+    typical = rows.groupBy("token").agg(
+        F.count("*").alias("size"), F.min(F.struct((-F.col("rest") / F.col("n")).alias("order"), "id", "n", "rest")).alias("pivot"))
+    return (rows.join(typical.where("size > 1"), "token").where(F.col("id") != F.col("pivot.id"))
+            .where(can_link(F.least("rest", "pivot.rest"), F.col("n"), F.col("pivot.n"), percent))
+            .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct())
+
+
 def can_link(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     """Whether sets of these sizes with at most ``common`` members in common can reach ``percent`` similarity."""
     return common * (100 + percent) >= (n_a + n_b) * percent

@@ -8,22 +8,25 @@ pairs: every link is confirmed on the full shingle sets.
 
 Two bounds keep large groups cheap without losing a link. Linked sets have most of their shingles in
 common, so a document whose shingles mostly occur nowhere else has no partner, and a pair is only formed
-if the shared shingles of both could suffice. Documents already known to be connected are never compared
-again; the first comparison of a node is with its most typical member, which links most of a group at once.
+if the shared shingles of both could suffice. Only connections are wanted: the first comparison of a node is
+with its most typical member, the next with a few of the part that this connects. What is still apart then
+meets all other members of small nodes and of those with few such documents; only the rest branch on.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
-from lendscope.llm.words import map_texts, mix, shingle_sets, texts_of
+from lendscope.llm.linking import confirmed, equal_texts, meetings, still_apart, typical_pairs
+from lendscope.llm.recurring import marked, recurring
+from lendscope.llm.words import map_texts, mix, shingle_sets
+from lendscope.session import stored
 
 SHINGLE_WORDS = 5
 #: Coordinates of a minwise vector.
@@ -32,10 +35,12 @@ COORDINATES = 64
 TREES = 24
 #: Greatest chance to miss a pair right at the threshold because too few of its coordinates are equal.
 LOSS = 5e-5
-#: Members of a node that is compared exhaustively.
-SMALL_NODE = 24
-#: Levels after which what is left of large nodes is compared exhaustively too.
-LEVELS = 4
+#: Members of the connected part of a node that a document outside it meets first.
+SAMPLE = 16
+#: Pairs up to which a node is compared exhaustively instead of branching.
+NODE_PAIRS = 2_000
+#: Levels after which what is left of larger nodes is compared exhaustively too.
+LEVELS = 3
 
 _FACTORS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -51,29 +56,21 @@ def minwise(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketch(batch: pa.RecordBatch) -> dict:
+def _sketch(batch: pa.RecordBatch, bitmap: np.ndarray, percent: int) -> dict:
+    """Size and checksums of each set, how many shingles other texts share, and minwise values if it can be linked."""
     sets = shingle_sets(batch.column(1), SHINGLE_WORDS)
+    n = np.array([len(s) for s in sets])
+    total = np.append(0, np.cumsum(marked(bitmap, np.concatenate(sets))))
+    ends = np.cumsum(n)
+    shared = total[ends] - total[ends - n]
     return {
-        "id": batch.column(0), "n": np.array([len(s) for s in sets]),
+        "id": batch.column(0), "n": n, "shared": shared,
         "set_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
         "set_b": np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-        "least": [minwise(s).view(np.int32) if len(s) else None for s in sets],
+        "least": [minwise(s).view(np.int32) if k and m * 100 >= k * percent else None for s, k, m in zip(sets, n, shared, strict=True)],
     }
 
 
-def _compare(batch: pa.RecordBatch) -> dict:
-    left, right = (shingle_sets(batch.column(k), SHINGLE_WORDS) for k in (2, 3))
-    same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
-    sizes = [len(x) + len(y) for x, y in zip(left, right, strict=True)]
-    return {"a": batch.column(0), "b": batch.column(1), "same": np.array(same), "total": np.array(sizes) - same}
-
-
-def _shingle_rows(batch: pa.RecordBatch) -> dict:
-    sets = shingle_sets(batch.column(1), SHINGLE_WORDS)
-    return {"id": np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets]),
-            "shingle": np.concatenate(sets).view(np.int64)}
-
-
 def least_equal(draws: int, percent: int) -> int:
     """Equal coordinates, of ``draws``, that all but ``LOSS`` of the pairs at ``percent`` similarity reach."""
     share, missed = percent / 100, 0.0
@@ -84,50 +81,17 @@ def least_equal(draws: int, percent: int) -> int:
     return draws
 
 
-def _can_link(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    """Whether sets of these sizes with at most ``common`` shingles in common can reach ``percent``."""
-    return common * (100 + percent) >= (n_a + n_b) * percent
-
-
-def _with_partners(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The documents that can be linked with any other, and how many of their shingles are ``shared``.
-
-    First by minwise values, then by all shingles of what is left: a partner is left as well.
-    """
-    roots = _roots(distinct)
-    met = roots.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("node")
-    ids = (roots.join(met, "node").groupBy("id").count()
-           .where(F.col("count") >= least_equal(TREES, percent)).select("id").checkpoint())
-    alone = (map_texts(texts_of(texts, ids), "text", "id bigint, shingle bigint", _shingle_rows)
-             .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("high")).where("id = high")
-             .groupBy("id").agg(F.count("*").alias("alone")))
-    # Different texts under one id are counted together, which can only raise the bound.
-    total = F.sum("n").over(Window.partitionBy("id"))
-    return (distinct.join(ids, "id").join(alone, "id", "left")
-            .withColumn("shared", F.least("n", total - F.coalesce("alone", F.lit(0))))
-            .where(F.col("shared") * 100 >= F.col("n") * percent)
-            .select("id", "n", "shared", "least").checkpoint())
-
-
-def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets reach ``percent`` similarity."""
-    left, right = (sketches.select(F.col("id").alias(k), F.col("least").alias(f"least_{k}")) for k in "ab")
+def _likely(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` with enough equal coordinates to reach ``percent`` similarity."""
+    left, right = (documents.select(F.col("id").alias(k), F.col("least").alias(f"least_{k}")) for k in "ab")
     equal = F.aggregate(F.zip_with("least_a", "least_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    likely = (pairs.join(left, "a").join(right, "b")
-              .where(equal >= least_equal(COORDINATES, percent)).select("a", "b").distinct().checkpoint())
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = texts_of(texts, ids)
-    compared = (likely.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-                .select("a", "b", "text_a", "text_b"))
-    checked = map_texts(compared, "text_a", "a bigint, b bigint, same bigint, total bigint", _compare)
-    return checked.where(F.col("same") * 100 >= F.col("total") * percent).select("a", "b").checkpoint()
+    return stored(pairs.join(left, "a").join(right, "b").where(equal >= least_equal(COORDINATES, percent)).select("a", "b").distinct())
 
 
 def _roots(documents: DataFrame) -> DataFrame:
     """One row for each document and tree: documents with an equal value at the tree's coordinate meet."""
     nodes = [F.xxhash64(F.lit(tree), F.get("least", F.lit(tree))) for tree in range(TREES)]
-    return documents.select("id", F.explode(F.array(*nodes)).alias("node"))
+    return documents.select(F.explode(F.array(*nodes)).alias("token"), "id", "n", F.col("shared").alias("rest"))
 
 
 def _branched(members: DataFrame, documents: DataFrame) -> DataFrame:
@@ -138,11 +102,11 @@ def _branched(members: DataFrame, documents: DataFrame) -> DataFrame:
     """
     children = []
     for salt in range(2):
-        coordinate = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(COORDINATES)).cast("int")
-        children.append(F.xxhash64("node", F.lit(salt), F.get("least", coordinate)))
-    children[1] = F.when(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(3)) == 0, children[1])
+        coordinate = F.pmod(F.xxhash64("token", F.lit(salt)), F.lit(COORDINATES)).cast("int")
+        children.append(F.xxhash64("token", F.lit(salt), F.get("least", coordinate)))
+    children[1] = F.when(F.pmod(F.xxhash64("token", F.lit(2)), F.lit(3)) == 0, children[1])
     return (members.join(documents.select("id", "least"), "id")
-            .select("id", F.explode(F.array(*children)).alias("node")).where("node is not null"))
+            .select(F.explode(F.array(*children)).alias("token"), "id", "n", "rest").where("token is not null"))
 
 
 def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75) -> DataFrame:
@@ -151,67 +115,48 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
     Returns one row per input row: ``key``, ``n_shingles``, ``component_id`` (the smallest key in the
     group) and ``kept`` (the row is its group's representative). Texts without words are linked with
     nothing. Rows with a null key form no groups: their ``component_id`` is null and they are kept.
-    Repeated rows come out as often as they went in; different texts under one key count as one
-    document wherever it is compared.
+    Repeated rows come out as often as they went in; different texts whose smallest key is the same are linked.
     """
-    texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    sketches = map_texts(texts, "text", "id bigint, n bigint, set_a bigint, set_b bigint, least array<int>",
-                         _sketch).checkpoint()
-    usable = sketches.where("n > 0 and id is not null")
+    every = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
+    rows, texts = equal_texts(every)
+    bitmap, = recurring(texts, lambda batch: np.concatenate(shingle_sets(batch.column(1), SHINGLE_WORDS)), 2)
+    sent = df.sparkSession.sparkContext.broadcast(bitmap)
+    sketches = stored(map_texts(texts, "text", "id bigint, n bigint, shared bigint, set_a bigint, set_b bigint, least array<int>",
+                                lambda batch: _sketch(batch, sent.value, percent)))
+    sent.unpersist()
     # Equal sets are one document from here on, under their smallest id.
-    distinct = usable.groupBy("n", "set_a", "set_b").agg(
-        F.min("id").alias("id"), F.first("least").alias("least")).checkpoint()
+    documents = stored(sketches.where("least is not null").groupBy("n", "set_a", "set_b").agg(
+        F.min("id").alias("id"), F.max("shared").alias("shared"), F.first("least").alias("least")))
 
-    documents = _with_partners(distinct, texts, percent)
-    facts = documents.groupBy("id").agg(F.min("n").alias("n"), F.max("shared").alias("shared"))
-    links, tested, groups = [], None, None
-    nodes = _roots(documents)
+    nodes = stored(_roots(documents))
+    tested = _likely(typical_pairs(nodes, percent), documents, percent)
+    links = confirmed(tested, texts, SHINGLE_WORDS, percent)
     for level in range(LEVELS + 1):
-        nodes = nodes.join(facts, "id")
-        if groups is not None:
-            nodes = nodes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-        else:
-            nodes = nodes.withColumn("group", F.col("id"))
-        # The most typical member first, others at random later.
-        order = F.xxhash64("id", F.lit(level)) if level else F.struct(-F.col("shared") / F.col("n"), "id")
-        about = nodes.groupBy("node").agg(
-            F.count("*").alias("size"), F.min_by(F.struct("id", "n", "shared", "group"), order).alias("pivot"),
-            F.min("n").alias("least_n"), F.min("group").alias("low"), F.max("group").alias("high"))
-        # A node whose members are all connected already has nothing more to tell.
-        mixed = (nodes.join(about.where("low < high").drop("low", "high"), "node")
-                 .where(_can_link(F.col("shared"), F.col("n"), F.col("least_n"), percent)).drop("least_n").checkpoint())
-        if mixed.isEmpty():
+        apart = still_apart(nodes, links)
+        if apart.isEmpty():
             break
-        pairs = mixed.where(F.col("group") != F.col("pivot.group")).where(
-            _can_link(F.least("shared", "pivot.shared"), F.col("n"), F.col("pivot.n"), percent)).select(
-            F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
-        if level:
-            small = (mixed.where(F.col("size") <= SMALL_NODE) if level < LEVELS else mixed).drop("size", "pivot")
-            other = small.select("node", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "shared", "group")))
-            pairs = pairs.unionByName(small.join(other, "node").where("id < id_b and group <> group_b").where(
-                _can_link(F.least("shared", "shared_b"), F.col("n"), F.col("n_b"), percent)).select(
-                F.col("id").alias("a"), F.col("id_b").alias("b")))
-        pairs = pairs.distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links.append(_confirmed(pairs, documents, texts, percent))
-        groups = connected_components(reduce(DataFrame.unionByName, links)).checkpoint()
-        if level:
-            nodes = _branched(mixed.where(F.col("size") > SMALL_NODE).select("id", "node"), documents)
+        pairs = (F.col("total") - F.col("largest")) * F.col("total")
+        if not level:
+            met = meetings(apart, percent, SAMPLE)
+        elif level < LEVELS:
+            met = meetings(apart.where(pairs <= NODE_PAIRS), percent)
+            nodes = stored(_branched(apart.where(pairs > NODE_PAIRS), documents))
         else:
-            nodes = mixed.select("id", "node")
-
-    known = distinct.select("n", "set_a", "set_b", F.col("id").alias("first"))
-    if groups is not None:
-        known = known.join(groups.withColumnRenamed("id", "first"), "first", "left")
-    else:
-        known = known.withColumn("component", F.lit(None).cast("bigint"))
-    found = sketches.join(known, ["n", "set_a", "set_b"], "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
-    return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
-                        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+            met = meetings(apart, percent)
+        more = _likely(met.join(tested, ["a", "b"], "left_anti"), documents, percent)
+        tested, links = tested.unionByName(more), links.unionByName(confirmed(more, texts, SHINGLE_WORDS, percent))
+
+    known = documents.select("n", "set_a", "set_b", F.col("id").alias("one")).join(
+        connected_components(links).withColumnRenamed("id", "one"), "one", "left")
+    groups = sketches.join(known, ["n", "set_a", "set_b"], "left").groupBy(F.col("id").alias("first")).agg(
+        F.max("n").alias("n"), F.min(F.coalesce("component", "one", "id")).alias("component"))
+    component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
+    keyed = rows.where("id is not null").join(groups, "first").select(
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    unkeyed = map_texts(every.where("id is null"), "text", "id bigint, n bigint",
+                        lambda batch: {"id": batch.column(0), "n": [len(s) for s in shingle_sets(batch.column(1), SHINGLE_WORDS)]})
+    return keyed.unionByName(unkeyed.select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
+                                            F.lit(None).cast("bigint").alias("component_id"), F.lit(True).alias("kept")))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

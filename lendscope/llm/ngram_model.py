@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.llm.recurring import marked, recurring
 from lendscope.llm.words import map_texts, mix, run_hashes, whole_runs, word_hashes
+from lendscope.session import stored
 
 ORDER, LEAST_COUNT, DISCOUNT = 3, 3, 0.75
 #: Weights that executors hold at most, and bits of the bitmap (a power of two, 32,768 at least).
@@ -58,27 +60,34 @@ def _maybe(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _counted(texts: DataFrame, length: int, shorter: DataFrame | None) -> DataFrame:
-    """``id``, ``history``, ``lower`` (without the last and the first token) and ``n`` of runs of ``length`` tokens.
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``id`` and ``n`` of all words, ends and starts."""
+    def work(batch: pa.RecordBatch) -> dict:
+        ids, n = np.unique(_runs(batch.column(0), 1)[0][0], return_counts=True)
+        return {"id": ids, "n": n}
 
-    Runs whose parts are not in ``shorter`` are rarer than those and needn't be counted.
-    """
-    sent = None if shorter is None else texts.sparkSession.sparkContext.broadcast(_bitmap(shorter))
+    return map_texts(texts, "text", "id bigint, n bigint", work).groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def _gram_counts(texts: DataFrame, order: int, least: int) -> DataFrame:
+    """``id``, ``length``, ``history``, ``lower`` (without the last and the first token) and ``n`` of all runs of
+    2 to ``order`` tokens that come ``least`` times."""
+    bitmap, = recurring(texts, lambda batch: np.concatenate([ids[whole] for ids, whole in _runs(batch.column(0), order)[1:]]), least)
+    sent = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def work(batch: pa.RecordBatch) -> dict:
-        runs = _runs(batch.column(0), length)
-        ids, whole = runs[-1]
-        if sent is None:
-            ids, n = np.unique(ids, return_counts=True)
-            return {"id": ids, "history": np.zeros_like(ids), "lower": np.zeros_like(ids), "n": n}
-        parts = runs[-2][0]
-        known = _maybe(sent.value, parts)
-        at = np.flatnonzero(whole & known[:len(ids)] & known[1:len(ids) + 1])
-        ids, where, n = np.unique(ids[at], return_index=True, return_counts=True)
-        return {"id": ids, "history": parts[at[where]], "lower": parts[at[where] + 1], "n": n}
+        runs, found = _runs(batch.column(0), order), []
+        for length, (ids, whole) in enumerate(runs[1:], 2):
+            at = np.flatnonzero(whole)
+            at = at[marked(sent.value, ids[at])]
+            unique, where, n = np.unique(ids[at], return_index=True, return_counts=True)
+            parts = runs[length - 2][0]
+            found.append((unique, np.full(len(unique), length), parts[at[where]], parts[at[where] + 1], n))
+        return dict(zip(("id", "length", "history", "lower", "n"), map(np.concatenate, zip(*found, strict=True)), strict=True))
 
-    return (map_texts(texts, "text", "id bigint, history bigint, lower bigint, n bigint", work).groupBy("id")
-            .agg(F.first("history").alias("history"), F.first("lower").alias("lower"), F.sum("n").alias("n")))
+    counted = map_texts(texts, "text", "id bigint, length int, history bigint, lower bigint, n bigint", work).groupBy("id").agg(
+        *(F.first(c).alias(c) for c in ("length", "history", "lower")), F.sum("n").alias("n"))
+    return stored(counted.where(F.col("n") >= least))
 
 
 @dataclass
@@ -91,23 +100,23 @@ class Model:
     distinct: int
 
 
-def learn_model(texts: DataFrame, text: str = "text", order: int = ORDER) -> Model:
-    """The weights of all words, and of all n-grams up to ``order`` that come ``LEAST_COUNT`` times."""
+def learn_model(texts: DataFrame, text: str = "text", order: int = ORDER, least: int = LEAST_COUNT) -> Model:
+    """The weights of all words, and of all n-grams of 2 to ``order`` tokens that come ``least`` times (2 to 255)."""
     texts = texts.select(F.col(text).alias("text"))
-    words = _counted(texts, 1, None).checkpoint()
+    words = stored(_word_counts(texts))
+    counted = _gram_counts(texts, order, least)
     is_word = F.col("id") != _START_ID
     tokens, distinct = words.where(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = words.select("id", "n", ((F.col("n") + 1) / (tokens + distinct + 1)).alias("p"), is_word.cast("int").alias("known"),
                          F.when(is_word, F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"), F.lit(0.0).alias("gain"))
     levels = []
     for length in range(2, order + 1):
-        frequent = level.where(F.col("n") >= LEAST_COUNT)
-        grams = _counted(texts, length, frequent.select("id")).where(F.col("n") >= LEAST_COUNT)
-        arcs = (grams.join(level.select(F.col("id").alias("history"), F.col("n").alias("seen")), "history")
+        grams = counted.where(F.col("length") == length)
+        arcs = stored(grams.join(level.select(F.col("id").alias("history"), F.col("n").alias("seen")), "history")
                 .join(level.select(F.col("id").alias("lower"), F.col("p").alias("q")), "lower")
-                .select("id", "history", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("p"), "q").checkpoint())
+                .select("id", "history", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("p"), "q"))
         left = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-6))
-        failure = arcs.groupBy("history").agg(F.log10(left("p") / left("q")).alias("cost")).checkpoint()
+        failure = stored(arcs.groupBy("history").agg(F.log10(left("p") / left("q")).alias("cost")))
         levels.append(level.join(failure.withColumnRenamed("history", "id"), "id", "left").select(
             "id", "n", "known", "base", (F.col("gain") + F.coalesce("cost", F.lit(0.0))).alias("added")))
         level = arcs.join(failure, "history").select(
@@ -115,7 +124,7 @@ def learn_model(texts: DataFrame, text: str = "text", order: int = ORDER) -> Mod
     weights = level.select("id", "n", "known", "base", F.col("gain").alias("added"))
     for other in levels:
         weights = weights.unionByName(other)
-    return Model(weights.checkpoint(), tokens, distinct)
+    return Model(stored(weights), tokens, distinct)
 
 
 def _most_frequent(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -168,9 +177,9 @@ def log_probabilities(df: DataFrame, model: Model, text: str = "text", key: str
         return {"key": batch.column(0), "n_tokens": sizes - 1, "known": found[0], "base": found[1], "added": found[2],
                 "others": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(others))}
 
-    scored = map_texts(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "text",
+    scored = stored(map_texts(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "text",
                        f"key {kind}, n_tokens bigint, known double, base double, added double, others array<bigint>",
-                       score).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+                       score).withColumn("row", F.monotonically_increasing_id()))
     joined = (scored.select("row", F.explode("others").alias("id")).join(rest, "id")
               .groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in sums)))
     known, base, added = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in sums)

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
-from lendscope.llm.linking import can_link, confirmed, equal_texts
+from lendscope.llm.linking import confirmed, equal_texts, meetings, still_apart, typical_pairs
 from lendscope.llm.recurring import marked, recurring
 from lendscope.llm.words import map_texts, mix, shingle_sets
 from lendscope.session import stored
 
 SHINGLE_WORDS, PERCENT = 4, 85
 #: Documents that must hold a shingle for each next class of frequency; shingles are ordered by class.
-CLASSES = (2, 16, 128)
+CLASSES = (2, 64)
 #: Members of a connected part that a document outside it meets in each list, before it has to meet all.
 SAMPLE = 16
 
@@ -56,28 +56,6 @@ def _lists(groups: DataFrame, percent: int) -> DataFrame:
     return rows.select("token", "head", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("rest"))
 
 
-def _still_apart(lists: DataFrame, members: DataFrame, links: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs of documents that share a list, may be linked, and aren't connected by ``links`` yet.
-
-    One of them lies outside the largest connected part of the list. It meets ``every`` other member, or just
-    about ``SAMPLE`` members of that part: as these differ from list to list, it most likely finds a link.
-    """
-    placed = members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    ends = placed.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = (lists.join(ends, "head").groupBy("token").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-             .where("low < high").select("token"))
-    rows = lists.join(mixed, "token").join(placed.select("id", "head", "component"), "head").drop("head")
-    largest = (rows.groupBy("token", "component").agg(F.count("*").alias("size"))
-               .groupBy("token").agg(F.max(F.struct("size", "component")).alias("most")))
-    parts = F.lit(0) if every else F.pmod(F.xxhash64("token", "id"), F.ceil(F.col("most.size") / SAMPLE))
-    rows = stored(rows.join(largest, "token").select(
-        "token", parts.alias("part"), "id", "n", "rest", "component", (F.col("component") != F.col("most.component")).alias("outside")))
-    other = rows.where(F.lit(every) | ~F.col("outside")).select("token", "part", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "rest", "component")))
-    return (rows.where("outside").join(other, ["token", "part"]).where("component <> component_b")
-            .where(can_link(F.least("rest", "rest_b"), F.col("n"), F.col("n_b"), percent))
-            .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct())
-
-
 def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id", length: int = SHINGLE_WORDS,
                    percent: int = PERCENT) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links, of every row.
@@ -103,19 +81,14 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
     members = stored(distinct.join(groups, ["n", "prefix"]).select("id", "head"))
 
     lists = _lists(groups, percent)
-    typical = lists.groupBy("token").agg(
-        F.count("*").alias("size"), F.min(F.struct((-F.col("rest") / F.col("n")).alias("order"), "head", "n", "rest")).alias("pivot"))
-    lists = stored(lists.join(typical.where("size > 1").drop("size"), "token"))
-    first = lists.where(F.col("head") != F.col("pivot.head")).where(
-        can_link(F.least("rest", "pivot.rest"), F.col("n"), F.col("pivot.n"), percent)).select(
-        F.least("head", "pivot.head").alias("a"), F.greatest("head", "pivot.head").alias("b"))
+    lists = stored(lists.join(lists.groupBy("token").count().where("count > 1").select("token"), "token"))
     inside = members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    tested = stored(first.unionByName(inside).distinct())
+    tested = stored(typical_pairs(lists.withColumnRenamed("head", "id"), percent).unionByName(inside).distinct())
     links = confirmed(tested, texts, length, percent)
-    # Members that are not linked to the head of their group are told apart from it here as well.
-    lists = stored(lists.drop("pivot").unionByName(_within(members, groups)))
-    for every in (False, True):
-        more = stored(_still_apart(lists, members, links, percent, every).join(tested, ["a", "b"], "left_anti"))
+    # Members that are not linked to the head of their group meet each other in a list of their own.
+    expanded = stored(lists.unionByName(_within(members, groups)).join(members, "head").drop("head"))
+    for sample in (SAMPLE, None):
+        more = stored(meetings(still_apart(expanded, links), percent, sample).join(tested, ["a", "b"], "left_anti"))
         tested, links = tested.unionByName(more), links.unionByName(confirmed(more, texts, length, percent))
     found = connected_components(links)
 

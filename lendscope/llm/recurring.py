@@ -44,13 +44,13 @@ def _counted(batches: Iterator[pa.RecordBatch], least: tuple[int, ...]) -> Itera
         return places
 
     def row() -> pa.RecordBatch:
-        marks = []
+        marks = b""
         for k in least:
             bits = np.zeros(1 << BIT_BITS, bool)
             bits[seen[counts[seen] >= k] & ((1 << BIT_BITS) - 1)] = True
-            marks.append(np.packbits(bits, bitorder="little").tobytes())
+            marks += np.packbits(bits, bitorder="little").tobytes()
         counts[seen] = 0
-        return pa.RecordBatch.from_pydict({"region": pa.array([region], pa.int32()), "marks": pa.array([marks], pa.list_(pa.binary()))})
+        return pa.RecordBatch.from_pydict({"region": pa.array([region], pa.int32()), "marks": pa.array([marks], pa.binary())})
 
     for batch in batches:
         for number, places in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -67,19 +67,18 @@ def _counted(batches: Iterator[pa.RecordBatch], least: tuple[int, ...]) -> Itera
         yield row()
 
 
-def recurring(texts: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], *least: int, text: str = "text") -> list[np.ndarray]:
+def recurring(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], *least: int, text: str = "text") -> list[np.ndarray]:
     """For each number in ``least`` (2 to 255) a bitmap that marks all hashes that come so often.
 
-    ``hashes`` gives those of a batch of ``texts``, repeats included.
+    ``hashes`` gives those of a batch of ``rows``, repeats included.
     """
-    packed = map_texts(texts, text, "region int, places binary", lambda batch: _packed(hashes(batch)))
+    packed = map_texts(rows, text, "region int, places binary", lambda batch: _packed(hashes(batch)))
     found = (packed.repartition("region").sortWithinPartitions("region")
-             .mapInArrow(lambda batches: _counted(batches, least), "region int, marks array<binary>").toArrow())
-    bitmaps = [np.zeros((1 << REGION_BITS, (1 << BIT_BITS) // 8), np.uint8) for _ in least]
-    for region, marks in zip(found["region"].to_pylist(), found["marks"].to_pylist(), strict=True):
-        for bitmap, bits in zip(bitmaps, marks, strict=True):
-            bitmap[region] = np.frombuffer(bits, np.uint8)
-    return [bitmap.reshape(-1) for bitmap in bitmaps]
+             .mapInArrow(lambda batches: _counted(batches, least), "region int, marks binary").toArrow())
+    bitmaps = np.zeros((len(least), 1 << REGION_BITS, (1 << BIT_BITS) // 8), np.uint8)
+    for region, marks in zip(found["region"].to_pylist(), found["marks"], strict=True):
+        bitmaps[:, region] = np.frombuffer(marks.as_buffer(), np.uint8).reshape(len(least), -1)
+    return list(bitmaps.reshape(len(least), -1))
 
 
 def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:

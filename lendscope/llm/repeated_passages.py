@@ -13,9 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.llm.linking import equal_texts
+from lendscope.llm.recurring import marked, recurring
 from lendscope.llm.words import beside_texts, map_texts, mix, run_hashes, text_bytes, texts_of, whole_runs, word_hashes, word_spans
+from lendscope.session import stored
 
 LENGTH, ANCHOR_WORDS = 20, 6
+#: A text goes by its key and its checksum, so that texts under one key are told apart.
+ID = "struct<key:bigint,check:bigint>"
 #: Words of a text that are sent together to be laid beside a seed.
 BLOCK_WORDS = 64
 
@@ -36,8 +41,23 @@ def _anchors(batch: pa.RecordBatch, length: int) -> dict:
     words, first = word_hashes(batch.column(1))
     places, short = _anchor_of(words, length)
     places = np.unique(places[whole_runs(first, len(words), length)[:len(places)]])
-    row = np.searchsorted(first, places, side="right") - 1
-    return {"anchor": short[places].view(np.int64), "id": batch.column(0).take(pa.array(row)), "at": places - first[row]}
+    bounds = np.searchsorted(places, first)
+    return {"id": batch.column(0), "anchors": _lists(short[places].view(np.int64), bounds),
+            "places": _lists(places - np.repeat(first[:-1], np.diff(bounds)), bounds)}
+
+
+def _repeated_anchors(found: DataFrame) -> DataFrame:
+    """``anchor``, ``id`` and place (``at``) of the anchors that occur several times, and perhaps of a few others."""
+    bitmap, = recurring(found.select("anchors"), lambda batch: batch.column(0).flatten().to_numpy(), 2, text=None)
+    sent = found.sparkSession.sparkContext.broadcast(bitmap)
+
+    def chosen(batch: pa.RecordBatch) -> dict:
+        anchors = batch.column(1).flatten().to_numpy()
+        stay = np.flatnonzero(marked(sent.value, anchors))
+        row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(1).offsets.to_numpy()))
+        return {"anchor": anchors[stay], "id": batch.column(0).take(pa.array(row[stay])), "at": batch.column(2).flatten().to_numpy()[stay]}
+
+    return map_texts(found, None, f"anchor bigint, id {ID}, at int", chosen)
 
 
 def _blocks(batch: pa.RecordBatch) -> dict:
@@ -122,10 +142,15 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id
 
     A word goes if it lies in a run of ``length`` words that also starts earlier: under a smaller key, or
     before it in the same text. What is left is joined by single spaces. Null texts have no words. Rows
-    without a key stay whole and take no part; rows that share a key are taken for copies and treated alike.
+    without a key stay whole and take no part. Repeated rows are one text and treated alike; different texts
+    under one key are each compared with the other.
     """
-    texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    anchors = map_texts(texts, "text", "anchor bigint, id bigint, at int", lambda b: _anchors(b, length))
+    name = F.struct(F.col(key).cast("bigint").alias("key"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("check"))
+    rows, texts = equal_texts(df.where(F.col(key).isNotNull()).select(name.alias("id"), F.col(text).alias("text")))
+    # A copy of a whole text repeats all of its runs; only the first one needs a closer look.
+    copies = rows.where("id <> first").select("id").distinct()
+    anchors = stored(_repeated_anchors(stored(map_texts(
+        texts, "text", f"id {ID}, anchors array<bigint>, places array<int>", lambda b: _anchors(b, length)))))
     here = F.struct("id", "at")
     repeated = anchors.groupBy("anchor").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first < last")
     seeds = anchors.join(repeated.select("anchor", "first"), "anchor").where(here != F.col("first"))
@@ -133,27 +158,28 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id
     wanted = (seeds.select("id", "at", F.col("first.id").alias("other"), (F.col("at") - start).alias("shift"), F.explode(F.sequence(
         F.floor(F.greatest(start - length, F.lit(0)) / BLOCK_WORDS).cast("int"),
         F.floor((start + length) / BLOCK_WORDS).cast("int"))).alias("block"))
-        .groupBy("id", "other", "shift", "block").agg(F.collect_set("at").alias("seeds")).checkpoint())
+        .groupBy("id", "other", "shift", "block").agg(F.collect_set("at").alias("seeds")))
+    wanted = stored(wanted)
 
     blocks = map_texts(texts_of(texts, wanted.select(F.col("other").alias("id")).distinct()), "text",
-                       "other bigint, block int, words string", _blocks)
+                       f"other {ID}, block int, words string", _blocks)
     pieces = wanted.join(blocks, ["other", "block"]).groupBy("id").agg(
-        F.collect_list(F.struct("other", "shift", "block", "seeds", "words")).alias("pieces"))
+        F.collect_list(F.struct(F.xxhash64("other").alias("other"), "shift", "block", "seeds", "words")).alias("pieces"))
     seeded = texts_of(texts, wanted.select("id").distinct()).dropDuplicates(["id"]).join(pieces, "id").select("id", "text", "pieces")
-    matched = map_texts(seeded, "text", "id bigint, starts array<int>, ends array<int>, open_at array<int>, "
-                        "open_a array<bigint>, open_b array<bigint>", lambda b: _match(b, length)).checkpoint()
+    matched = stored(map_texts(seeded, "text", f"id {ID}, starts array<int>, ends array<int>, open_at array<int>, "
+                               "open_a array<bigint>, open_b array<bigint>", lambda b: _match(b, length)))
 
     unsettled = matched.select("id", F.explode(F.arrays_zip("open_at", "open_a", "open_b")).alias("run")).select(
         "id", F.col("run.open_at").alias("at"), F.col("run.open_a").alias("a"), F.col("run.open_b").alias("b"))
     again = unsettled.groupBy("a", "b").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first < last").drop("last")
     later = unsettled.join(again, ["a", "b"]).where(here != F.col("first")).groupBy("id").agg(F.collect_set("at").alias("later"))
-    removed = matched.select("id", "starts", "ends").join(later, "id", "left").where(
-        "size(starts) > 0 or later is not null").checkpoint()
-    numbers = removed.agg(F.sum(1 + 2 * F.size("starts") + F.coalesce(F.size("later"), F.lit(0)))).first()[0] or 0
+    removed = matched.select("id", "starts", "ends").join(later, "id", "left").where("size(starts) > 0 or later is not null")
+    removed = stored(removed.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True))
+    numbers = removed.agg(F.sum(2 + 2 * F.coalesce(F.size("starts"), F.lit(0)) + F.coalesce(F.size("later"), F.lit(0)))).first()[0] or 0
 
     kind = df.schema[key].dataType.simpleString()
-    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
-        beside_texts(removed, numbers), F.col("key") == F.col("id"), "left").select("key", "text", "starts", "ends", "later")
+    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"), name.alias("name")).join(
+        beside_texts(removed, numbers), F.col("name") == F.col("id"), "left").select("key", "text", "starts", "ends", "later", "copy")
 
     def cut(batch: pa.RecordBatch) -> dict:
         data, offsets = text_bytes(batch.column(1))
@@ -166,6 +192,8 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id
             for places, change in ((starts, 1), (later, 1), (ends, -1), (later + length, -1)):
                 np.add.at(gone, np.minimum(places, b - a), change)
             stay = np.cumsum(gone)[:-1] == 0
+            if batch.column(5)[row].as_py() and b - a >= length:
+                stay[:] = False
             counts[row] = b - a - stay.sum()
             left.append(b" ".join([raw[s:e] for s, e in zip(word_starts[a:b][stay], word_ends[a:b][stay], strict=True)]))
         return {"key": batch.column(0), "n_words": np.diff(first), "n_removed": counts, "text": pa.array(left, pa.binary()).cast(pa.string())}

@@ -141,16 +141,19 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 8
             at = until
 
 
-def map_texts(df: DataFrame, text: str, schema: str,
+def map_texts(df: DataFrame, text: str | None, schema: str,
               work: Callable[[pa.RecordBatch], dict[str, object] | None]) -> DataFrame:
-    """Apply ``work`` to batches of bounded text size; it returns the columns of ``schema``."""
+    """Apply ``work`` to batches of bounded text size; it returns the columns of ``schema``.
+
+    Rows without a ``text`` column come in batches as they are.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     target = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text):
+        for batch in small_batches(batches, text) if text else (b for b in batches if b.num_rows):
             columns = work(batch)
             if columns is not None:
                 yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,7 @@ def test_components_of_paths_stars_and_cycles(spark):
 
 
 def test_groups_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 6)
+    monkeypatch.setattr(near_duplicates, "NODE_PAIRS", 20)
     documents = made_up_documents()
     sets, want = brute_force(documents, 5, 75)
     frame = spark.createDataFrame([(i, t, "x") for i, t in documents], "doc_id bigint, text string, node string")

@@ -9,7 +9,7 @@ from lendscope.llm.prefix_groups import similar_groups
 from similar_texts import brute_force, made_up_documents
 
 
-@pytest.mark.parametrize(("length", "percent", "classes"), [(4, 85, (2, 16, 128)), (2, 50, (2, 4, 8))])
+@pytest.mark.parametrize(("length", "percent", "classes"), [(4, 85, (2, 64)), (2, 50, (2, 4, 8))])
 def test_groups_equal_brute_force(spark, monkeypatch, length, percent, classes):
     monkeypatch.setattr(prefix_groups, "CLASSES", classes)
     documents = made_up_documents()
