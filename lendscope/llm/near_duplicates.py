@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
-from lendscope.llm.linking import confirmed, equal_texts, meetings, still_apart, typical_pairs
+from lendscope.llm.linking import compared, equal_texts, linked, meetings, ordered_pairs, still_apart, with_typical
 from lendscope.llm.recurring import marked, recurring
 from lendscope.llm.words import map_texts, mix, shingle_sets
 from lendscope.session import stored
@@ -40,7 +40,7 @@ SAMPLE = 16
 #: Pairs up to which a node is compared exhaustively instead of branching.
 NODE_PAIRS = 2_000
 #: Levels after which what is left of larger nodes is compared exhaustively too.
-LEVELS = 3
+LEVELS = 2
 
 _FACTORS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -106,7 +106,7 @@ def _branched(members: DataFrame, documents: DataFrame) -> DataFrame:
         children.append(F.xxhash64("token", F.lit(salt), F.get("least", coordinate)))
     children[1] = F.when(F.pmod(F.xxhash64("token", F.lit(2)), F.lit(3)) == 0, children[1])
     return (members.join(documents.select("id", "least"), "id")
-            .select(F.explode(F.array(*children)).alias("token"), "id", "n", "rest").where("token is not null"))
+            .select(F.explode(F.array(*children)).alias("token"), "id", "n", "rest", "near", "extra").where("token is not null"))
 
 
 def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75) -> DataFrame:
@@ -128,9 +128,16 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
     documents = stored(sketches.where("least is not null").groupBy("n", "set_a", "set_b").agg(
         F.min("id").alias("id"), F.max("shared").alias("shared"), F.first("least").alias("least")))
 
-    nodes = stored(_roots(documents))
-    tested = _likely(typical_pairs(nodes, percent), documents, percent)
-    links = confirmed(tested, texts, SHINGLE_WORDS, percent)
+    nodes = stored(with_typical(_roots(documents), percent))
+    tested = _likely(ordered_pairs(nodes, "id", "pivot"), documents, percent)
+    counts = compared(tested, texts, SHINGLE_WORDS)
+    links = linked(counts, percent)
+    # What two members of a node share lies in its most typical one, or else both have it beyond that.
+    counts = counts.groupBy("a", "b").agg(F.max("same").alias("near"))
+    nodes = stored(nodes.withColumn("a", F.least("id", "pivot")).withColumn("b", F.greatest("id", "pivot"))
+                   .join(counts, ["a", "b"], "left").select(
+                       "token", "id", "n", "rest", F.coalesce("near", "rest").alias("near"),
+                       F.coalesce(F.greatest(F.col("rest") - F.col("near"), F.lit(0)), "rest").alias("extra")))
     for level in range(LEVELS + 1):
         apart = still_apart(nodes, links)
         if apart.isEmpty():
@@ -144,7 +151,7 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
         else:
             met = meetings(apart, percent)
         more = _likely(met.join(tested, ["a", "b"], "left_anti"), documents, percent)
-        tested, links = tested.unionByName(more), links.unionByName(confirmed(more, texts, SHINGLE_WORDS, percent))
+        tested, links = tested.unionByName(more), links.unionByName(linked(compared(more, texts, SHINGLE_WORDS), percent))
 
     known = documents.select("n", "set_a", "set_b", F.col("id").alias("one")).join(
         connected_components(links).withColumnRenamed("id", "one"), "one", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import connected_components
-from lendscope.llm.linking import confirmed, equal_texts, meetings, still_apart, typical_pairs
+from lendscope.llm.linking import compared, equal_texts, linked, meetings, ordered_pairs, still_apart, with_typical
 from lendscope.llm.recurring import marked, recurring
 from lendscope.llm.words import map_texts, mix, shingle_sets
 from lendscope.session import stored
@@ -81,15 +81,16 @@ def similar_groups(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
     members = stored(distinct.join(groups, ["n", "prefix"]).select("id", "head"))
 
     lists = _lists(groups, percent)
-    lists = stored(lists.join(lists.groupBy("token").count().where("count > 1").select("token"), "token"))
+    lists = stored(with_typical(lists.withColumnRenamed("head", "id"), percent))
     inside = members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    tested = stored(typical_pairs(lists.withColumnRenamed("head", "id"), percent).unionByName(inside).distinct())
-    links = confirmed(tested, texts, length, percent)
+    tested = stored(ordered_pairs(lists, "id", "pivot").unionByName(inside).distinct())
+    links = linked(compared(tested, texts, length), percent)
     # Members that are not linked to the head of their group meet each other in a list of their own.
-    expanded = stored(lists.unionByName(_within(members, groups)).join(members, "head").drop("head"))
+    expanded = lists.drop("pivot").withColumnRenamed("id", "head").unionByName(_within(members, groups)).join(members, "head")
+    expanded = stored(expanded.select("token", "id", "n", "rest", F.col("rest").alias("near"), F.lit(0).alias("extra")))
     for sample in (SAMPLE, None):
         more = stored(meetings(still_apart(expanded, links), percent, sample).join(tested, ["a", "b"], "left_anti"))
-        tested, links = tested.unionByName(more), links.unionByName(confirmed(more, texts, length, percent))
+        tested, links = tested.unionByName(more), links.unionByName(linked(compared(more, texts, length), percent))
     found = connected_components(links)
 
     known = distinct.select("n", "set_a", "set_b", F.col("id").alias("one")).join(
