@@ -287,6 +287,32 @@ def applicant_feature_table(user_info: DataFrame, loan_time: DataFrame, bank: Da
     return out.select("uid", *feature_cols, *[f"r_{c}" for c in RANKED_COLUMNS], "label")
 
 
+def events_before_loan(events: DataFrame, time: str, loans: DataFrame, parts: int = 16) -> DataFrame:
+    """The ``events`` whose known ``time`` isn't later than their user's ``loan_time``; 0 is unknown.
+
+    Each loan time meets its user's events in ``parts`` places, so that an account with very many events
+    doesn't end up in one task.
+    """
+    spread = loans.select("uid", "loan_time", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    dealt = events.where(F.col(time) != 0).withColumn("part", F.pmod(F.xxhash64(*events.columns), F.lit(parts)).cast("int"))
+    return dealt.join(spread, ["uid", "part"]).where(F.col(time) <= F.col("loan_time")).select(events.columns)
+
+
+def pre_loan_feature_table(loan_time: DataFrame, bank: DataFrame, browse: DataFrame, bills: DataFrame,
+                           overdue: DataFrame, sentinel: int = 2) -> DataFrame:
+    """One row per user with a loan time, from what was known at that time only.
+
+    Trades, browsing and bills after the loan, or at an unknown time, take no part, so a model can't learn
+    from what happened afterwards. Values are null without any event that counts.
+    """
+    loans = loan_times(loan_time)
+    out = (loans.join(bank_trade_features(events_before_loan(bank, "tm_encode", loans)), "uid", "left")
+           .join(browse_volume(events_before_loan(browse, "tm_encode_2", loans)).drop("rows"), "uid", "left")
+           .join(bill_features(events_before_loan(bills, "time", loans)), "uid", "left")
+           .withColumn("tm", F.col("loan_time") - F.col("time")).join(user_labels(overdue), "uid", "left"))
+    return out.withColumn("label", F.coalesce("label", F.lit(sentinel)).cast("int"))
+
+
 def user_activity_profile(user_info: DataFrame, bank: DataFrame, browse: DataFrame, bills: DataFrame,
                           overdue: DataFrame, sentinel: int = 2) -> DataFrame:
     """Per user: whether a profile exists, activity counts per source and the label."""

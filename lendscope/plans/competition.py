@@ -62,6 +62,38 @@ FROM bill_detail GROUP BY uid
 """
 
 
+def pre_loan_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user with a loan time: trade, browsing and bill features from events up to that time only."""
+    names = ["loan_time", "bank_detail", "browse_history", "bill_detail", "overdue_train"]
+    return X.pre_loan_feature_table(*(_t(spark, folder, name) for name in names))
+
+
+PRE_LOAN_FEATURE_TABLE_SQL = """
+WITH l AS (SELECT uid, max(loan_time) AS loan_time FROM loan_time GROUP BY uid),
+t AS (SELECT b.uid,
+             avg(CASE WHEN trade_type = 0 THEN trade_amount END) AS income,
+             avg(CASE WHEN trade_type = 1 THEN trade_amount END) AS outcome,
+             arg_max(tm_encode, seq) FILTER (WHERE trade_type = 0) AS income_tm,
+             arg_max(tm_encode, seq) FILTER (WHERE trade_type = 1) AS outcome_tm
+      FROM bank_detail b JOIN l ON b.uid = l.uid AND tm_encode <> 0 AND tm_encode <= loan_time GROUP BY b.uid),
+v AS (SELECT b.uid, CAST(sum(browse_data) AS BIGINT) AS browse_data
+      FROM browse_history b JOIN l ON b.uid = l.uid AND tm_encode_2 <> 0 AND tm_encode_2 <= loan_time GROUP BY b.uid),
+c AS (SELECT b.uid, arg_max(time, seq) AS time, arg_max(bank_id, seq) FILTER (WHERE bank_id IS NOT NULL) AS bank_id,
+             avg(prior_account) AS prior_account, avg(prior_repay) AS prior_repay, avg(credit_limit) AS credit_limit,
+             avg(account_balance) AS account_balance, avg(minimum_repay) AS minimum_repay,
+             avg(consume_count) AS consume_count, avg(account) AS account, avg(adjust_account) AS adjust_account,
+             avg(circulated_interest) AS circulated_interest, avg(available_balance) AS available_balance,
+             avg(cash_limit) AS cash_limit, avg(repay_state) AS repay_state
+      FROM bill_detail b JOIN l ON b.uid = l.uid AND time <> 0 AND time <= loan_time GROUP BY b.uid),
+o AS (SELECT uid, max(label) AS label FROM overdue_train GROUP BY uid)
+SELECT l.uid, l.loan_time, income, outcome, income_tm, outcome_tm, browse_data, c.time, bank_id, prior_account,
+       prior_repay, credit_limit, account_balance, minimum_repay, consume_count, account, adjust_account,
+       circulated_interest, available_balance, cash_limit, repay_state, l.loan_time - c.time AS tm,
+       CAST(coalesce(o.label, 2) AS INTEGER) AS label
+FROM l LEFT JOIN t ON t.uid = l.uid LEFT JOIN v ON v.uid = l.uid LEFT JOIN c ON c.uid = l.uid LEFT JOIN o ON o.uid = l.uid
+"""
+
+
 def loan_bill_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: loan time, last bill time in file order, and their difference."""
     return X.loan_bill_gap(_t(spark, folder, "loan_time"), _t(spark, folder, "bill_detail"))

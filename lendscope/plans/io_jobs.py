@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscope.plans.lending_data import decision_records, in_range
-from lendscope.session import work_path
+from lendscope.session import stored, work_path
 from lendscope.sources import documents as D
 from lendscope.sources import exports as E
 from lendscope.sources.tables import SCHEMAS, applications, read_table, segment_key
@@ -185,3 +185,24 @@ def streaming_change_apply(spark: SparkSession, folder: str, output: str | None
     base = folder.rstrip("/")
     return stream_document_changes(spark, f"{base}/applicant_docs.parquet", f"{base}/doc_changes.parquet",
                                    f"{root}/snapshot", f"{root}/checkpoint")
+
+
+def document_change_audit(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """What each change of the batch does to the documents; those without effect are also written to ``quarantine``."""
+    audit = stored(D.audit_changes(read_table(spark, folder, "applicant_docs"), read_table(spark, folder, "doc_changes")))
+    audit.where("outcome <> 'applied'").write.parquet(_out(spark, quarantine, "changes_without_effect"))
+    return audit
+
+
+DOCUMENT_CHANGE_AUDIT_SQL = """
+WITH c AS (
+  SELECT *, last_value(CASE op WHEN 'insert' THEN true WHEN 'delete' THEN false END IGNORE NULLS)
+              OVER (PARTITION BY _id ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS left_as
+  FROM doc_changes),
+p AS (SELECT c.*, coalesce(left_as, c._id IN (SELECT _id FROM applicant_docs)) AS present FROM c)
+SELECT change_id, _id, op,
+       CASE WHEN coalesce(_id, '') = '' THEN 'blank_id' WHEN op NOT IN ('insert', 'set', 'delete') THEN 'unknown_op'
+            WHEN op = 'insert' AND present THEN 'exists' WHEN op <> 'insert' AND NOT present THEN 'missing'
+            ELSE 'applied' END AS outcome
+FROM p
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FIELDS = ["status", "tags", "contact"]
@@ -79,3 +79,31 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
                    .otherwise(F.col("ins.changed_at"))).alias("updated_at"))
     untouched = snapshot.join(ch.select("_id").distinct(), "_id", "left_anti")
     return untouched.select("_id", "uid", "status", "tags", "contact", "updated_at").unionByName(changed)
+
+
+def audit_changes(snapshot: DataFrame, changes: DataFrame, block: int = 10_000) -> DataFrame:
+    """``change_id``, ``_id``, ``op`` and ``outcome`` of each change, taken one at a time in ``change_id`` order.
+
+    The outcome is 'applied', or why the change has no effect: 'blank_id' (null or empty), 'unknown_op',
+    'exists' (an insert of a document present at that moment) or 'missing' (a set or delete of one that is
+    absent). A document is present after any insert and absent after any delete, so the last of them before a
+    change tells, or else the ``snapshot``. It is looked up among ``block`` numbers of changes at a time:
+    a document with very many changes is spread over many tasks.
+    """
+    state = F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
+    rows = changes.select("change_id", "_id", "op", state.alias("leaves"), F.floor(F.col("change_id") / block).alias("block"))
+    known = rows.where(F.col("_id").isNotNull() & (F.col("_id") != ""))
+
+    earlier = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    ends = known.groupBy("_id", "block").agg(F.max_by("leaves", F.when(F.col("leaves").isNotNull(), F.col("change_id"))).alias("leaves"))
+    stored = snapshot.select("_id").distinct().withColumn("stored", F.lit(True))
+    starts = ends.join(stored, "_id", "left").select("_id", "block", F.coalesce(
+        F.last("leaves", ignorenulls=True).over(earlier("_id", "block")), "stored", F.lit(False)).alias("start"))
+    present = F.coalesce(F.last("leaves", ignorenulls=True).over(earlier("_id", "block", "change_id")), "start")
+    outcome = (F.when(~F.coalesce(F.col("op").isin("insert", "set", "delete"), F.lit(False)), "unknown_op")
+               .when((F.col("op") == "insert") & F.col("present"), "exists")
+               .when((F.col("op") != "insert") & ~F.col("present"), "missing").otherwise("applied"))
+    judged = known.join(starts, ["_id", "block"]).withColumn("present", present).withColumn("outcome", outcome)
+    blank = rows.where(F.col("_id").isNull() | (F.col("_id") == "")).withColumn("outcome", F.lit("blank_id"))
+    columns = ["change_id", "_id", "op", "outcome"]
+    return judged.select(columns).unionByName(blank.select(columns))

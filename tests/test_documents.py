@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -91,3 +92,24 @@ def test_document_apply_keeps_old_version(spark, small_dir, tmp_path):
     old = E.read_table(spark, out, as_of=0)
     assert old.count() == read_table(spark, small_dir, "applicant_docs").count()
     assert new.count() == E.read_table(spark, out).count()
+
+
+@pytest.mark.parametrize("block", [3, 10_000])
+def test_audit_matches_changes_one_at_a_time(spark, block):
+    draw = random.Random(4)
+    ids = ["a", "A", "a ", "b", "c", "", None]
+    changes = [(i, "hot" if draw.random() < 0.5 else draw.choice(ids), draw.choice(("insert", "set", "delete", "Set"))) for i in range(400)]
+    present, want = {"a", "b", "hot"}, {}
+    for number, name, op in changes:
+        if not name:
+            want[number] = "blank_id"
+        elif op == "Set":
+            want[number] = "unknown_op"
+        elif (op == "insert") == (name in present):
+            want[number] = "exists" if op == "insert" else "missing"
+        else:
+            want[number] = "applied"
+            (present.add if op == "insert" else present.discard if op == "delete" else str)(name)
+    snapshot = spark.createDataFrame([("a",), ("b",), ("hot",)], "_id string")
+    got = D.audit_changes(snapshot, spark.createDataFrame(changes, "change_id bigint, _id string, op string"), block).collect()
+    assert {r["change_id"]: r["outcome"] for r in got} == want and len(got) == len(changes)

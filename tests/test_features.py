@@ -104,3 +104,17 @@ def test_train_only_fit_uses_labelled_users_only(spark, small_dir):
     assert all(labelled[f"sex_{v}"].max() == 1 for v in levels)
     unseen = table[~table["sex"].isin(levels)]
     assert all((unseen[f"sex_{v}"] == 0).all() for v in levels)
+
+
+def test_later_events_change_no_pre_loan_feature(spark, small_dir):
+    names = ["loan_time", "bank_detail", "browse_history", "bill_detail", "overdue_train"]
+    tables = [read_table(spark, small_dir, name) for name in names]
+    late = [tables[0]]
+    for table, time in zip(tables[1:4], ["tm_encode", "tm_encode_2", "time"], strict=True):
+        late.append(table.unionByName(table.withColumn(time, F.col(time) + 10**12)))
+    before = X.pre_loan_feature_table(*tables)
+    after = X.pre_loan_feature_table(*late, tables[4])
+    rounded = lambda df: {tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()}
+    rows = rounded(before)
+    assert rows == rounded(after) and any(r[-2] is not None for r in rows)
+    assert all(r[-2] is None or r[-2] >= 0 for r in rows)
