@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import sigmoid
 from lendscope.models import booster as B
 from lendscope.models.selection import expand_tasks, fit_and_score
+from lendscope.models.side_by_side import train_side_by_side
 from lendscope.operators import features as X
 from lendscope.operators import metrics as M
 from lendscope.operators.ordering import ordered_split
@@ -166,23 +167,21 @@ GRID_L2 = (1.0, 10.0)
 def grid_search_ks(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the 32-candidate grid and keep the first candidate with the largest validation grid KS.
 
-    Candidates differing only in their round count share one fit: the
-    50-round candidate is the 100-round one evaluated after 50 rounds, so 16
-    models train together and are scored at both round counts.
+    Candidates differing only in their round count share one fit: the 50-round candidate is the 100-round one
+    after 50 rounds. So 16 models grow side by side, and their validation KS is read after 50 and 100 rounds.
     """
-    frame = approved_three_way(spark, folder)
+    frame = approved_three_way(spark, folder).withColumn("fitted", F.col("split") == "train").where(F.col("split") != "test")
     inner = [(d, r, a, b) for d in GRID_DEPTHS for r in GRID_RATES for a in GRID_L1 for b in GRID_L2]
-    params = [replace(CLASSIFIER_PARAMS, rounds=max(GRID_ROUNDS), depth=d, rate=r, l1=a, l2=b)
-              for d, r, a, b in inner]
-    tagged = expand_tasks(frame, len(params)).withColumn(
-        "__role", F.when(F.col("split") == "train", "train").otherwise(F.col("split")))
-    model = B.train(tagged, LENDING_FEATURES, params, task_col="__task", role_col="__role")
+    params = [replace(CLASSIFIER_PARAMS, rounds=max(GRID_ROUNDS), depth=d, rate=r, l1=a, l2=b) for d, r, a, b in inner]
     boards = {}
-    for n_rounds in GRID_ROUNDS:
-        scored = model.truncated(n_rounds).transform(tagged.filter(F.col("split") == "validation"),
-                                                     task_col="__task")
-        for r in M.ks_grid(scored, "y_predict", "label", ["__task"]).collect():
-            boards[(n_rounds, int(r["__task"]))] = (float(r["ks"]), float(r["threshold"]))
+
+    def evaluate(n_rounds: int, margins: DataFrame) -> None:
+        if n_rounds in GRID_ROUNDS:
+            scored = margins.where(~F.col("fitted")).withColumn("y_predict", sigmoid(F.col("margin")))
+            for r in M.ks_grid(scored, "y_predict", "label", ["model"]).collect():
+                boards[(n_rounds, int(r["model"]))] = (float(r["ks"]), float(r["threshold"]))
+
+    train_side_by_side(frame, LENDING_FEATURES, params, "fitted", on_kept=evaluate)
     rows = []
     for ri, n_rounds in enumerate(GRID_ROUNDS):
         for ti, (d, r, a, b) in enumerate(inner):
