@@ -9,12 +9,13 @@ every candidate is one grouped aggregation over the shared scan.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.columns import sigmoid
 from lendscope.models.booster import BoostedModel, BoostParams, train
+from lendscope.models.side_by_side import train_side_by_side
 from lendscope.operators import metrics as M
 
 
@@ -67,6 +68,21 @@ def choose_by_ks(scored: DataFrame, on_split: str = "validation", split_col: str
     return best, best_ks, best_t, board
 
 
-def small_grid(base: BoostParams, depths: Sequence[int] = (3, 4), rates: Sequence[float] = (0.1,)) -> list[BoostParams]:
-    """A compact grid (depth x rate) around ``base`` for workflow model selection."""
-    return [replace(base, depth=d, rate=r) for d in depths for r in rates]
+def search_by_ks(frame: DataFrame, features: Sequence[str], grid: list[BoostParams], split_col: str = "split",
+                 label: str = "label", key: str = "uid") -> tuple[BoostedModel, int, float, float, DataFrame]:
+    """Fit all candidates of ``grid`` on the rows of the 'train' split, side by side, and choose by validation KS.
+
+    Returns the chosen model, its number in the grid, its KS and threshold, and the leaderboard.
+    """
+    rows = frame.where(F.col(split_col).isin("train", "validation")).withColumn("__fitted", F.col(split_col) == "train")
+    chosen = {}
+
+    def choose(rounds: int, margins: DataFrame) -> None:
+        if rounds == grid[0].rounds:
+            scored = margins.where(~F.col("fitted")).select(
+                F.lit("validation").alias("split"), F.col("model").alias("candidate"), label, sigmoid("margin").alias("y_predict"))
+            chosen["best"] = choose_by_ks(scored, label=label)
+
+    model = train_side_by_side(rows, features, grid, "__fitted", label, key, choose)
+    best, ks, threshold, board = chosen["best"]
+    return model.task_model(best), best, ks, threshold, board

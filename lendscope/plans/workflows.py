@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.models import booster as B
-from lendscope.models.selection import choose_by_ks, fit_and_score
+from lendscope.models.selection import fit_and_score, search_by_ks
 from lendscope.operators import features as X
 from lendscope.operators import metrics as M
 from lendscope.operators.ordering import ordered_split
@@ -31,8 +31,8 @@ from lendscope.sources.tables import LENDING_FEATURES, applications, read_table,
 ORDER = ["apply_date", "uid"]
 RUN_DATE = dt.date(2017, 7, 1)
 
-# Candidates of the workflow model selection: depth 3 and 4 at rate 0.1, 40 rounds each.
-WORKFLOW_GRID = [replace(CLASSIFIER_PARAMS, rounds=40, depth=d) for d in (3, 4)]
+# Candidates of the workflow model selection: 50 rounds of depth 3, with two learning rates and two L2 penalties.
+WORKFLOW_GRID = [replace(CLASSIFIER_PARAMS, rounds=50, depth=3, rate=r, l2=b) for r in (0.05, 0.1) for b in (1.0, 10.0)]
 REFIT_PARAMS = replace(CLASSIFIER_PARAMS, rounds=40, depth=4)
 
 
@@ -47,14 +47,12 @@ def select_test_report(spark: SparkSession, frame: DataFrame, output: str | None
     Returns the scored test rows of the chosen candidate and a summary.
     """
     split = ordered_split(frame, ORDER).persist()
-    model, scored = fit_and_score(split, LENDING_FEATURES, grid)
-    scored = scored.persist()
-    best, ks, threshold, board = choose_by_ks(scored)
-    test = scored.filter((F.col("candidate") == best) & (F.col("split") == "test"))
+    model, best, ks, threshold, board = search_by_ks(split, LENDING_FEATURES, grid)
+    test = model.transform(split.filter(F.col("split") == "test")).persist()
     report = M.population_ks_report(test.withColumnRenamed("y_predict", "__p").withColumn("score", F.col("__p")),
                                     threshold, "score", populations)
     report.write.mode("overwrite").parquet(_out(spark, output, name, "ks_report"))
-    model.task_model(best).importance(spark).write.mode("overwrite").parquet(
+    model.importance(spark).write.mode("overwrite").parquet(
         _out(spark, output, name, "importance"))
     board.write.mode("overwrite").parquet(_out(spark, output, name, "leaderboard"))
     summary = {"candidate": best, "valid_ks": ks, "valid_threshold": threshold}
@@ -113,9 +111,7 @@ def reject_inference(spark: SparkSession, folder: str, begin=None, end=None, out
     apps = applications(spark, folder, in_range("apply_date", begin, end))
     approved = apps.filter(F.col("pass_status") == 1)
     split = ordered_split(approved, ORDER)
-    model, scored = fit_and_score(split, LENDING_FEATURES, WORKFLOW_GRID)
-    best, _, _, _ = choose_by_ks(scored)
-    stage1 = model.task_model(best)
+    stage1, best, *_ = search_by_ks(split, LENDING_FEATURES, WORKFLOW_GRID)
 
     def build() -> DataFrame:
         declines = apps.filter((F.col("pass_status") == 0) & (F.col("hard_rule") == 0))
@@ -196,10 +192,9 @@ def zero_fill_model(spark: SparkSession, frame: DataFrame, features: list[str],
     select by validation KS, store the chosen model.  ``frame`` carries a ``line`` order column."""
     filled = frame.na.fill(0.0, features)
     split = ordered_split(filled, ["line"])
-    model, scored = fit_and_score(split, features, WORKFLOW_GRID)
-    best, _, _, _ = choose_by_ks(scored)
-    model.task_model(best).save(spark, _out(spark, output, "zero_fill_model_train", "model"))
-    return scored.filter((F.col("candidate") == best) & (F.col("split") == "test")).select(
+    model, *_ = search_by_ks(split, features, WORKFLOW_GRID)
+    model.save(spark, _out(spark, output, "zero_fill_model_train", "model"))
+    return model.transform(split.filter(F.col("split") == "test")).select(
         "uid", F.col("label").cast("int").alias("y_true"), "y_predict")
 
 
@@ -285,9 +280,7 @@ def competition_train_score(spark: SparkSession, folder: str, output: str | None
     stats = X.standard_scale_stats(split.filter(F.col("split") == "train"), features)
     scaled = X.standard_scale(split, stats).persist()
     grid = [replace(p, col_fraction=0.8) for p in WORKFLOW_GRID]
-    model, scored = fit_and_score(scaled, features, grid)
-    best, ks, threshold, _ = choose_by_ks(scored)
-    chosen = model.task_model(best)
+    chosen, best, ks, threshold, _ = search_by_ks(scaled, features, grid)
     chosen.scaler = stats
     chosen.save(spark, _out(spark, output, "competition_train_score", "model"))
     write_marker(spark, _out(spark, output, "competition_train_score", "winner.json"),
