@@ -128,7 +128,7 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return sets
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text at most (a longer text stands alone)."""
     for batch in batches:
         if not batch.num_rows:
