@@ -153,9 +153,9 @@ def applications(spark: SparkSession, folder: str, where: Column | None = None)
 
 
 def segment_key(col: str | Column = "segment") -> Column:
-    """Business line normalised for grouping: case and surrounding spaces ignored."""
+    """Business line normalised for grouping: case and surrounding white space ignored."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

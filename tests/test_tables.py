@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from data_folders import data_root
-from lendscope.sources.tables import applications
+from lendscope.sources.tables import applications, segment_key
 from oracle import duckdb_frame, rows_of
 
 
@@ -25,3 +25,8 @@ def test_filter_before_deduplication_is_the_same(spark):
     late = applications(spark, folder).filter(cond)
     assert early.count() == late.count() == early.select("uid").distinct().count()
     assert rows_of(early.toPandas()) == rows_of(late.toPandas())
+
+
+def test_segments_ignore_case_and_white_space(spark):
+    rows = spark.createDataFrame([("\tCash_Loan \n",), (" cash_loan",), (None,)], "segment string")
+    assert [r[0] for r in rows.select(segment_key("segment")).collect()] == ["cash_loan", "cash_loan", None]
