@@ -1,15 +1,17 @@
 """Removal of lines that recur across documents, variable fields aside.
 
-A line is parsed as a log message would be: by its number of words and its leading words, which stay
-as they are, and a rest in which fields may vary. Words with digits are fields from the start. Besides
-that, a line of some length has one template for each quarter of its rest, with that quarter left open;
-lines that differ in one such field share a template. Templates are hashes, so that counting them takes
-grouped sums only.
+A line is parsed as a log message would be, down a tree of fixed depth: by its number of words, by its leading
+words, which stay as they are, and by the places of its rest in which fields vary. Words with digits are fields
+from the start. Lines that recur as they stand are found first. Among the others, lines that differ in up to two
+places (one, if they are short) share a template in which these places are open. Templates are hashes, so that
+counting them takes grouped sums only.
 
 A template recurs if it stands in enough documents that are otherwise unlike. Each line carries minwise
 values of the rest of its text, without the line itself. Of the texts with a template, one stands for all
 that resemble it, until enough unlike ones are found. So a group of copies counts once, however large it is:
 what is merely copied as a whole stays, for the near-duplicate stage to settle.
+
+One or two words recur in any corpus. Such a line goes only where it recurs and stands beside a longer one that goes.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.words import _BASE, _powers, beside_texts, map_texts, mix, run_hashes, text_bytes, word_hashes, word_spans
+from lendscope.llm.recurring import marked, recurring
+from lendscope.llm.words import _BASE, _powers, beside_texts, map_texts, mix, run_hashes, span_hashes, text_bytes, word_spans
+from lendscope.session import stored
 
 #: Unlike documents that make a template recurring.
 LEAST_DOCUMENTS = 10
@@ -29,9 +33,10 @@ LEAST_DOCUMENTS = 10
 VALUES, ALIKE = 32, 8
 #: Words of the runs that texts are compared by; a shorter line is one run.
 RUN_WORDS = 5
-#: Words of the shortest line that is considered, and of the shortest with an open quarter.
-LEAST_WORDS, LEAST_OPEN = 3, 8
-LEADING_WORDS, FIELDS = 2, 4
+#: Lines of fewer words go only beside others; from the next sizes on one place may be open, or two.
+LEAST_WORDS, ONE_OPEN, TWO_OPEN = 3, 4, 8
+#: Words that never vary, and places into which the rest of a line is cut.
+LEADING_WORDS, PLACES = 2, 8
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
@@ -75,48 +80,76 @@ def _as_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, VALUES)
 
 
-def _templates(batch: pa.RecordBatch) -> dict:
-    """One row for each line of at least ``LEAST_WORDS`` words, with its templates."""
-    texts = batch.column(2)
-    data, offsets = text_bytes(texts)
-    starts, ends, first = word_spans(data, offsets)
-    words, _ = word_hashes(texts)
-    digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    fields = np.where(digits[ends] > digits[starts], np.uint64(1), words)
-
-    breaks = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
-    breaks = breaks[breaks < max(1, len(data))]
-    row = np.searchsorted(offsets, breaks, side="right") - 1
-    number = np.arange(len(breaks)) - np.searchsorted(breaks, offsets[row])
-    low = np.searchsorted(starts, breaks)
-    high = np.append(low[1:], len(starts))
-    filled = high > low
-    row, number, low, high = (x[filled] for x in (row, number, low, high))
-    rest_values = _rest_values(words, low, high, row)
-    long_enough = high - low >= LEAST_WORDS
-    row, number, low, high, rest_values = (x[long_enough] for x in (row, number, low, high, rest_values))
-
-    total = np.zeros(len(words) + 1, dtype=np.uint64)
-    np.cumsum(fields * _powers(_BASE, len(words)), out=total[1:])
-    down = _powers(pow(_BASE, -1, 2**64), len(words) + 1)[low]
-    part = lambda a, b: (total[b] - total[a]) * down
-    size = (high - low).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    whole = part(low, high)
-    templates = [mix(whole + size)]
-    rest = low + LEADING_WORDS
-    for k in range(FIELDS):
-        a, b = (rest + (high - rest) * j // FIELDS for j in (k, k + 1))
-        opened = mix(whole - part(a, b) + size + np.uint64(k + 1))
-        templates.append(np.where(high - low >= LEAST_OPEN, opened, templates[0]))
-
-    return {"key": batch.column(0).take(pa.array(row)), "text_hash": batch.column(1).take(pa.array(row)), "line": number,
-            "rest": [x.tobytes() for x in rest_values], "templates": list(np.stack(templates, axis=1).view(np.int64))}
+class _Lines:
+    """The lines of a batch of texts that hold words: where they lie and the hashes of their templates."""
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = text_bytes(texts)
+        starts, ends, _ = word_spans(data, offsets)
+        self.words = span_hashes(data, starts, ends)
+        digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
+        fields = np.where(digits[ends] > digits[starts], np.uint64(1), self.words)
+
+        breaks = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
+        breaks = breaks[breaks < max(1, len(data))]
+        row = np.searchsorted(offsets, breaks, side="right") - 1
+        number = np.arange(len(breaks)) - np.searchsorted(breaks, offsets[row])
+        low = np.searchsorted(starts, breaks)
+        high = np.append(low[1:], len(starts))
+        filled = high > low
+        self.row, self.number, self.low, self.high = (x[filled] for x in (row, number, low, high))
+
+        self.size = self.high - self.low
+        total = np.zeros(len(fields) + 1, dtype=np.uint64)
+        np.cumsum(fields * _powers(_BASE, len(fields)), out=total[1:])
+        down = _powers(pow(_BASE, -1, 2**64), len(fields) + 1)[self.low]
+        self._part = lambda a, b: (total[b] - total[a]) * down
+        self._sum = self._part(self.low, self.high) + self.size.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        #: The template of each line as it stands.
+        self.whole = mix(self._sum)
+
+    def opened(self) -> tuple[np.ndarray, np.ndarray]:
+        """Line and hash of every template with open places."""
+        begin = np.minimum(self.low + LEADING_WORDS, self.high)
+        rest = self.high - begin
+        bounds = [np.minimum(begin + np.where(rest <= PLACES, np.minimum(k, rest), rest * k // PLACES), self.high) for k in range(PLACES + 1)]
+        parts = [self._part(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        lines, hashes = [], []
+        for i in range(PLACES):
+            for j in range(i, PLACES):
+                enough = self.size >= TWO_OPEN if i < j else (self.size >= ONE_OPEN) & (self.size < TWO_OPEN)
+                at = np.flatnonzero(enough & (bounds[j + 1] > bounds[j]))
+                left = self._sum[at] - parts[i][at] - (parts[j][at] if i < j else np.uint64(0))
+                lines.append(at)
+                hashes.append(mix(left + np.uint64(1 + i * PLACES + j)))
+        return np.concatenate(lines), np.concatenate(hashes)
+
+
+def _line_rows(batch: pa.RecordBatch, bitmap: np.ndarray) -> dict | None:
+    """The lines with templates that the ``bitmap`` marks as recurring."""
+    lines = _Lines(batch.column(2))
+    line, opened = lines.opened()
+    stay = marked(bitmap, opened)
+    line, opened = line[stay], opened[stay]
+    chosen = marked(bitmap, lines.whole)
+    chosen[line] = True
+    if not chosen.any():
+        return None
+    order = np.argsort(line, kind="stable")
+    chosen = np.flatnonzero(chosen)
+    bounds = np.append(np.searchsorted(line[order], chosen), len(line))
+    rest = _rest_values(lines.words, lines.low, lines.high, lines.row)[chosen]
+    row = pa.array(lines.row[chosen])
+    filled = np.arange(len(lines.row)) - np.searchsorted(lines.row, lines.row)
+    return {"key": batch.column(0).take(row), "text_hash": batch.column(1).take(row), "line": lines.number[chosen],
+            "place": filled[chosen], "long": lines.size[chosen] >= LEAST_WORDS, "rest": [x.tobytes() for x in rest],
+            "whole": lines.whole[chosen].view(np.int64),
+            "opened": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(opened[order].view(np.int64)))}
 
 
 def _recurring(lines: DataFrame, documents: int) -> DataFrame:
-    """Every ``template`` of ``lines`` that stands in at least ``documents`` unlike texts."""
-    each = lines.select("rest", F.explode(F.array_distinct("templates")).alias("template"))
-    frequent = each.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("template").checkpoint()
+    """Every ``template`` of ``lines`` (with the ``rest`` of their texts) that stands in at least ``documents`` unlike texts."""
+    frequent = lines.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= documents).select("template").checkpoint()
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,29 +163,46 @@ def _recurring(lines: DataFrame, documents: int) -> DataFrame:
         found = len(_unlike(_as_values(table["rest"]), documents)) >= documents
         return table.select(["template"]).slice(0, int(found))
 
-    return (each.join(beside_texts(frequent, frequent.count()), "template", "left_semi").select("template", "rest")
-            .mapInArrow(some, "template bigint, rest binary").groupBy("template").applyInArrow(enough, "template bigint"))
+    return (lines.join(beside_texts(frequent, frequent.count()), "template", "left_semi").select("template", "rest")
+            .mapInArrow(some, "template bigint, rest binary").groupBy("template").applyInArrow(enough, "template bigint").checkpoint())
 
 
 def drop_recurring_lines(df: DataFrame, text: str = "text", key: str = "doc_id", documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``df`` without the lines whose template recurs in at least ``documents`` unlike documents.
 
-    Adds ``dropped_lines``. Lines end with a line feed; lines of fewer than three words, null and empty
-    texts and the order of what stays are left as they are. A text may end up empty. Equal rows are
-    treated alike, null keys included.
+    Adds ``dropped_lines``, in place of a column of that name. Lines end with a line feed; null and empty texts and the order of what stays are
+    left as they are. A text may end up empty. Equal rows are treated alike, null keys included.
     """
     keyed = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+
+    def templates(batch: pa.RecordBatch) -> np.ndarray:
+        lines = _Lines(batch.column(0))
+        return np.concatenate([lines.whole, lines.opened()[1]])
+
+    bitmap, = recurring(keyed.select("text"), templates, min(documents, 255))
+    sent = df.sparkSession.sparkContext.broadcast(bitmap)
     kind = df.schema[key].dataType.simpleString()
-    lines = map_texts(keyed, "text", f"key {kind}, text_hash bigint, line int, rest binary, templates array<bigint>",
-                      _templates).checkpoint()
-    each = lines.select("key", "text_hash", "line", F.explode(F.array_distinct("templates")).alias("template"))
-    recurring = _recurring(lines, documents).checkpoint()
-    dropped = each.join(beside_texts(recurring, recurring.count()), "template", "left_semi").groupBy(
-        F.col("key").alias("_line_key"), F.col("text_hash").alias("_line_text")).agg(F.collect_set("line").alias("_lines"))
-    marked = df.join(dropped, F.col(key).eqNullSafe(F.col("_line_key")) & (F.xxhash64(text) == F.col("_line_text")), "left")
+    lines = stored(map_texts(keyed, "text", f"key {kind}, text_hash bigint, line int, place int, long boolean, rest binary, "
+                             "whole bigint, opened array<bigint>", lambda batch: _line_rows(batch, sent.value)))
+    as_they_stand = _recurring(lines.select("rest", F.col("whole").alias("template")), documents)
+    named = as_they_stand.select(F.col("template").alias("whole"))
+    few = beside_texts(named, named.count())
+    others = lines.join(few, "whole", "left_anti")
+    with_fields = _recurring(others.select("rest", F.explode("opened").alias("template")), documents)
+    place = ["key", "text_hash", "line", "place", "long"]
+    found = lines.join(few, "whole", "left_semi").select(place).unionByName(
+        others.select(*place, F.explode("opened").alias("template"))
+        .join(beside_texts(with_fields, with_fields.count()), "template", "left_semi").select(place)).distinct()
+    # Lines that follow each other make a run; a run of short lines only stays.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("key", "text_hash").orderBy("place"))
+    dropped = (found.withColumn("run", run).groupBy("key", "text_hash", "run")
+               .agg(F.max("long").alias("long"), F.collect_list("line").alias("lines")).where("long")
+               .groupBy(F.col("key").alias("_line_key"), F.col("text_hash").alias("_line_text"))
+               .agg(F.flatten(F.collect_list("lines")).alias("_lines")))
+    rows = df.join(dropped, F.col(key).eqNullSafe(F.col("_line_key")) & (F.xxhash64(text) == F.col("_line_text")), "left")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_lines", i)), "\n")
-    return marked.select(*(F.when(F.col("_lines").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(c)
-                           for c in df.columns), F.coalesce(F.size("_lines"), F.lit(0)).alias("dropped_lines"))
+    return rows.select(*(F.when(F.col("_lines").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(c)
+                         for c in df.columns if c != "dropped_lines"), F.coalesce(F.size("_lines"), F.lit(0)).alias("dropped_lines"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:

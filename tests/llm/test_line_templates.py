@@ -14,10 +14,10 @@ def test_recurring_lines_go_and_others_stay(spark):
         return " ".join(f"w{draw.randrange(100_000)}x".translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(12))
     rows, want = [], {}
     for i in range(30):
-        own = [line(), line(), "one two", ""]
+        own = [line(), line(), ""]
         notices = ["All rights reserved.", f"Page {i} of {i + 7} printed", f"This page was written by {line().split()[0]} for the daily news"]
-        rows.append((i, "\n".join([own[0], notices[0], own[1], notices[1], own[2], own[3], notices[2]]), "x"))
-        want[i] = ("\n".join(own), 3)
+        rows.append((i, "\n".join([own[0], notices[0], own[1], notices[1], "one two", own[2], notices[2]]), "x"))
+        want[i] = ("\n".join(own), 4)
     base = [line() for _ in range(20)]
     for i in range(100, 130):  # near copies of one document keep their lines
         rows.append((i, "\n".join([*base, line()]), "x"))
@@ -49,5 +49,21 @@ def test_long_lines_in_short_texts_and_copy_groups(spark):
         assert got[i]["text"] == "\n".join(x for x in text.split("\n") if x not in (notice, shared))
 
 
+def test_fields_in_two_places_and_short_lines(spark):
+    draw = random.Random(6)
+
+    def word():
+        return "".join(draw.choices("abcdefghij", k=7))
+    rows = []
+    for i in range(60):
+        own = [" ".join(word() for _ in range(20)) for _ in range(3)]
+        shared = [f"Posted by {word()} in the section {word()} on this site", f"Written by {word()} today", "Read more"]
+        rows.append((i, "\n".join([own[0], *shared, own[1], "Well then", own[2]]), "\n".join([own[0], own[1], "Well then", own[2]]), 9))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, want string, dropped_lines int")
+    got = drop_recurring_lines(df)
+    assert got.columns == df.columns
+    assert got.where("text = want and dropped_lines = 3").count() == 60
+
+
 def test_no_rows(spark):
     assert drop_recurring_lines(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
