@@ -6,6 +6,7 @@ the path from it to the body is the threshold by which neighbours still belong t
 
 Elements that are hidden or named as page furniture are left out, unless they hold most of the page's
 text and no article stands beside them: such an element wraps the article, and its density decides.
+What readers add is left out however long it is, unless the page's heading stands in it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from itertools import accumulate
 
 import numpy as np
@@ -26,13 +28,16 @@ from lendscope.llm.words import map_texts
 UNREAD = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio", "video", "textarea",
           "select", "head", "title"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
-#: Names (whole classes, ids and roles) that mark an element as page furniture.
+#: Names that mark an element as page furniture: classes, ids and roles that are, begin or end with one of these words.
 FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsored", "sponsor", "promo", "banner", "sidebar",
              "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer",
              "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "social", "share",
-             "sharing", "related", "recommended", "search", "complementary", "contentinfo", "login", "pagination", "pager"}
+             "sharing", "related", "recommended", "search", "complementary", "contentinfo", "login", "pagination", "pager", "masthead"}
 #: Names of what readers add, which is left out even where it is longer than the article.
-REPLIES = {"comment", "comments", "disqus", "disqus_thread", "respond"}
+REPLIES = {"comment", "comments", "disqus", "respond"}
+#: Words that say something about an element which isn't the thing itself, as in ``has-sidebar`` or ``comments-open``.
+QUALIFIERS = {"has", "with", "no", "without", "not", "is", "hide", "show", "category", "tag", "type", "format",
+              "open", "closed", "enabled", "disabled", "on", "off", "free"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
@@ -44,10 +49,11 @@ ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*))>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*))>"
     r"|<[/!?a-z][^>]*>"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NAME_PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 _UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 
 
@@ -55,16 +61,26 @@ def _never_read(tag: str, within: list[str]) -> bool:
     return tag in UNREAD or tag in BOILERPLATE or tag == "header" and "article" not in within and "main" not in within
 
 
+def _things(names: str) -> set[str]:
+    """The first and last words of compound names, as far as they may name what an element is."""
+    found = set()
+    for name in names.split():
+        parts = [x.lower() for x in _NAME_PARTS.split(name) if x]
+        if parts and not QUALIFIERS & {parts[0], parts[-1]}:
+            found |= {parts[0], parts[-1]}
+    return found
+
+
 def _marks(tag: str, rest: str) -> tuple[bool, bool]:
     """Whether an element's attributes name it as replies, and as furniture or hidden."""
-    if not rest or rest.isspace() or tag in ("html", "body", "article", "main"):
+    if not rest or rest.isspace() or tag in ("html", "body", "main"):
         return False, False
     values: dict[str, str] = {}
     for name, *value in _ATTRIBUTE.findall(rest):
         values.setdefault(name.lower(), "".join(value))
-    names = set(" ".join(values.get(k, "") for k in ("class", "id", "role")).lower().split())
+    names = _things(" ".join(values.get(k, "") for k in ("class", "id", "role")))
     hidden = values.get("hidden", "false").lower() != "false" or bool(_UNSEEN.search(values.get("style", "")))
-    return bool(names & REPLIES), hidden or bool(names & FURNITURE)
+    return bool(names & REPLIES), tag != "article" and (hidden or bool(names & FURNITURE))
 
 
 class _Page:
@@ -73,8 +89,8 @@ class _Page:
     def __init__(self, source: str):
         self.tags, self.parents, self.starts, self.ends, self.text = ["body"], [-1], [0], [0], []
         self.chars, self.link_chars, self.counts, self.link_counts = [0], [0], [1], [0]
-        #: For each element the number after its last descendant, and the elements marked as furniture.
-        self.afters, self.marked = [0], []
+        #: For each element the number after its last descendant; the elements marked as furniture and as replies.
+        self.afters, self.marked, self.replies = [0], [], []
         open_nodes, names, dropped = [0], ["body"], 0
 
         def close(depth: int) -> None:
@@ -114,7 +130,7 @@ class _Page:
                 continue
             names.append(tag)
             replies, furniture = (False, False) if dropped else _marks(tag, token["rest"])
-            if dropped or replies or _never_read(tag, names[:-1]):
+            if dropped or _never_read(tag, names[:-1]):
                 dropped += 1
                 open_nodes.append(None)
                 continue
@@ -122,27 +138,37 @@ class _Page:
                                   (self.ends, 0), (self.afters, 0), (self.chars, 0), (self.link_chars, 0), (self.counts, 1),
                                   (self.link_counts, int(tag == "a"))):
                 values.append(value)
-            if furniture:
+            if replies:
+                self.replies.append(len(self.tags) - 1)
+            elif furniture:
                 self.marked.append(len(self.tags) - 1)
             open_nodes.append(len(self.tags) - 1)
         close(0)
         self._leave_out_furniture()
 
+    def _leave_out(self, node: int) -> None:
+        after = self.afters[node]
+        self.text[self.starts[node]:self.ends[node]] = [""] * (self.ends[node] - self.starts[node])
+        for values in (self.chars, self.link_chars, self.counts, self.link_counts):
+            values[node:after] = [0] * (after - node)
+
     def _leave_out_furniture(self) -> None:
-        """Empty the marked elements that hold at most half of the page's text or have an article beside them."""
+        """Empty the replies, and the marked elements that hold at most half of the other text or have an article beside them."""
+        headings, done = [k for k, tag in enumerate(self.tags) if tag in ("h1", "main")], 0
+        for node in self.replies:
+            at = bisect_left(headings, node)
+            if node >= done and not (at < len(headings) and headings[at] < self.afters[node]):
+                done = self.afters[node]
+                self._leave_out(node)
         before = [0, *accumulate(self.chars)]
         articles = [k for k, tag in enumerate(self.tags) if tag in ("article", "main") and before[self.afters[k]] > before[k]]
-        first_end, last_start = min((self.afters[k] for k in articles), default=len(self.tags)), max(articles, default=0)
-        done = 0
+        first_end, last_start, done = min((self.afters[k] for k in articles), default=len(self.tags)), max(articles, default=0), 0
         for node in self.marked:
             after = self.afters[node]
             wraps = 2 * (before[after] - before[node]) > before[-1] and first_end > node and last_start < after
-            if node < done or wraps:
-                continue
-            done = after
-            self.text[self.starts[node]:self.ends[node]] = [""] * (self.ends[node] - self.starts[node])
-            for values in (self.chars, self.link_chars, self.counts, self.link_counts):
-                values[node:after] = [0] * (after - node)
+            if node >= done and not wraps:
+                done = after
+                self._leave_out(node)
 
     def _add_text(self, text: str, node: int, linked: bool) -> None:
         self.text.append(text)

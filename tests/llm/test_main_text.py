@@ -26,6 +26,12 @@ MENU = "<nav><ul>" + "".join(f"<li><a href='/{i}'>Menu {i}</a></li>" for i in ra
     (f"<div class='ad'>{PROSE}</div><article><h1>Short</h1><p>One.</p></article>", "Short One."),
     (f"<main><div class='search'><article><p>{PROSE}</p></article></div></main>", PROSE),
     (f"<article><p>{PROSE}</p></article><div class='comments'><p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p></div>", PROSE),
+    (f"<div><p>{PROSE}</p></div><ol class='comment-list'><li><article class='comment'><p>{PROSE}</p><p>{PROSE}</p></article></ol>", PROSE),
+    (f"<article><p>{PROSE}</p><div class='comments-area'><p>{PROSE}</p><p>{PROSE}</p></div></article>", PROSE),
+    (f"<article><p>{PROSE}</p><div class='ad-box'>Buy.</div><div id=relatedPosts><a href=x>More</a></div><p>End.</p></article>", f"{PROSE} End."),
+    (f"<div class='post comments-open tag-search'><p>{PROSE}</p></div><div class='site-footer'>Imprint</div>", PROSE),
+    (f"<div class='comment-page'><h1>Title</h1><p>{PROSE}</p></div>", f"Title {PROSE}"),
+    (f"<p title=it's>{PROSE}</p><p title = \"it's > that\" it's>End.</p><p class=\"x>Loose.</p>", f"{PROSE} End. Loose."),
     ("<p>open <b>tags <i>stay", "open tags stay"), ("<div title='a>b'>in</div><!-- never closed", "in"),
 ])
 def test_pages(page, text):
