@@ -58,7 +58,7 @@ def fit_exponent(tokens: dict, max_passes: float | None = None, entropy: float |
 def mix_sources(df: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id",
                 max_passes: float | None = 2.0, entropy: float | None = None, seed: int = 0) -> DataFrame:
     """All rows of ``df``, repeated to the fitted weights, with ``mix_pass`` (from 0), ``mix_block`` and
-    ``mix_position``.
+    ``mix_position``, which replace columns of these names.
 
     Every row comes at least once. A source is read in whole passes and then, up to its token budget, in
     the blocks that its permutation puts first. Sorting a pass by ``mix_position`` gives its permutation
@@ -100,7 +100,7 @@ def mix_sources(df: DataFrame, source: str = "source", text: str = "text", key:
     number = F.col(names["whole"]) + (F.col(names["order"]) <= F.col(names["cut"])).cast("int")
     block = F.floor(F.col(names["order"]) * F.col(names["blocks"]) / ORDERS)
     return planned_rows.select(
-        *(F.col(c) for c in df.columns), block.alias("mix_block"),
+        *(F.col(c) for c in df.columns if c not in ("mix_pass", "mix_block", "mix_position")), block.alias("mix_block"),
         F.explode(F.sequence(F.lit(0), number - 1)).alias("mix_pass")).withColumn(
         "mix_position", F.xxhash64(F.lit(seed), "mix_pass", F.col(source), "mix_block"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.words import map_texts, text_bytes, word_hashes, word_spans
+from lendscope.llm.words import map_texts, small_batches, text_bytes, word_hashes, word_spans
 
 FEATURES = ("log_bytes", "log_words", "word_length", "word_length_spread", "upper", "digits", "marks", "odd_marks", "high_bytes",
             "lines", "line_repeats", "distinct_words", "commonest_word", "short_words", "ends_in_mark", "repeated_bytes", "distinct_pairs")
@@ -172,7 +172,8 @@ def with_quality(df: DataFrame, model: AdditiveModel, text: str = "text", name:
     """``df`` with the model's score of each text (0 to 1) as ``name``; null texts count as empty."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        parts = [model.score(text_features(pa.array(texts[k:k + 2000], pa.large_string()))) for k in range(0, len(texts), 2000)]
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
+        parts = [model.score(text_features(part.column(0))) for part in small_batches(iter([batch]), "text")]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return df.withColumn(name, score(F.col(text)))

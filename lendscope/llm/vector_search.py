@@ -84,12 +84,13 @@ def nearest_neighbours(df: DataFrame, queries: Column, k: int = 5, key: str = "v
     """The ``k`` nearest other rows of each row for which ``queries`` holds.
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score`` (cosine); equal scores go to the smaller
-    key first. Null, zero and non-finite vectors, vectors of another length than the first by key, and rows
-    without a key take no part. Rows that repeat a key count once. Equal vectors are compared once.
+    key first. Null, zero and non-finite vectors, vectors of another length than most (the longer one of equally
+    frequent lengths), and rows without a key take no part. Rows that repeat a key count once. Equal vectors are compared once.
     """
     rows = df.where(F.col(key).isNotNull()).select(
         F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
-    width = rows.where(F.size("vector") > 0).agg(F.min_by(F.size("vector"), "id")).first()[0] or 1
+    widths = rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("width")).count()
+    width = widths.agg(F.max(F.struct("count", "width"))["width"]).first()[0] or 1
     rows = rows.where(usable("vector", width))
     # A query needs the k + 1 smallest keys of equal vectors at most, itself among them.
     by_vector = Window.partitionBy("vector").orderBy("id")

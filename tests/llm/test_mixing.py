@@ -44,3 +44,11 @@ def test_odd_rows(spark):
     assert sorted(r["doc_id"] or 0 for r in got if r["mix_pass"] == 0) == [0, 1, 1, 2, 3, 4]
     assert all(r["source"] is None or r["mix_pass"] == 0 for r in got)
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_columns_of_the_same_names(spark):
+    df = spark.createDataFrame([(1, "a", "x y", "p", "q"), (2, "b", "z", "p", "q")],
+                               "doc_id int, source string, text string, mix_block string, mix_position string")
+    got = mix_sources(df)
+    assert got.columns == ["doc_id", "source", "text", "mix_block", "mix_pass", "mix_position"]
+    assert {r["doc_id"] for r in got.collect()} == {1, 2}

@@ -48,3 +48,9 @@ def test_ties_odd_vectors_and_small_tables(spark, monkeypatch):
     few = nearest_neighbours(frame.where("vec_id in (0, 3, 7)"), F.col("vec_id") == 0)
     assert few.count() == 2
     assert nearest_neighbours(frame.where("false"), F.col("vec_id") == 0).count() == 0
+
+
+def test_one_short_vector_with_the_smallest_key(spark):
+    rows = [(0, [1.0, 2.0])] + [(i, [float(i), 1.0, float(i % 7)]) for i in range(1, 60)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 50 == 0)
+    assert [(r["query_id"], r["rank"]) for r in got.orderBy("rank").collect()] == [(50, k) for k in range(1, 6)]
