@@ -33,8 +33,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest ``doc_id``."""
-    return docs.join(near_duplicate_groups(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, that with the smallest ``doc_id``; of repeated rows one stays."""
+    gone = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    rows, name = docs.withColumn("_check", F.xxhash64("text")), ["doc_id", "_check"]
+    repeated = rows.where("doc_id is not null").groupBy(name).count().where("count > 1").select(name)
+    once = rows.join(repeated, name, "left_anti").unionByName(rows.join(repeated, name, "left_semi").dropDuplicates(name))
+    return once.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
