@@ -8,13 +8,14 @@ the available input is consumed (``availableNow``) and return the sink table.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.models.booster import BoostedModel
 from lendscope.operators.metrics import score_bands
 from lendscope.sources import documents as D
-from lendscope.sources import exports as E
 from lendscope.sources.tables import SCHEMAS
 
 
@@ -90,54 +91,59 @@ def band_table(spark: SparkSession, sink: str, bands) -> DataFrame:
     return out.orderBy("band").drop("band")
 
 
+def written_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Number and folder of each batch under ``root`` whose write was completed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/*/_SUCCESS")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [file.getPath().getParent() for file in files]
+    return {int(folder.getParent().getName()): folder.toString() for folder in folders}
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write the rows of a batch under ``root``, unless a completed write of that batch is there.
+
+    Every attempt has a folder of its own, so what a stopped one left behind is never read.
+    """
+    if batch_id not in written_batches(df.sparkSession, root):
+        df.write.parquet(f"{root}/{batch_id}/{uuid4().hex}")
+
+
 def stream_document_changes(spark: SparkSession, snapshot_path: str, changes_source: str, table: str,
                             checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Merge document changes arriving on a stream into a versioned snapshot table.
+    """Merge document changes arriving on a stream into a snapshot table.
 
-    Every micro-batch is applied in ``change_id`` order to the current
-    snapshot and written as a new table version tagged with the batch id; a
-    replayed batch finds its version already written and changes nothing.  A
+    Every micro-batch is kept under ``table``/changes and applied in ``change_id``
+    order to the snapshot that the batch before it left under ``table``/snapshots.
+    A snapshot bears the number of its batch, so a batch that is replayed after a
+    stop, wherever that was, starts from the same rows and is applied once.  A
     batch holding changes older than ones already applied (out of order
-    across batches) is merged by re-applying the whole change log to the
+    across batches) is merged by re-applying all changes so far to the
     starting snapshot, so the result always equals applying every change in
     ``change_id`` order.
     """
-    base = spark.read.parquet(snapshot_path).select(
-        *[F.col(f.name).cast(f.dataType) for f in SCHEMAS["applicant_docs"].fields])
-    log_path = f"{table}/_change_log"
-    state_path = f"{table}/_state"
+    schema = SCHEMAS["applicant_docs"]
+    base = spark.read.parquet(snapshot_path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    log, snapshots = f"{table}/changes", f"{table}/snapshots"
+
+    def latest(before: float) -> DataFrame:
+        done = {n: path for n, path in written_batches(spark, snapshots).items() if n < before}
+        return spark.read.schema(schema).parquet(done[max(done)]) if done else base
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        done = spark.read.parquet(log_path).filter(F.col("batch_id") == batch_id).limit(1).count() \
-            if _exists(spark, log_path) else 0
-        if done:
+        if batch_id in written_batches(spark, snapshots):
             return
-        stats = batch.agg(F.min("change_id").alias("lo"), F.count(F.lit(1)).alias("n")).collect()[0]
-        applied_hi = None
-        if _exists(spark, log_path):
-            applied_hi = spark.read.parquet(log_path).agg(F.max("change_id")).collect()[0][0]
-        if _exists(spark, state_path):
-            current = E.read_table(spark, state_path, SCHEMAS["applicant_docs"])
-        else:
-            current = base
-        if stats["n"] and applied_hi is not None and stats["lo"] is not None and stats["lo"] < applied_hi:
-            everything = spark.read.parquet(log_path).drop("batch_id").unionByName(batch)
-            new = D.apply_changes(base, everything)
-        else:
-            new = D.apply_changes(current, batch)
-        E.write_table(new.select(*SCHEMAS["applicant_docs"].fieldNames()), state_path, "overwrite")
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
+        write_batch(batch, log, batch_id)
+        kept = written_batches(spark, log)
+        read = spark.read.schema(SCHEMAS["doc_changes"]).parquet
+        own, earlier = read(kept[batch_id]), [path for n, path in kept.items() if n < batch_id]
+        first = own.agg(F.min("change_id")).first()[0]
+        last = read(*earlier).agg(F.max("change_id")).first()[0] if earlier else None
+        late = first is not None and last is not None and first < last
+        new = D.apply_changes(base, read(*earlier, kept[batch_id])) if late else D.apply_changes(latest(batch_id), own)
+        write_batch(new.select(schema.fieldNames()), snapshots, batch_id)
 
     changes = stream_table(spark, changes_source, "doc_changes", max_files)
     query = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge) \
         .trigger(availableNow=True).start()
     query.awaitTermination()
-    if not _exists(spark, state_path):
-        return base
-    return E.read_table(spark, state_path, SCHEMAS["applicant_docs"]).select(*SCHEMAS["applicant_docs"].fieldNames())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from lendscope.session import path_exists
-
-    return path_exists(spark, path)
+    return latest(float("inf"))
