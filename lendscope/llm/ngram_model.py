@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.recurring import marked, recurring
-from lendscope.llm.words import map_texts, mix, run_hashes, whole_runs, word_hashes
+from lendscope.llm.words import map_texts, mix, run_hashes, unmix, whole_runs, word_hashes
 from lendscope.session import stored
 
 ORDER, LEAST_COUNT, DISCOUNT = 3, 3, 0.75
@@ -69,25 +70,80 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return map_texts(texts, "text", "id bigint, n bigint", work).groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _gram_counts(texts: DataFrame, order: int, least: int) -> DataFrame:
+def _most_frequent(table: DataFrame, room: int) -> tuple[DataFrame, DataFrame]:
+    """``table`` in two parts, the first with the rows of greatest ``n``, ``room`` at most."""
+    size, least = F.floor(F.log2("n") * 8), None
+    for row in sorted(table.groupBy(size.alias("size")).agg(F.count("*").alias("rows")).collect(), reverse=True):
+        room -= row["rows"]
+        if room < 0:
+            break
+        least = row["size"]
+    held = size >= least if least is not None else F.lit(False)
+    return table.where(held), table.where(~held)
+
+
+def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ``wanted`` numbers stand in the sorted ``ids``, and whether they do."""
+    at = np.minimum(np.searchsorted(ids, wanted), max(0, len(ids) - 1))
+    return at, ids[at] == wanted if len(ids) else np.zeros(len(wanted), bool)
+
+
+def _gram_counts(texts: DataFrame, words: DataFrame, order: int, least: int) -> DataFrame:
     """``id``, ``length``, ``history``, ``lower`` (without the last and the first token) and ``n`` of all runs of
-    2 to ``order`` tokens that come ``least`` times."""
-    bitmap, = recurring(texts, lambda batch: np.concatenate([ids[whole] for ids, whole in _runs(batch.column(0), order)[1:]]), least)
-    sent = texts.sparkSession.sparkContext.broadcast(bitmap)
+    2 to ``order`` tokens that come ``least`` times.
 
-    def work(batch: pa.RecordBatch) -> dict:
-        runs, found = _runs(batch.column(0), order), []
+    Runs of frequent words are counted under one number, made of the words' ranks, which takes a third of
+    the room of their hashes. Runs with another word carry the hashes of all their words.
+    """
+    bits = 63 // order
+    frequent = _most_frequent(words.where(F.col("n") >= least), min(HELD, (1 << bits) - 1))[0].toArrow()
+    ranked = frequent["id"].to_numpy()[np.argsort(-frequent["n"].to_numpy(), kind="stable")]
+    turn = np.argsort(ranked)
+    bitmap, = recurring(texts, lambda batch: np.concatenate([ids[whole] for ids, whole in _runs(batch.column(0), order)[1:]]), least)
+    sent = texts.sparkSession.sparkContext.broadcast((bitmap, ranked, turn, ranked[turn]))
+
+    def count(batch: pa.RecordBatch) -> dict:
+        bitmap, _, turn, known = sent.value
+        runs = _runs(batch.column(0), order)
+        single = runs[0][0]
+        at, hit = _places(known, single)
+        rank = np.where(hit, turn[at] + 1, 0) if len(known) else np.zeros(len(single), np.int64)
+        keys, lists, counts = [], [], []
         for length, (ids, whole) in enumerate(runs[1:], 2):
             at = np.flatnonzero(whole)
-            at = at[marked(sent.value, ids[at])]
-            unique, where, n = np.unique(ids[at], return_index=True, return_counts=True)
-            parts = runs[length - 2][0]
-            found.append((unique, np.full(len(unique), length), parts[at[where]], parts[at[where] + 1], n))
+            at = at[marked(bitmap, ids[at])]
+            packed, narrow = np.zeros(len(at), np.int64), np.ones(len(at), bool)
+            for k in range(length):
+                packed = packed << bits | rank[at + k]
+                narrow &= rank[at + k] > 0
+            unique, n = np.unique(packed[narrow], return_counts=True)
+            wide, where, more = np.unique(ids[at[~narrow]], return_index=True, return_counts=True)
+            first = at[~narrow][where]
+            keys += [unique, wide]
+            counts += [n, more]
+            lists += [pa.nulls(len(unique), pa.list_(pa.int64())), pa.ListArray.from_arrays(
+                pa.array(np.arange(len(wide) + 1) * length, pa.int32()), pa.array(single[first[:, None] + np.arange(length)].reshape(-1)))]
+        return {"key": np.concatenate(keys), "words": pa.concat_arrays(lists), "n": np.concatenate(counts)}
+
+    def unpack(batch: pa.RecordBatch) -> dict:
+        ranked = sent.value[1]
+        key, lists, n = (batch.column(k) for k in range(3))
+        key, n, narrow = key.to_numpy(), n.to_numpy(), lists.is_null().to_numpy(zero_copy_only=False)
+        ranks = key[:, None] >> bits * np.arange(order)[::-1] & (1 << bits) - 1
+        length = np.where(narrow, (ranks > 0).sum(axis=1), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        found = []
+        for k in range(2, order + 1):
+            short, long = narrow & (length == k), ~narrow & (length == k)
+            ids = np.concatenate([ranked[ranks[short, order - k:].reshape(-1) - 1], lists.filter(pa.array(long)).flatten().to_numpy()])
+            tokens = unmix(ids.view(np.uint64))
+            parts = run_hashes(tokens, k - 1).view(np.int64)
+            found.append((run_hashes(tokens, k).view(np.int64)[::k], np.full(len(ids) // k, k), parts[::k], parts[1::k],
+                          np.concatenate([n[short], n[long]])))
         return dict(zip(("id", "length", "history", "lower", "n"), map(np.concatenate, zip(*found, strict=True)), strict=True))
 
-    counted = map_texts(texts, "text", "id bigint, length int, history bigint, lower bigint, n bigint", work).groupBy("id").agg(
-        *(F.first(c).alias(c) for c in ("length", "history", "lower")), F.sum("n").alias("n"))
-    return stored(counted.where(F.col("n") >= least))
+    counted = map_texts(texts, "text", "key bigint, words array<bigint>, n bigint", count).groupBy("key", "words").agg(F.sum("n").alias("n"))
+    return map_texts(stored(counted.where(F.col("n") >= least)).select("key", "words", "n"), None,
+                     "id bigint, length int, history bigint, lower bigint, n bigint", unpack)
 
 
 @dataclass
@@ -104,7 +160,7 @@ def learn_model(texts: DataFrame, text: str = "text", order: int = ORDER, least:
     """The weights of all words, and of all n-grams of 2 to ``order`` tokens that come ``least`` times (2 to 255)."""
     texts = texts.select(F.col(text).alias("text"))
     words = stored(_word_counts(texts))
-    counted = _gram_counts(texts, order, least)
+    counted = _gram_counts(texts, words, order, least)
     is_word = F.col("id") != _START_ID
     tokens, distinct = words.where(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = words.select("id", "n", ((F.col("n") + 1) / (tokens + distinct + 1)).alias("p"), is_word.cast("int").alias("known"),
@@ -127,26 +183,13 @@ def learn_model(texts: DataFrame, text: str = "text", order: int = ORDER, least:
     return Model(stored(weights), tokens, distinct)
 
 
-def _most_frequent(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``weights`` in two parts, the first with the most frequent ones, ``HELD`` at most."""
-    size = F.floor(F.log2("n") * 8)
-    room, least = HELD, None
-    for row in sorted(weights.groupBy(size.alias("size")).agg(F.count("*").alias("rows")).collect(), reverse=True):
-        room -= row["rows"]
-        if room < 0:
-            break
-        least = row["size"]
-    held = size >= least if least is not None else F.lit(False)
-    return weights.where(held), weights.where(~held)
-
-
 def log_probabilities(df: DataFrame, model: Model, text: str = "text", key: str = "doc_id", order: int = ORDER) -> DataFrame:
     """``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
     ``base_score`` is the log10 probability by single words with one added to each count, ``score`` that by
     the automaton. The end of a text is a token, so null and empty texts have one. Rows repeat as they come.
     """
-    held, rest = _most_frequent(model.weights)
+    held, rest = _most_frequent(model.weights, HELD)
     table = held.select("id", "known", "base", "added").toArrow()
     turn = np.argsort(table["id"].to_numpy())
     sent = df.sparkSession.sparkContext.broadcast(([table[c].to_numpy()[turn] for c in table.column_names], _bitmap(rest)))
@@ -163,8 +206,7 @@ def log_probabilities(df: DataFrame, model: Model, text: str = "text", key: str
                 sizes = np.diff(np.append(starts, len(runs)))
                 row_of = np.repeat(np.arange(rows), sizes)
             runs, row = runs[whole], row_of[:len(runs)][whole]
-            at = np.minimum(np.searchsorted(ids, runs), max(0, len(ids) - 1))
-            hit = ids[at] == runs if len(ids) else np.zeros(len(runs), bool)
+            at, hit = _places(ids, runs)
             for total, value in zip(found, values, strict=True):
                 total += np.bincount(row[hit], value[at[hit]], rows)
             more = ~hit
