@@ -1,7 +1,8 @@
 """Log-probabilities of texts under a backoff n-gram model held as a distributed weighted automaton.
 
 The states are histories, the arcs the words that follow them often enough; a failure arc falls back to a
-shorter history at the price of the mass that the arcs left over. Words and n-grams are 64-bit hashes.
+shorter history at the price of the mass that the arcs left over. An n-gram of frequent words is the number
+that its words' ranks make side by side, so its parts follow by shifting; others are 63-bit hashes below zero.
 
 A text's path through the automaton adds up to one weight for each of its n-grams: what its arc adds to
 the shorter history's, and the price of falling back from the state it leads to. So all n-grams seen
@@ -16,17 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.recurring import marked, recurring
-from lendscope.llm.words import map_texts, mix, run_hashes, unmix, whole_runs, word_hashes
+from lendscope.llm.words import map_texts, mix, run_hashes, whole_runs, word_hashes
 from lendscope.session import stored
 
 ORDER, LEAST_COUNT, DISCOUNT = 3, 3, 0.75
 #: Weights that executors hold at most, and bits of the bitmap (a power of two, 32,768 at least).
 HELD, BITS = 1 << 20, 1 << 27
+#: N-grams' numbers modulo this (odd and far from a power of two) are their bits.
+_SPREAD = 127_000_001
 
 _START, _END = mix(np.array([1, 2], np.uint64))
 _START_ID = int(run_hashes(np.array([_START]), 1).view(np.int64)[0])
@@ -47,7 +49,7 @@ def _runs(texts: pa.Array, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _bitmap(ids: DataFrame) -> np.ndarray:
     """Bits set for every ``id``; others may share them."""
-    bit = F.col("id").bitwiseAND(F.lit(BITS - 1))
+    bit = F.pmod("id", F.lit(_SPREAD))
     pages = ids.groupBy(F.shiftright(bit, 15).alias("page")).agg(
         F.bitmap_construct_agg(bit.bitwiseAND(F.lit(_PAGE - 1))).alias("bits")).toArrow()
     found = np.zeros((BITS // _PAGE, _PAGE // 8), np.uint8)
@@ -57,7 +59,7 @@ def _bitmap(ids: DataFrame) -> np.ndarray:
 
 
 def _maybe(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    bit = ids & (BITS - 1)
+    bit = ids % _SPREAD
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -88,62 +90,58 @@ def _places(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, ids[at] == wanted if len(ids) else np.zeros(len(wanted), bool)
 
 
-def _gram_counts(texts: DataFrame, words: DataFrame, order: int, least: int) -> DataFrame:
-    """``id``, ``length``, ``history``, ``lower`` (without the last and the first token) and ``n`` of all runs of
-    2 to ``order`` tokens that come ``least`` times.
+@dataclass
+class Ranks:
+    """Ranks from 1 of frequent words, by their sorted hashes; ``bits`` of a number hold one."""
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+    bits: int
+
+    def numbered(self, runs: list[np.ndarray]) -> list[np.ndarray]:
+        """The numbers of runs of 1, 2 and more words, given their hashes."""
+        at, hit = _places(self.hashes, runs[0])
+        rank = np.where(hit, self.ranks[at], 0) if len(self.ranks) else np.zeros(len(runs[0]), np.int64)
+        found, packed, ranked = [], rank, rank > 0
+        for length, hashes in enumerate(runs, 1):
+            if length > 1:
+                last = rank[length - 1:]
+                packed, ranked = packed[:len(last)] << self.bits | last, ranked[:len(last)] & (last > 0)
+            found.append(np.where(ranked, packed, hashes | np.iinfo(np.int64).min))
+        return found
+
+
+def _ranks(words: DataFrame, order: int) -> Ranks:
+    bits = 63 // order
+    frequent = _most_frequent(words, min(HELD, (1 << bits) - 1))[0].select("id", "n").toArrow()
+    hashes = frequent["id"].to_numpy()[np.lexsort((frequent["id"].to_numpy(), -frequent["n"].to_numpy()))]
+    turn = np.argsort(hashes)
+    return Ranks(hashes[turn], turn + 1, bits)
+
+
+def _gram_counts(texts: DataFrame, ranks: Ranks, order: int, least: int) -> DataFrame:
+    """``id``, ``length`` and ``n`` of all runs of 2 to ``order`` tokens that come ``least`` times.
 
-    Runs of frequent words are counted under one number, made of the words' ranks, which takes a third of
-    the room of their hashes. Runs with another word carry the hashes of all their words.
+    ``history`` and ``lower`` (without the last and the first token) are null where they follow from the ``id``.
     """
-    bits = 63 // order
-    frequent = _most_frequent(words.where(F.col("n") >= least), min(HELD, (1 << bits) - 1))[0].toArrow()
-    ranked = frequent["id"].to_numpy()[np.argsort(-frequent["n"].to_numpy(), kind="stable")]
-    turn = np.argsort(ranked)
     bitmap, = recurring(texts, lambda batch: np.concatenate([ids[whole] for ids, whole in _runs(batch.column(0), order)[1:]]), least)
-    sent = texts.sparkSession.sparkContext.broadcast((bitmap, ranked, turn, ranked[turn]))
-
-    def count(batch: pa.RecordBatch) -> dict:
-        bitmap, _, turn, known = sent.value
-        runs = _runs(batch.column(0), order)
-        single = runs[0][0]
-        at, hit = _places(known, single)
-        rank = np.where(hit, turn[at] + 1, 0) if len(known) else np.zeros(len(single), np.int64)
-        keys, lists, counts = [], [], []
-        for length, (ids, whole) in enumerate(runs[1:], 2):
-            at = np.flatnonzero(whole)
-            at = at[marked(bitmap, ids[at])]
-            packed, narrow = np.zeros(len(at), np.int64), np.ones(len(at), bool)
-            for k in range(length):
-                packed = packed << bits | rank[at + k]
-                narrow &= rank[at + k] > 0
-            unique, n = np.unique(packed[narrow], return_counts=True)
-            wide, where, more = np.unique(ids[at[~narrow]], return_index=True, return_counts=True)
-            first = at[~narrow][where]
-            keys += [unique, wide]
-            counts += [n, more]
-            lists += [pa.nulls(len(unique), pa.list_(pa.int64())), pa.ListArray.from_arrays(
-                pa.array(np.arange(len(wide) + 1) * length, pa.int32()), pa.array(single[first[:, None] + np.arange(length)].reshape(-1)))]
-        return {"key": np.concatenate(keys), "words": pa.concat_arrays(lists), "n": np.concatenate(counts)}
-
-    def unpack(batch: pa.RecordBatch) -> dict:
-        ranked = sent.value[1]
-        key, lists, n = (batch.column(k) for k in range(3))
-        key, n, narrow = key.to_numpy(), n.to_numpy(), lists.is_null().to_numpy(zero_copy_only=False)
-        ranks = key[:, None] >> bits * np.arange(order)[::-1] & (1 << bits) - 1
-        length = np.where(narrow, (ranks > 0).sum(axis=1), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        found = []
-        for k in range(2, order + 1):
-            short, long = narrow & (length == k), ~narrow & (length == k)
-            ids = np.concatenate([ranked[ranks[short, order - k:].reshape(-1) - 1], lists.filter(pa.array(long)).flatten().to_numpy()])
-            tokens = unmix(ids.view(np.uint64))
-            parts = run_hashes(tokens, k - 1).view(np.int64)
-            found.append((run_hashes(tokens, k).view(np.int64)[::k], np.full(len(ids) // k, k), parts[::k], parts[1::k],
-                          np.concatenate([n[short], n[long]])))
-        return dict(zip(("id", "length", "history", "lower", "n"), map(np.concatenate, zip(*found, strict=True)), strict=True))
-
-    counted = map_texts(texts, "text", "key bigint, words array<bigint>, n bigint", count).groupBy("key", "words").agg(F.sum("n").alias("n"))
-    return map_texts(stored(counted.where(F.col("n") >= least)).select("key", "words", "n"), None,
-                     "id bigint, length int, history bigint, lower bigint, n bigint", unpack)
+    sent = texts.sparkSession.sparkContext.broadcast((bitmap, ranks))
+
+    def work(batch: pa.RecordBatch) -> dict:
+        bitmap, ranks = sent.value
+        hashes, whole = zip(*_runs(batch.column(0), order), strict=True)
+        runs, found = ranks.numbered(hashes), []
+        for length in range(2, order + 1):
+            at = np.flatnonzero(whole[length - 1])
+            at = at[marked(bitmap, hashes[length - 1][at])]
+            ids, where, n = np.unique(runs[length - 1][at], return_index=True, return_counts=True)
+            parts = runs[length - 2]
+            found.append((ids, np.full(len(ids), length), parts[at[where]], parts[at[where] + 1], n))
+        ids, length, history, lower, n = map(np.concatenate, zip(*found, strict=True))
+        return {"id": ids, "length": length, "history": pa.array(history, mask=ids > 0), "lower": pa.array(lower, mask=ids > 0), "n": n}
+
+    counted = map_texts(texts, "text", "id bigint, length int, history bigint, lower bigint, n bigint", work)
+    return stored(counted.groupBy("id", "length", "history", "lower").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 @dataclass
@@ -152,6 +150,7 @@ class Model:
     ``tokens`` and ``distinct`` count the training text's words and ends."""
 
     weights: DataFrame
+    ranks: Ranks
     tokens: int
     distinct: int
 
@@ -159,28 +158,37 @@ class Model:
 def learn_model(texts: DataFrame, text: str = "text", order: int = ORDER, least: int = LEAST_COUNT) -> Model:
     """The weights of all words, and of all n-grams of 2 to ``order`` tokens that come ``least`` times (2 to 255)."""
     texts = texts.select(F.col(text).alias("text"))
-    words = stored(_word_counts(texts))
-    counted = _gram_counts(texts, words, order, least)
     is_word = F.col("id") != _START_ID
+    words = stored(_word_counts(texts).withColumn("known", is_word.cast("int")))
     tokens, distinct = words.where(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    level = words.select("id", "n", ((F.col("n") + 1) / (tokens + distinct + 1)).alias("p"), is_word.cast("int").alias("known"),
-                         F.when(is_word, F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"), F.lit(0.0).alias("gain"))
+    ranks = _ranks(words, order)
+    counted = _gram_counts(texts, ranks, order, least)
+    numbered = map_texts(words.select("id", "n", "known"), None, "id bigint, n bigint, known int", lambda batch: {
+        "id": ranks.numbered([batch.column(0).to_numpy()])[0], "n": batch.column(1), "known": batch.column(2)})
+    level = stored(numbered.select(
+        "id", "n", "known", ((F.col("n") + 1) / (tokens + distinct + 1)).alias("p"), F.lit(0.0).alias("gain")))
     levels = []
     for length in range(2, order + 1):
-        grams = counted.where(F.col("length") == length)
-        arcs = stored(grams.join(level.select(F.col("id").alias("history"), F.col("n").alias("seen")), "history")
-                .join(level.select(F.col("id").alias("lower"), F.col("p").alias("q")), "lower")
-                .select("id", "history", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("p"), "q"))
+        history = F.coalesce("history", F.shiftright("id", ranks.bits))
+        lower = F.coalesce("lower", F.col("id").bitwiseAND(F.lit((1 << ranks.bits * (length - 1)) - 1)))
+        arcs = stored(counted.where(F.col("length") == length)
+                      .join(level.select(F.col("id").alias("_lower"), F.col("p").alias("q")), lower == F.col("_lower"))
+                      .select("id", "history", "n", "q")
+                      .join(level.select(F.col("id").alias("_history"), F.col("n").alias("seen")), history == F.col("_history"))
+                      .select("id", "history", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("p"), "q"))
         left = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-6))
-        failure = stored(arcs.groupBy("history").agg(F.log10(left("p") / left("q")).alias("cost")))
-        levels.append(level.join(failure.withColumnRenamed("history", "id"), "id", "left").select(
-            "id", "n", "known", "base", (F.col("gain") + F.coalesce("cost", F.lit(0.0))).alias("added")))
-        level = arcs.join(failure, "history").select(
-            "id", "n", "p", F.lit(0).alias("known"), F.lit(0.0).alias("base"), (F.log10(F.col("p") / F.col("q")) - F.col("cost")).alias("gain"))
-    weights = level.select("id", "n", "known", "base", F.col("gain").alias("added"))
+        failure = stored(arcs.groupBy(history.alias("state")).agg(F.log10(left("p") / left("q")).alias("cost")))
+        levels.append(level.join(failure.withColumnRenamed("state", "id"), "id", "left").select(
+            "id", "n", "known", (F.col("gain") + F.coalesce("cost", F.lit(0.0))).alias("added")))
+        level = arcs.select("id", "history", "n", "p", F.log10(F.col("p") / F.col("q")).alias("gain")).join(
+            failure, history == F.col("state")).select("id", "n", F.lit(0).alias("known"), "p", (F.col("gain") - F.col("cost")).alias("gain"))
+        if length < order:
+            level = stored(level)
+    weights = level.select("id", "n", "known", F.col("gain").alias("added"))
     for other in levels:
         weights = weights.unionByName(other)
-    return Model(stored(weights), tokens, distinct)
+    base = F.when(F.col("known") == 1, F.log10(F.col("n") + 1)).otherwise(0.0)
+    return Model(stored(weights).withColumn("base", base), ranks, tokens, distinct)
 
 
 def log_probabilities(df: DataFrame, model: Model, text: str = "text", key: str = "doc_id", order: int = ORDER) -> DataFrame:
@@ -192,19 +200,19 @@ def log_probabilities(df: DataFrame, model: Model, text: str = "text", key: str
     held, rest = _most_frequent(model.weights, HELD)
     table = held.select("id", "known", "base", "added").toArrow()
     turn = np.argsort(table["id"].to_numpy())
-    sent = df.sparkSession.sparkContext.broadcast(([table[c].to_numpy()[turn] for c in table.column_names], _bitmap(rest)))
+    sent = df.sparkSession.sparkContext.broadcast(
+        ([table[c].to_numpy()[turn] for c in table.column_names], _bitmap(rest), model.ranks))
     kind = df.schema[key].dataType.simpleString()
     sums = ("known", "base", "added")
 
     def score(batch: pa.RecordBatch) -> dict:
-        (ids, *values), bitmap = sent.value
+        (ids, *values), bitmap, ranks = sent.value
         rows = batch.num_rows
         found, others, other_rows = np.zeros((3, rows)), [], []
-        for length, (runs, whole) in enumerate(_runs(batch.column(1), order), 1):
-            if length == 1:
-                starts = np.flatnonzero(runs == _START_ID)
-                sizes = np.diff(np.append(starts, len(runs)))
-                row_of = np.repeat(np.arange(rows), sizes)
+        hashes, within = zip(*_runs(batch.column(1), order), strict=True)
+        sizes = np.diff(np.append(np.flatnonzero(hashes[0] == _START_ID), len(hashes[0])))
+        row_of = np.repeat(np.arange(rows), sizes)
+        for runs, whole in zip(ranks.numbered(hashes), within, strict=True):
             runs, row = runs[whole], row_of[:len(runs)][whole]
             at, hit = _places(ids, runs)
             for total, value in zip(found, values, strict=True):

@@ -1,7 +1,7 @@
 """Which hashes of a corpus recur, as a bitmap of fixed size that every executor can hold.
 
 Most word runs of a corpus stand in one text only. Counting them one row each costs more shuffle than the
-texts themselves; here they travel as packed four-byte numbers, and only those marked as recurring need
+texts themselves; here they travel as packed differences of sorted four-byte numbers, and only those marked as recurring need
 rows of their own afterwards. Distinct hashes may share a place, so a mark can be wrong, a missing mark can't.
 """
 
@@ -28,7 +28,16 @@ def _packed(hashes: np.ndarray) -> dict:
     bounds = np.append(np.searchsorted(places, regions * _PLACES), len(places))
     regions = regions[np.diff(bounds) > 0]
     data = (places & np.uint64(_PLACES - 1)).astype(np.uint32)
-    return {"region": regions, "places": pa.array([data[bounds[r]:bounds[r + 1]].tobytes() for r in regions], pa.binary())}
+    return {"region": regions, "places": pa.array([_differences(data[bounds[r]:bounds[r + 1]]) for r in regions], pa.binary())}
+
+
+def _differences(places: np.ndarray) -> bytes:
+    """Sorted places as steps, all lowest bytes first: the higher ones are mostly zero, which compresses well."""
+    return np.diff(places, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _summed(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(steps.reshape(4, -1).T).view(np.uint32).reshape(-1), dtype=np.uint32)
 
 
 def _counted(batches: Iterator[pa.RecordBatch], least: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +68,7 @@ def _counted(batches: Iterator[pa.RecordBatch], least: tuple[int, ...]) -> Itera
                     seen = count()
                     yield row()
                 region, seen = number, seen[:0]
-            waiting.append(np.frombuffer(places.as_buffer(), np.uint32))
+            waiting.append(_summed(np.frombuffer(places.as_buffer(), np.uint8)))
             if sum(map(len, waiting)) > _BUFFER:
                 seen = count()
     if region is not None:

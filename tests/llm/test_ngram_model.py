@@ -97,10 +97,8 @@ def test_no_rows(spark):
 
 def test_sequences_of_rare_words_weigh_the_same_as_those_of_ranked_ones(spark, monkeypatch):
     texts = spark.createDataFrame([("the cat sat on the mat",), ("the cat ran",), ("a dog sat on a cat",)] * 4, "text string")
-    weights = lambda: {r["id"]: (r["n"], r["base"], r["added"]) for r in learn_model(texts).weights.collect()}
+    weights = lambda: sorted((r["n"], r["known"], round(r["base"], 9), round(r["added"], 9)) for r in learn_model(texts).weights.collect())
     ranked = weights()
     for held in (0, 4):
         monkeypatch.setattr(ngram_model, "HELD", held)
-        rare = weights()
-        assert rare.keys() == ranked.keys()
-        assert all(rare[k] == pytest.approx(ranked[k]) for k in ranked)
+        assert weights() == ranked

@@ -26,8 +26,3 @@ def test_long_texts_are_hashed_in_segments(monkeypatch):
     assert (whole == parts).all()
     again = words.run_hashes(whole, 5)
     assert len(again) == 4996 and again[0] == again[97] and len(set(again)) == 97
-
-
-def test_unmix_gives_the_values_before_mix():
-    values = np.random.default_rng(1).integers(0, 2**64, 1000, dtype=np.uint64)
-    assert (words.unmix(words.mix(values)) == values).all()
