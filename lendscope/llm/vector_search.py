@@ -1,7 +1,8 @@
 """Nearest neighbours by cosine, with inverted lists and an adaptive scan of dimensions.
 
 Vectors are scaled to length one and dealt to lists by their nearest centre. A query looks into the lists
-nearest to it. There, vectors are rotated at random, so that a few dimensions tell how far a whole vector is
+nearest to it first, and then into every other one that is wide and near enough to hold a vector nearer than
+those found: marked clusters leave few such lists, even spread leaves most. There, vectors are rotated at random, so that a few dimensions tell how far a whole vector is
 likely to be; after each block of columns, candidates that are almost certainly too far are abandoned.
 Scores are computed afresh from the original vectors in double precision.
 """
@@ -19,9 +20,8 @@ from pyspark.sql import functions as F
 #: Vectors that centres are found from at most; every vector is put into a list.
 SAMPLE_ROWS = 20_000
 MOST_LISTS = 2048
-#: Lists that a query looks into at least, and the share of all lists. Embeddings without marked clusters
-#: need as many for nine in ten neighbours to be found; clustered ones do with a tenth.
-LEAST_PROBED, PROBED_SHARE = 40, 0.65
+#: Lists that a query looks into first, at least, and the share of all lists. They set how near others must be.
+LEAST_PROBED, PROBED_SHARE = 8, 0.1
 #: Vectors and queries that are compared in one task at most.
 CHUNK_ROWS = 4000
 #: Columns of a block, and how sure a test must be: larger values abandon later.
@@ -107,27 +107,35 @@ def nearest_neighbours(df: DataFrame, queries: Column, k: int = 5, key: str = "v
     centres = find_centres(sample, int(min(MOST_LISTS, max(1, total**0.5), len(sample))))
     sent = spark.sparkContext.broadcast(centres)
 
-    def deal(batches: Iterator[pa.RecordBatch], probes: int) -> Iterator[pa.RecordBatch]:
+    def angles(vectors: pa.Array) -> np.ndarray:
+        return np.arccos(np.clip(_unit(_matrix(vectors)) @ sent.value.T, -1, 1))
+
+    def own_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                close = _unit(_matrix(batch.column(1))) @ sent.value.T
-                lists = np.argsort(-close, axis=1, kind="stable")[:, :probes]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(lists.astype(np.int32)))], [*batch.schema.names, "lists"])
-
-    listed = held.select("first", "vector").mapInArrow(lambda b: deal(b, 1), "first bigint, vector array<double>, lists array<int>")
-    listed = listed.select("first", "vector", F.col("lists")[0].alias("list")).checkpoint()
+                angle = angles(batch.column(1))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(angle.argmin(axis=1).astype(np.int32)), pa.array(angle.min(axis=1))],
+                                                 [*batch.schema.names, "list", "angle"])
+
+    listed = held.select("first", "vector").mapInArrow(own_list, "first bigint, vector array<double>, list int, angle double").checkpoint()
+    radius = np.full(len(centres), -np.inf)
+    for row in listed.groupBy("list").agg(F.max("angle")).collect():
+        radius[row[0]] = row[1]
     probes = max(LEAST_PROBED, int(PROBED_SHARE * len(centres)))
-    asking = rows.where("asks").select("id", "vector").groupBy("vector").agg(F.min("id").alias("query"))
-    asking = asking.select("query", "vector").mapInArrow(lambda b: deal(b, probes), "query bigint, vector array<double>, lists array<int>")
-    asking = asking.select("query", "vector", F.explode("lists").alias("list")).checkpoint()
 
-    # Large lists, and lists that many ask for, are cut into chunks that are compared apart.
-    sizes = listed.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks")).join(
-        asking.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("parts")), "list")
-    sizes = F.broadcast(sizes)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = listed.join(sizes, "list").withColumn("chunk", F.pmod(F.xxhash64("first"), "chunks")).withColumn("part", every("parts"))
-    right = asking.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("query"), "parts")).withColumn("chunk", every("chunks"))
+    def lists_to_ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest lists of a query without a ``limit``, else the others that may hold a vector within that angle."""
+        for batch in batches:
+            if batch.num_rows:
+                angle, limit = angles(batch.column(1)), batch.column(2).to_numpy(zero_copy_only=False)[:, None]
+                first = np.argsort(np.argsort(angle, axis=1, kind="stable"), axis=1) < probes
+                ask = np.where(np.isnan(limit), first, ~first & (angle - radius <= limit + 1e-6))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([np.flatnonzero(a).astype(np.int32) for a in ask], pa.list_(pa.int32()))],
+                                                 ["query", "vector", "lists"])
+
+    def asked_lists(asking: DataFrame) -> DataFrame:
+        lists = asking.select("query", "vector", "limit").mapInArrow(lists_to_ask, "query bigint, vector array<double>, lists array<int>")
+        return lists.select("query", "vector", F.explode("lists").alias("list")).checkpoint()
 
     def compare(vectors: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(vectors) or not len(asked):
@@ -144,9 +152,25 @@ def nearest_neighbours(df: DataFrame, queries: Column, k: int = 5, key: str = "v
         score[odd] = (own_unit[rows[odd]] * wanted_unit[which[odd]]).sum(axis=1)
         return pd.DataFrame({"query": asked["query"].to_numpy()[which], "first": vectors["first"].to_numpy()[rows], "score": score})
 
-    at = ["list", "chunk", "part"]
-    near = left.select(*at, "first", "vector").groupBy(*at).cogroup(right.select(*at, "query", "vector").groupBy(*at)).applyInPandas(
-        compare, "query bigint, first bigint, score double")
+    def found_in(asking: DataFrame) -> DataFrame:
+        # Large lists, and lists that many ask for, are cut into chunks that are compared apart.
+        sizes = listed.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks")).join(
+            asking.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("parts")), "list")
+        sizes = F.broadcast(sizes)
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        left = listed.join(sizes, "list").withColumn("chunk", F.pmod(F.xxhash64("first"), "chunks").cast("int")).withColumn("part", every("parts"))
+        right = asking.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("query"), "parts").cast("int")).withColumn("chunk", every("chunks"))
+        # Both sides need keys of one type: equal numbers of different types are dealt to different partitions.
+        at = ["list", "chunk", "part"]
+        return left.select(*at, "first", "vector").groupBy(*at).cogroup(right.select(*at, "query", "vector").groupBy(*at)).applyInPandas(
+            compare, "query bigint, first bigint, score double")
+
+    asking = rows.where("asks").select("id", "vector").groupBy("vector").agg(F.min("id").alias("query"))
+    near = found_in(asked_lists(asking.withColumn("limit", F.lit(None).cast("double")))).checkpoint()
+    # The query's own vector is among the k + 1 nearest; with fewer found, every list may hold one.
+    scores = near.groupBy("query").agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
+    limit = F.coalesce(F.acos(F.greatest(F.least(F.get("scores", F.lit(k)), F.lit(1.0)), F.lit(-1.0))), F.lit(4.0))
+    near = near.unionByName(found_in(asked_lists(asking.join(scores, "query", "left").withColumn("limit", limit))))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     near = (near.join(held.select("first", "ids"), "first").select("query", "score", F.explode("ids").alias("id"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank"))

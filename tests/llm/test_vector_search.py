@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm import vector_search
 from lendscope.llm.vector_search import embedding_neighbours, nearest_neighbours
+from lendscope.session import sql_settings
 
 
 def brute_force(ids, vectors, queries, k=5):
@@ -54,3 +55,13 @@ def test_one_short_vector_with_the_smallest_key(spark):
     rows = [(0, [1.0, 2.0])] + [(i, [float(i), 1.0, float(i % 7)]) for i in range(1, 60)]
     got = nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 50 == 0)
     assert [(r["query_id"], r["rank"]) for r in got.orderBy("rank").collect()] == [(50, k) for k in range(1, 6)]
+
+
+def test_every_neighbour_of_evenly_spread_vectors(spark):
+    vectors = np.random.default_rng(3).standard_normal((6000, 24))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    # Many partitions that stay apart, as with large tables.
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}):
+        got = nearest_neighbours(frame, F.col("vec_id") % 50 == 0).toPandas().sort_values(["query_id", "rank"])
+    found, want = got.groupby("query_id")["vec_id"].apply(list).to_dict(), brute_force(range(6000), vectors, range(0, 6000, 50))
+    assert np.mean([len(set(found[q]) & set(want[q])) / 5 for q in want]) > 0.98
