@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendscope.models.booster import BoostedModel
 from lendscope.operators.metrics import score_bands
+from lendscope.session import is_folder
 from lendscope.sources import documents as D
 from lendscope.sources.tables import SCHEMAS
 
@@ -22,14 +23,14 @@ from lendscope.sources.tables import SCHEMAS
 def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name``.
 
-    ``path`` is either a folder that receives new files of the table, or a
-    single ``<name>.parquet`` file inside a shared folder, in which case the
-    folder is watched for files of that name only.
+    ``path`` is either a folder that receives new files of the table, whatever
+    its name, or a single ``<name>.parquet`` file inside a shared folder, in
+    which case the folder is watched for files of that name only.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.rstrip("/").endswith(".parquet"):
+    if path.rstrip("/").endswith(".parquet") and not is_folder(spark, path):
         folder, _, file_name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
