@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.models.booster import BoostedModel, BoostParams, Tree, fit_binning
+from lendscope.models.histograms import add_sums, byte_rows, next_nodes, spread, walk
 from lendscope.session import sql_settings, stored
 
 BLOCK_ROWS = 16_384
-#: Rounds after which margins are written down; until then they are the written ones plus the trees since.
+#: Rounds after which margins are written down; until then they are only held in memory.
 KEEP_EVERY = 10
 _BLOCK = "keys binary, bins binary, labels binary, fitted binary, margins binary"
 
@@ -43,19 +44,15 @@ class _Trees:
         shape = (models, 2 ** (depth + 1) - 1)
         return _Trees(np.full(shape, -1), np.zeros(shape, int), np.zeros(shape, bool), np.zeros(shape), np.zeros(shape))
 
-    def nodes(self, bins: np.ndarray, levels: int) -> np.ndarray:
-        """The node that each row reaches in each model's tree after at most ``levels`` steps."""
-        model, row = np.arange(len(self.feature))[None, :], np.arange(len(bins))[:, None]
-        node = np.zeros((len(bins), len(self.feature)), int)
-        for _ in range(levels):
-            feature = self.feature[model, node]
-            value = bins[row, np.maximum(feature, 0)].astype(int)
-            left = np.where(value == 0, self.missing_left[model, node], value - 1 <= self.threshold[model, node])
-            node = np.where(feature < 0, node, 2 * node + 2 - left)
-        return node
+    def after(self, slots: int) -> np.ndarray:
+        """The node that follows each node, by model, node and bin (0 for a missing value)."""
+        bins = np.arange(slots)
+        return next_nodes(self.feature, np.where(bins == 0, self.missing_left[..., None], bins - 1 <= self.threshold[..., None]))
 
     def values(self, bins: np.ndarray) -> np.ndarray:
-        return self.leaf[np.arange(len(self.feature))[None, :], self.nodes(bins, int(math.log2(self.leaf.shape[1] + 1)) - 1)]
+        """The leaf value that each row reaches in each model's tree."""
+        after, levels = self.after(256), int(math.log2(self.leaf.shape[1] + 1)) - 1
+        return np.stack([leaf[walk(bins, f, a, levels)] for leaf, f, a in zip(self.leaf, self.feature, after, strict=True)], axis=1)
 
 
 class _Block:
@@ -118,7 +115,7 @@ def _pack(batches: Iterator[pa.RecordBatch], base: float, models: int) -> Iterat
         for at in range(0, batch.num_rows, BLOCK_ROWS):
             part = batch.slice(at, BLOCK_ROWS)
             keys = part.column(0).to_numpy()
-            bins = (part.column(1).flatten().to_numpy() + 1).astype(np.uint8)
+            bins = byte_rows(part.column(1), np.uint16).astype(np.uint8)
             labels, fitted = part.column(2).to_numpy(), part.column(3).to_numpy(zero_copy_only=False)
             margins = np.full((len(keys), models), base)
             yield pa.RecordBatch.from_pydict({
@@ -139,35 +136,34 @@ def train_side_by_side(frame: DataFrame, features: Sequence[str], params: list[B
            for p in params) or shared.bins > 254:
         raise ValueError("models that grow side by side need equal rounds, bins (254 at most) and sampling shares")
     depth, models, width = max(p.depth for p in params), len(params), len(features)
-    rows = frame.select(F.col(key).cast("bigint").alias("key"), F.col(label).cast("double").alias("label"), F.col(fitted).alias("fitted"), *features)
+    rows = frame.select(F.col(key).cast("bigint").alias("key"), F.col(label).cast("double").alias("label"), F.col(fitted).alias("fitted"), *features).persist()
     binning = fit_binning(rows.where("fitted"), features, shared.bins)
-    mean = min(max(rows.where("fitted").agg(F.avg("label")).first()[0] or 0.5, 1e-6), 1 - 1e-6)
+    count, mean = rows.agg(F.count(F.lit(1)), F.avg(F.when(F.col("fitted"), F.col("label")))).first()
+    mean = min(max(mean or 0.5, 1e-6), 1 - 1e-6)
     base = math.log(mean / (1 - mean))
-    packed = rows.select("key", binning.bins_column(), "label", "fitted").mapInArrow(lambda b: _pack(b, base, models), _BLOCK)
-    blocks = stored(packed).persist()
+    packed = spread(rows, count, "key").select("key", binning.bins_column(), "label", "fitted").mapInArrow(
+        lambda b: _pack(b, base, models), _BLOCK)
+    with sql_settings(frame.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCK_ROWS)}):
+        blocks = stored(packed).persist()
+    rows.unpersist()
     slots = max(binning.n_bins(f) for f in features) + 1
     trees: list[_Trees] = []
 
-    def level_splits(level: int, tree: _Trees, since: list[_Trees], number: int, columns: list[int]) -> dict[int, dict]:
+    def level_splits(level: int, tree: _Trees, number: int, columns: list[int]) -> dict[int, dict]:
         first, nodes = 2**level - 1, 2**level
 
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((models, nodes * len(columns) * slots, 3))
+            total, after = np.zeros((models, 3, len(columns), nodes * slots)), tree.after(slots)
             for batch in batches:
                 for row in batch.to_pylist():
                     block = _Block(row, width, models)
                     take = block.fitted & _in_sample(block.keys, shared.seed + number, shared.row_fraction)
-                    bins = block.bins[take]
-                    margins = block.margins[take] + sum(t.values(bins) for t in since)
-                    p = 1 / (1 + np.exp(-margins))
-                    g, h = p - block.labels[take, None], p * (1 - p)
-                    node = tree.nodes(bins, level) - first
-                    cell = np.arange(len(columns)) * slots + bins[:, columns]
+                    bins, labels, margins = block.bins[take], block.labels[take], block.margins[take]
                     for model in range(models):
-                        here = np.flatnonzero(node[:, model] >= 0)
-                        at = (node[here, model, None] * len(columns) * slots + cell[here]).reshape(-1)
-                        for k, values in enumerate((g[here, model], h[here, model], np.ones(len(here)))):
-                            total[model, :, k] += np.bincount(at, np.repeat(values, len(columns)), total.shape[1])
+                        p = 1 / (1 + np.exp(-margins[:, model]))
+                        node = walk(bins, tree.feature[model], after[model], level) - first
+                        here = slice(None) if (node >= 0).all() else node >= 0
+                        add_sums(total[model], node[here], slots, bins[here], columns, (p - labels)[here], (p * (1 - p))[here])
             yield pa.RecordBatch.from_pydict({"model": pa.array(range(models), pa.int32()), "sums": pa.array([t.tobytes() for t in total], pa.binary())})
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +172,8 @@ def train_side_by_side(frame: DataFrame, features: Sequence[str], params: list[B
                 for model, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                     totals[model] = totals.get(model, 0) + np.frombuffer(values)
             for model, values in totals.items():
-                best = _best_splits(values.reshape(nodes, len(columns), slots, 3), columns, params[model])
+                sums = values.reshape(3, len(columns), nodes, slots).transpose(2, 1, 3, 0)
+                best = _best_splits(sums, columns, params[model])
                 yield pa.RecordBatch.from_pydict({"model": pa.array([model], pa.int32()), **{
                     name: pa.array([np.ravel(array).astype(float).tolist()]) for name, array in best.items()}})
 
@@ -185,13 +182,19 @@ def train_side_by_side(frame: DataFrame, features: Sequence[str], params: list[B
                     "gain array<double>, own array<double>, sides array<double>").toArrow())
         return {row.pop("model"): {k: np.array(v) for k, v in row.items()} for row in found.to_pylist()}
 
-    with sql_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+    # A row is a block here, so few make a batch.
+    growing = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    before = None
+    with sql_settings(frame.sparkSession, growing):
         for number in range(shared.rounds):
             chosen = random.Random(shared.seed * 1_000_003 + number)
             columns = sorted(chosen.sample(range(width), max(1, math.ceil(shared.col_fraction * width))))
-            since, tree = trees[number - number % KEEP_EVERY:], _Trees.empty(models, depth)
+            tree = _Trees.empty(models, depth)
             for level in range(depth):
-                splits = level_splits(level, tree, since, number, columns)
+                splits = level_splits(level, tree, number, columns)
+                if before is not None:
+                    before.unpersist()
+                    before = None
                 for model, best in splits.items():
                     p = params[model]
                     if level == 0:
@@ -205,20 +208,21 @@ def train_side_by_side(frame: DataFrame, features: Sequence[str], params: list[B
                     sides = best["sides"].reshape(-1, 2)[split] * p.rate
                     tree.leaf[model, 2 * at + 1], tree.leaf[model, 2 * at + 2] = sides[:, 0], sides[:, 1]
             trees.append(tree)
-            if (number + 1) % KEEP_EVERY == 0 or number + 1 == shared.rounds:
-                recent = trees[number - number % KEEP_EVERY:]
-                before, blocks = blocks, stored(blocks.mapInArrow(lambda b, recent=recent: _advanced(b, recent, width, models), _BLOCK)).persist()
-                before.unpersist()
+            keep = (number + 1) % KEEP_EVERY == 0 or number + 1 == shared.rounds
+            advanced = blocks.mapInArrow(lambda b, tree=tree: _advanced(b, tree, width, models), _BLOCK)
+            before, blocks = blocks, (stored(advanced) if keep else advanced).persist()
+            if keep:
                 if on_kept:
                     on_kept(number + 1, _margins(blocks, width, models).withColumnRenamed("key", key).withColumnRenamed("label", label))
+    before.unpersist()
     blocks.unpersist()
     return BoostedModel(binning, params, [[_as_tree(t, m) for t in trees] for m in range(models)], [base] * models)
 
 
-def _advanced(batches: Iterator[pa.RecordBatch], trees: list[_Trees], features: int, models: int) -> Iterator[pa.RecordBatch]:
+def _advanced(batches: Iterator[pa.RecordBatch], tree: _Trees, features: int, models: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = [_Block(row, features, models) for row in batch.to_pylist()]
-        rows = [block.row(block.margins + sum(t.values(block.bins) for t in trees)) for block in blocks]
+        rows = [block.row(block.margins + tree.values(block.bins)) for block in blocks]
         yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
 
 

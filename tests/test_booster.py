@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.models import booster as B
+from lendscope.models.histograms import spread
 from lendscope.operators import metrics as M
 
 
@@ -126,3 +127,17 @@ def test_custom_objective_matches_builtin(spark, planted):
     a = {r["uid"]: r["y_predict"] for r in built_in.transform(planted).collect()}
     b = {r["uid"]: 1 / (1 + math.exp(-r["y_predict"])) for r in custom.transform(planted).collect()}
     assert max(abs(a[k] - b[k]) for k in a) < 1e-6
+
+
+def test_margins_follow_dropped_and_written_trees(spark, planted):
+    params = B.BoostParams(rounds=9, depth=2, rate=0.5, bins=16, drop_rate=0.5, row_fraction=0.7)
+    model = B.train(planted, ["x1", "x2"], params, eval_every_round=True, checkpoint_every=3)
+    loss = M.binary_losses(model.transform(planted), "y_predict", "label").collect()[0]["logloss"]
+    assert model.history[-1]["train_0"] == pytest.approx(loss, abs=1e-9)
+    assert len({round(max(t.leaf.values()) / max(t.raw_leaf.values()), 6) for t in model.trees[0]}) > 1
+
+
+def test_rows_of_one_partition_are_dealt_over_the_cores(spark):
+    rows = spark.range(100_000).coalesce(1)
+    assert spread(rows, 100_000, "id").rdd.getNumPartitions() == min(5, spark.sparkContext.defaultParallelism)
+    assert spread(rows, 100, "id").rdd.getNumPartitions() == 1
