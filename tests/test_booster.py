@@ -141,3 +141,16 @@ def test_rows_of_one_partition_are_dealt_over_the_cores(spark):
     rows = spark.range(100_000).coalesce(1)
     assert spread(rows, 100_000, "id").rdd.getNumPartitions() == min(5, spark.sparkContext.defaultParallelism)
     assert spread(rows, 100, "id").rdd.getNumPartitions() == 1
+
+
+def test_a_level_is_one_stage(spark, planted):
+    def stages(rounds):
+        context, group = spark.sparkContext, f"boosting-{rounds}"
+        context.setJobGroup(group, "")
+        B.train(planted, ["x1", "x2"], B.BoostParams(rounds=rounds, depth=2, bins=16, l2=1.0), checkpoint_every=0)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        found = context.statusTracker()
+        each = [found.getStageInfo(stage) for job in found.getJobIdsForGroup(group) for stage in found.getJobInfo(job).stageIds]
+        return sum(stage is not None and stage.numCompletedTasks > 0 for stage in each)
+
+    assert stages(5) - stages(2) == 3 * 2
