@@ -3,30 +3,31 @@
 Every row is held once, whatever the number of models: blocks of rows carry their bins, labels and an array
 of margins, one for each model. A tree level is one pass over the blocks. Each partition sums gradients and
 hessians by model, node, feature and bin; these histograms are added up by model on the executors, which also
-choose the splits there. Only the splits reach the driver, and they are sent out as data, so the query of
-every level is the same.
+choose the splits there. Only the splits reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import random
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.models.booster import BoostedModel, BoostParams, Tree, fit_binning
-from lendscope.models.histograms import add_sums, byte_rows, next_nodes, spread, walk
-from lendscope.session import sql_settings, stored
+from lendscope.models.histograms import add_sums, array_blocks, byte_rows, next_nodes, spread, walk
+from lendscope.session import checkpoint_root, sql_settings
 
 BLOCK_ROWS = 16_384
-#: Rounds after which margins are written down; until then they are only held in memory.
+#: Rounds after which margins are written down; until then they are only held by the executors.
 KEEP_EVERY = 10
-_BLOCK = "keys binary, bins binary, labels binary, fitted binary, margins binary"
 
 
 @dataclass
@@ -55,18 +56,14 @@ class _Trees:
         return np.stack([leaf[walk(bins, f, a, levels)] for leaf, f, a in zip(self.leaf, self.feature, after, strict=True)], axis=1)
 
 
-class _Block:
-    """The arrays of one block of rows."""
+class _Block(NamedTuple):
+    """The arrays of one block of rows; margins have a column for each model."""
 
-    def __init__(self, row: dict, features: int, models: int):
-        self.keys = np.frombuffer(row["keys"], np.int64)
-        self.bins = np.frombuffer(row["bins"], np.uint8).reshape(len(self.keys), features)
-        self.labels, self.fitted = np.frombuffer(row["labels"]), np.frombuffer(row["fitted"], bool)
-        self.margins = np.frombuffer(row["margins"]).reshape(len(self.keys), models)
-
-    def row(self, margins: np.ndarray) -> dict:
-        arrays = {"keys": self.keys, "bins": self.bins, "labels": self.labels, "fitted": self.fitted, "margins": margins}
-        return {name: array.tobytes() for name, array in arrays.items()}
+    keys: np.ndarray
+    bins: np.ndarray
+    labels: np.ndarray
+    fitted: np.ndarray
+    margins: np.ndarray
 
 
 def _in_sample(keys: np.ndarray, seed: int, share: float) -> np.ndarray:
@@ -110,19 +107,6 @@ def _best_splits(sums: np.ndarray, columns: list[int], p: BoostParams) -> dict:
     return best
 
 
-def _pack(batches: Iterator[pa.RecordBatch], base: float, models: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, BLOCK_ROWS):
-            part = batch.slice(at, BLOCK_ROWS)
-            keys = part.column(0).to_numpy()
-            bins = byte_rows(part.column(1), np.uint16).astype(np.uint8)
-            labels, fitted = part.column(2).to_numpy(), part.column(3).to_numpy(zero_copy_only=False)
-            margins = np.full((len(keys), models), base)
-            yield pa.RecordBatch.from_pydict({
-                name: pa.array([array.tobytes()], pa.binary()) for name, array in
-                (("keys", keys), ("bins", bins), ("labels", labels), ("fitted", fitted), ("margins", margins))})
-
-
 def train_side_by_side(frame: DataFrame, features: Sequence[str], params: list[BoostParams], fitted: str, label: str = "label",
                        key: str = "uid", on_kept: Callable[[int, DataFrame], None] | None = None) -> BoostedModel:
     """Fit one logistic model for each of ``params`` on the rows where the column ``fitted`` is true.
@@ -135,16 +119,23 @@ def train_side_by_side(frame: DataFrame, features: Sequence[str], params: list[B
     if any((p.rounds, p.bins, p.row_fraction, p.col_fraction) != (shared.rounds, shared.bins, shared.row_fraction, shared.col_fraction)
            for p in params) or shared.bins > 254:
         raise ValueError("models that grow side by side need equal rounds, bins (254 at most) and sampling shares")
+    checkpoint_root(frame.sparkSession)
     depth, models, width = max(p.depth for p in params), len(params), len(features)
     rows = frame.select(F.col(key).cast("bigint").alias("key"), F.col(label).cast("double").alias("label"), F.col(fitted).alias("fitted"), *features).persist()
     binning = fit_binning(rows.where("fitted"), features, shared.bins)
     count, mean = rows.agg(F.count(F.lit(1)), F.avg(F.when(F.col("fitted"), F.col("label")))).first()
     mean = min(max(mean or 0.5, 1e-6), 1 - 1e-6)
     base = math.log(mean / (1 - mean))
-    packed = spread(rows, count, "key").select("key", binning.bins_column(), "label", "fitted").mapInArrow(
-        lambda b: _pack(b, base, models), _BLOCK)
+
+    def make(batch: pa.RecordBatch) -> tuple:
+        keys, labels, fitted = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
+        bins = np.asfortranarray(byte_rows(batch.column(1), np.uint16).astype(np.uint8))
+        return keys, bins, labels, fitted, np.full((len(keys), models), base, order="F")
+
     with sql_settings(frame.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOCK_ROWS)}):
-        blocks = stored(packed).persist()
+        packed = array_blocks(spread(rows, count, "key").select("key", binning.bins_column().alias("bins"), "label", "fitted"), make)
+        blocks = packed.map(lambda block: _Block(*block)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.count()
     rows.unpersist()
     slots = max(binning.n_bins(f) for f in features) + 1
     trees: list[_Trees] = []
@@ -152,92 +143,71 @@ def train_side_by_side(frame: DataFrame, features: Sequence[str], params: list[B
     def level_splits(level: int, tree: _Trees, number: int, columns: list[int]) -> dict[int, dict]:
         first, nodes = 2**level - 1, 2**level
 
-        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sums(parts: Iterator[_Block]) -> Iterator[tuple[int, np.ndarray]]:
             total, after = np.zeros((models, 3, len(columns), nodes * slots)), tree.after(slots)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    block = _Block(row, width, models)
-                    take = block.fitted & _in_sample(block.keys, shared.seed + number, shared.row_fraction)
-                    bins, labels, margins = block.bins[take], block.labels[take], block.margins[take]
-                    for model in range(models):
-                        p = 1 / (1 + np.exp(-margins[:, model]))
-                        node = walk(bins, tree.feature[model], after[model], level) - first
-                        here = slice(None) if (node >= 0).all() else node >= 0
-                        add_sums(total[model], node[here], slots, bins[here], columns, (p - labels)[here], (p * (1 - p))[here])
-            yield pa.RecordBatch.from_pydict({"model": pa.array(range(models), pa.int32()), "sums": pa.array([t.tobytes() for t in total], pa.binary())})
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for model, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    totals[model] = totals.get(model, 0) + np.frombuffer(values)
-            for model, values in totals.items():
-                sums = values.reshape(3, len(columns), nodes, slots).transpose(2, 1, 3, 0)
-                best = _best_splits(sums, columns, params[model])
-                yield pa.RecordBatch.from_pydict({"model": pa.array([model], pa.int32()), **{
-                    name: pa.array([np.ravel(array).astype(float).tolist()]) for name, array in best.items()}})
-
-        found = (blocks.mapInArrow(sums, "model int, sums binary").repartition(min(models, 8), "model").mapInArrow(
-            choose, "model int, feature array<double>, threshold array<double>, missing_left array<double>, "
-                    "gain array<double>, own array<double>, sides array<double>").toArrow())
-        return {row.pop("model"): {k: np.array(v) for k, v in row.items()} for row in found.to_pylist()}
-
-    # A row is a block here, so few make a batch.
-    growing = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
-    before = None
-    with sql_settings(frame.sparkSession, growing):
-        for number in range(shared.rounds):
-            chosen = random.Random(shared.seed * 1_000_003 + number)
-            columns = sorted(chosen.sample(range(width), max(1, math.ceil(shared.col_fraction * width))))
-            tree = _Trees.empty(models, depth)
-            for level in range(depth):
-                splits = level_splits(level, tree, number, columns)
-                if before is not None:
-                    before.unpersist()
-                    before = None
-                for model, best in splits.items():
-                    p = params[model]
-                    if level == 0:
-                        tree.leaf[model, 0] = best["own"][0] * p.rate
-                    if level >= p.depth:
-                        continue
-                    split = np.flatnonzero(best["feature"] >= 0)
-                    at = split + 2**level - 1
-                    tree.feature[model, at], tree.threshold[model, at] = best["feature"][split], best["threshold"][split]
-                    tree.missing_left[model, at], tree.gain[model, at] = best["missing_left"][split], best["gain"][split]
-                    sides = best["sides"].reshape(-1, 2)[split] * p.rate
-                    tree.leaf[model, 2 * at + 1], tree.leaf[model, 2 * at + 2] = sides[:, 0], sides[:, 1]
-            trees.append(tree)
-            keep = (number + 1) % KEEP_EVERY == 0 or number + 1 == shared.rounds
-            advanced = blocks.mapInArrow(lambda b, tree=tree: _advanced(b, tree, width, models), _BLOCK)
-            before, blocks = blocks, (stored(advanced) if keep else advanced).persist()
-            if keep:
-                if on_kept:
-                    on_kept(number + 1, _margins(blocks, width, models).withColumnRenamed("key", key).withColumnRenamed("label", label))
-    before.unpersist()
+            for block in parts:
+                take = np.flatnonzero(block.fitted & _in_sample(block.keys, shared.seed + number, shared.row_fraction))
+                bins, labels = block.bins.T.take(take, axis=1).T, block.labels[take]
+                for model in range(models):
+                    p = 1 / (1 + np.exp(-block.margins[take, model]))
+                    g, h, node = p - labels, p * (1 - p), walk(bins, tree.feature[model], after[model], level) - first
+                    if (node >= 0).all():
+                        add_sums(total[model], node, slots, bins, columns, g, h)
+                    else:
+                        here = np.flatnonzero(node >= 0)
+                        add_sums(total[model], node[here], slots, bins.T.take(here, axis=1).T, columns, g[here], h[here])
+            yield from enumerate(total)
+
+        def choose(found: tuple[int, np.ndarray]) -> tuple[int, dict]:
+            model, total = found
+            return model, _best_splits(total.reshape(3, len(columns), nodes, slots).transpose(2, 1, 3, 0), columns, params[model])
+
+        return dict(blocks.mapPartitions(sums).reduceByKey(np.add, min(models, blocks.getNumPartitions())).map(choose).collect())
+
+    for number in range(shared.rounds):
+        chosen = random.Random(shared.seed * 1_000_003 + number)
+        columns = sorted(chosen.sample(range(width), max(1, math.ceil(shared.col_fraction * width))))
+        tree = _Trees.empty(models, depth)
+        for level in range(depth):
+            for model, best in level_splits(level, tree, number, columns).items():
+                p = params[model]
+                if level == 0:
+                    tree.leaf[model, 0] = best["own"][0] * p.rate
+                if level >= p.depth:
+                    continue
+                split = np.flatnonzero(best["feature"] >= 0)
+                at = split + 2**level - 1
+                tree.feature[model, at], tree.threshold[model, at] = best["feature"][split], best["threshold"][split]
+                tree.missing_left[model, at], tree.gain[model, at] = best["missing_left"][split], best["gain"][split]
+                sides = best["sides"][split] * p.rate
+                tree.leaf[model, 2 * at + 1], tree.leaf[model, 2 * at + 2] = sides[:, 0], sides[:, 1]
+        trees.append(tree)
+        advanced = blocks.map(lambda block, tree=tree: block._replace(margins=block.margins + tree.values(block.bins)))
+        before, blocks = blocks, advanced.persist(StorageLevel.MEMORY_AND_DISK)
+        keep, last = (number + 1) % KEEP_EVERY == 0, number + 1 == shared.rounds
+        if keep and not last:
+            blocks.checkpoint()
+        blocks.count()
+        before.unpersist()
+        if on_kept and (keep or last):
+            on_kept(number + 1, _margins(frame.sparkSession, blocks, models).withColumnRenamed("key", key).withColumnRenamed("label", label))
     blocks.unpersist()
     return BoostedModel(binning, params, [[_as_tree(t, m) for t in trees] for m in range(models)], [base] * models)
 
 
-def _advanced(batches: Iterator[pa.RecordBatch], tree: _Trees, features: int, models: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blocks = [_Block(row, features, models) for row in batch.to_pylist()]
-        rows = [block.row(block.margins + tree.values(block.bins)) for block in blocks]
-        yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
-
-
-def _margins(blocks: DataFrame, features: int, models: int) -> DataFrame:
+def _margins(spark: SparkSession, blocks: RDD, models: int) -> DataFrame:
     """One row for each example and model."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                block = _Block(row, features, models)
+            for packed in batch.column(0).to_pylist():
+                block = pickle.loads(packed)
                 each = lambda values: np.repeat(values, models)
                 yield pa.RecordBatch.from_pydict({
                     "key": each(block.keys), "model": np.tile(np.arange(models, dtype=np.int32), len(block.keys)),
                     "label": each(block.labels), "fitted": each(block.fitted), "margin": block.margins.reshape(-1)})
 
-    return blocks.mapInArrow(unpack, "key bigint, model int, label double, fitted boolean, margin double")
+    packed = spark.createDataFrame(blocks.map(lambda block: (pickle.dumps(block, protocol=5),)), "block binary")
+    return packed.mapInArrow(unpack, "key bigint, model int, label double, fitted boolean, margin double")
 
 
 def _as_tree(trees: _Trees, model: int) -> Tree:
