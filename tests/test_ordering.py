@@ -98,3 +98,10 @@ def test_rank_max_against_reference_rows(spark):
 
     want = {r["seq"]: (brute(r["x"], 0), brute(r["y"], 1)) for r in df.collect()}
     assert got == want
+
+
+def test_a_million_rows_are_ordered_by_several_tasks(spark):
+    rows = spark.range(1_000_000).select((F.lit(1_000_000) - F.col("id")).alias("id"))
+    assert O.choose_buckets(1_000_000, None) == 4
+    placed = O.row_index(rows, ["id"])
+    assert placed.where("idx = id - 1").count() == 1_000_000
